@@ -44,15 +44,21 @@ def current_cloud_rates(daily: DataFrame) -> DataFrame:
     )
 
 
-def priced_hour_slices(shares: DataFrame, metering_clean: DataFrame, daily: DataFrame) -> DataFrame:
-    """Slices joined to their metered hour and priced at the start day's compute rate.
+def metered_hour_slices(shares: DataFrame, metering_clean: DataFrame) -> DataFrame:
+    """Slices whose warehouse-hour was metered, with the hour's compute credits."""
+    return shares.join(hourly_compute_credits(metering_clean), WAREHOUSE_HOUR)
+
+
+def priced_hour_slices(metered: DataFrame, daily: DataFrame) -> DataFrame:
+    """Metered slices priced at the compute rate of the statement's start day.
 
     Slices of hours that were not metered, or of statements whose start day
     has no compute rate, are left out (they still count in the hour's total).
+    The rate table has one row per account and day, so it is broadcast.
     """
-    metered = shares.join(hourly_compute_credits(metering_clean), WAREHOUSE_HOUR)
     rated = metered.withColumn("date", utc_date("start_time")).join(
-        compute_rates(daily).select("account_locator", "date", "compute_rate"), ["account_locator", "date"]
+        F.broadcast(compute_rates(daily).select("account_locator", "date", "compute_rate")),
+        ["account_locator", "date"],
     )
     return rated.withColumns(
         {

@@ -126,9 +126,13 @@ class CostModel:
     def shares(self) -> DataFrame:
         return hours.hour_shares(self.slices)
 
+    @cached_property
+    def metered(self) -> DataFrame:
+        return allocation.metered_hour_slices(self.shares, self.metering_clean)
+
     @cached_property
     def priced(self) -> DataFrame:
-        return allocation.priced_hour_slices(self.shares, self.metering_clean, self.daily_rates)
+        return allocation.priced_hour_slices(self.metered, self.daily_rates)
 
     @cached_property
     def compute_costs(self) -> DataFrame:
