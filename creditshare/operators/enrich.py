@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+
+from creditshare.sources.schemas import QUERY_HISTORY
 
 # History columns passed through unchanged, in output order.
 PASS_THROUGH = [
@@ -107,3 +110,24 @@ ENRICHED_COLUMNS = [
     "data_scanned_gb", "data_scanned_from_cache_gb", *[o for _, o in GIGABYTES[1:]],
     *[f"{d}_s" for d in DURATIONS], "currency",
 ]
+
+
+def enriched_schema() -> StructType:
+    """Declared schema of the priced history, in output column order."""
+    history_types = {f.name: f.dataType for f in QUERY_HISTORY.fields}
+    types = {
+        "account_locator": StringType(),
+        "query_id": StringType(),
+        "execution_start_time": TimestampType(),
+        "ran_on_warehouse": BooleanType(),
+        "currency": StringType(),
+    }
+    for c in COST_HEAD[2:-1]:
+        types[c] = DoubleType()
+    for d in DURATIONS:
+        types[f"{d}_ms"] = LongType()
+        types[f"{d}_s"] = DoubleType()
+    for name in ENRICHED_COLUMNS:
+        if name.endswith("_gb"):
+            types[name] = DoubleType()
+    return StructType([StructField(c, types.get(c, history_types.get(c)), True) for c in ENRICHED_COLUMNS])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditshare import config
-from creditshare.functions import div0, month_of, normalize_statement, utc_date
+from creditshare.functions import month_of, normalize_statement, utc_date
 from creditshare.operators.hours import WAREHOUSE_HOUR
 from creditshare.operators.metering import hourly_compute_credits
 

@@ -27,7 +27,9 @@ class CostModel:
 
     ``lower_bounds`` (``account_locator``, ``lower_bound``) holds per-account
     watermarks; without it every account starts at the epoch.  ``accounts``
-    restricts the load to those account codes (exact match).
+    restricts the load to those account codes (exact match).  ``history_rows``
+    replaces the stored query history (for example by the statements a stream
+    has delivered so far).
     """
 
     tables: Tables
@@ -37,6 +39,7 @@ class CostModel:
     accounts: list[str] | None = None
     allowance: float = config.CLOUD_SERVICES_ALLOWANCE
     lookback_days: int = config.HOUR_LOOKBACK_DAYS
+    history_rows: DataFrame | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def _accounts(self, df: DataFrame) -> DataFrame:
@@ -48,7 +51,8 @@ class CostModel:
 
     @cached_property
     def history(self) -> DataFrame:
-        return self._accounts(self.tables.query_history)
+        rows = self.tables.query_history if self.history_rows is None else self.history_rows
+        return self._accounts(rows)
 
     @cached_property
     def metering(self) -> DataFrame:

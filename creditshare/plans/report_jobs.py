@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditshare import config
-from creditshare.operators import allocation, history, reports
+from creditshare.operators import allocation, approx, history, reports
 from creditshare.plans.pricing_jobs import cost_model
 from creditshare.plans.session import prepare_session, run_folder
 from creditshare.sources import Tables
@@ -170,3 +170,31 @@ def dropped_query_report(
     target = target or run_folder(spark, "dropped_queries")
     dropped.write.mode("overwrite").partitionBy("reason").parquet(target)
     return spark.read.parquet(target).select("account_locator", "query_id", "ran_on_warehouse", "reason")
+
+
+# Sketches -----------------------------------------------------------------------
+
+def approx_query_cost_percentiles(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of statement cost per account and warehouse."""
+    return approx.approx_query_cost_percentiles(_enriched(spark, tables_dir, as_of))
+
+
+def approx_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of execution time per warehouse and day."""
+    prepare_session(spark)
+    raw = Tables(spark, tables_dir).query_history.select(
+        "account_locator", "query_id", "warehouse_id", "warehouse_size", "start_time", "execution_time"
+    )
+    return approx.approx_duration_percentiles(history.dedupe_queries(raw))
+
+
+def approx_distinct_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active users per account and day."""
+    prepare_session(spark)
+    return approx.approx_distinct_users_daily(Tables(spark, tables_dir).query_history)
+
+
+def approx_distinct_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct statements per account and month, ignoring case and white space."""
+    prepare_session(spark)
+    return approx.approx_distinct_statements(Tables(spark, tables_dir).query_history)

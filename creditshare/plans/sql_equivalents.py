@@ -280,3 +280,37 @@ SELECT c.account_locator, c.query_id, c.compute_cost, c.compute_credits, c.cloud
   c.currency
 FROM batch b JOIN costs c ON c.account_locator = b.account_locator AND c.query_id = b.query_id)
 SELECT * FROM enriched"""
+
+# Runs of consecutive overage days over the balance calendar (gaps take the newest state).
+OVERAGE_PERIODS_SQL = _RATES + """,
+days AS (
+  SELECT CAST(unnest(generate_series((SELECT min(date) FROM remaining_balance_daily),
+                                     (SELECT max(date) FROM remaining_balance_daily), INTERVAL 1 DAY)) AS DATE) AS date),
+states AS (
+  SELECT d.date,
+    coalesce(b.is_account_in_overage, (SELECT is_account_in_overage FROM bstate WHERE is_latest), false) AS in_overage,
+    b.is_account_in_overage IS NOT NULL AS stated
+  FROM days d LEFT JOIN bstate b ON b.date = d.date),
+marked AS (
+  SELECT *, sum(CASE WHEN in_overage THEN 0 ELSE 1 END) OVER (ORDER BY date) AS grp FROM states)
+SELECT min(date) AS start_date, max(date) AS end_date, count(*) AS days, count(*) FILTER (WHERE stated) AS stated_days
+FROM marked WHERE in_overage GROUP BY grp"""
+
+# Hours missing between each warehouse's first and last metered hour, with the statements running then.
+METERING_GAP_HOURS_SQL = _with(CLEAN_INPUTS_CTES) + """,
+bounds AS (SELECT account_locator, warehouse_id, min(start_time) AS first_h, max(start_time) AS last_h
+           FROM m GROUP BY ALL),
+expected AS (SELECT account_locator, warehouse_id, unnest(generate_series(first_h, last_h, INTERVAL 1 HOUR)) AS hour_start
+             FROM bounds),
+missing AS (SELECT e.* FROM expected e WHERE NOT EXISTS (
+  SELECT 1 FROM m WHERE m.account_locator = e.account_locator AND m.warehouse_id = e.warehouse_id
+    AND m.start_time = e.hour_start)),
+q AS (SELECT account_locator, query_id, warehouse_id, end_time,
+        start_time + to_milliseconds(queued_overload_time + compilation_time + queued_provisioning_time
+                                     + queued_repair_time + list_external_files_time) AS x
+      FROM h WHERE warehouse_size IS NOT NULL)
+SELECT g.account_locator, g.warehouse_id, g.hour_start,
+  (SELECT count(DISTINCT q.query_id) FROM q WHERE q.account_locator = g.account_locator
+     AND q.warehouse_id = g.warehouse_id AND q.x IS NOT NULL AND q.end_time IS NOT NULL
+     AND date_trunc('hour', q.x) <= g.hour_start AND g.hour_start < q.end_time) AS queries_in_hour
+FROM missing g"""
