@@ -14,14 +14,17 @@ of requests, the account codes of one request and their watermarks (one
 timestamp per account), captured before the write.  The statements themselves
 never leave the executors.
 
-Both tables are partitioned by ``load_request_id`` and written with dynamic
-partition overwrite, so a retried request replaces its own output instead of
-appending a second copy; watermarks ignore the request being (re)written.
+Both tables are append-only.  Every row carries the request and the id of
+the load run that wrote it, so a run reports exactly what it appended.  A
+rerun appends nothing: each account's watermark has already passed its
+statements.  The write of one request is one Spark job, committed at once;
+tasks lost with an executor are re-run by Spark without duplicating output.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +39,7 @@ from creditshare.plans.session import prepare_session, run_folder
 from creditshare.sources import Tables
 
 REQUEST_COLUMN = "load_request_id"
+RUN_COLUMN = "load_run_id"
 
 AUDIT_SCHEMA = StructType(
     [
@@ -48,6 +52,7 @@ AUDIT_SCHEMA = StructType(
         StructField("rows_dropped", LongType()),
         StructField("status", StringType()),
         StructField("message", StringType()),
+        StructField(RUN_COLUMN, StringType()),
     ]
 )
 
@@ -58,11 +63,12 @@ class LoadTables:
 
     priced_history: str
     audit: str
+    run_id: str = ""
 
     @classmethod
-    def under(cls, root: str) -> "LoadTables":
+    def under(cls, root: str, run_id: str | None = None) -> "LoadTables":
         root = root.rstrip("/")
-        return cls(f"{root}/priced_history", f"{root}/load_audit")
+        return cls(f"{root}/priced_history", f"{root}/load_audit", run_id or uuid.uuid4().hex)
 
 
 def _utc(micros: int | None) -> dt.datetime | None:
@@ -71,18 +77,15 @@ def _utc(micros: int | None) -> dt.datetime | None:
     return config.EPOCH + dt.timedelta(microseconds=micros)
 
 
-def _write_partitions(df: DataFrame, path: str, *columns: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*columns)
-        .parquet(path)
-    )
+def _append(df: DataFrame, path: str, *columns: str) -> None:
+    df.write.mode("append").partitionBy(*columns).parquet(path)
 
 
 def priced_history_schema() -> StructType:
     """Schema of the stored priced history: the priced columns and the request id."""
-    return StructType([*enrich.enriched_schema().fields, StructField(REQUEST_COLUMN, LongType())])
+    return StructType(
+        [*enrich.enriched_schema().fields, StructField(RUN_COLUMN, StringType()), StructField(REQUEST_COLUMN, LongType())]
+    )
 
 
 def read_priced_history(spark: SparkSession, tables: LoadTables) -> DataFrame | None:
@@ -100,21 +103,21 @@ def read_priced_history(spark: SparkSession, tables: LoadTables) -> DataFrame |
 
 
 def read_audit(spark: SparkSession, tables: LoadTables) -> DataFrame:
-    """The audit rows of all requests of a load run, in audit column order."""
-    schema = StructType([*AUDIT_SCHEMA.fields])
-    return spark.read.schema(schema).parquet(tables.audit).select(*loads.AUDIT_COLUMNS)
+    """The audit rows that the load run of ``tables`` wrote, in audit column order."""
+    audit = spark.read.schema(AUDIT_SCHEMA).parquet(tables.audit)
+    return audit.where(F.col(RUN_COLUMN) == tables.run_id).select(*loads.AUDIT_COLUMNS)
 
 
 def _watermarks_before(
-    spark: SparkSession, tables: LoadTables, request_id: int, accounts: list[str]
+    spark: SparkSession, tables: LoadTables, accounts: list[str]
 ) -> dict[str, dt.datetime]:
-    """Each account's watermark from the loads of other requests, collected before writing."""
+    """Each account's watermark (latest loaded end time), collected before writing."""
     marks = {a: config.EPOCH for a in accounts}
     loaded = read_priced_history(spark, tables)
     if loaded is None:
         return marks
     rows = (
-        loaded.where(F.col("account_locator").isin(accounts) & (F.col(REQUEST_COLUMN) != request_id))
+        loaded.where(F.col("account_locator").isin(accounts))
         .groupBy("account_locator")
         .agg(F.max(F.unix_micros("end_time")).alias("m"))
         .collect()
@@ -126,7 +129,7 @@ def _watermarks_before(
 
 
 def _price_accounts(
-    spark: SparkSession, t: Tables, as_of: dt.date, marks: dict[str, dt.datetime], request_id: int
+    spark: SparkSession, t: Tables, as_of: dt.date, marks: dict[str, dt.datetime], request_id: int, run_id: str
 ) -> tuple[DataFrame, DataFrame]:
     """The priced rows and the batch sizes of one request's accounts, as lazy plans."""
     bounds = spark.createDataFrame(
@@ -136,7 +139,9 @@ def _price_accounts(
     model = CostModel(
         t, as_of, lower_bounds=bounds, lowest_bound=min(marks.values()), accounts=sorted(marks)
     )
-    priced = model.enriched.withColumn(REQUEST_COLUMN, F.lit(request_id).cast("bigint"))
+    priced = model.enriched.withColumns(
+        {RUN_COLUMN: F.lit(run_id), REQUEST_COLUMN: F.lit(request_id).cast("bigint")}
+    )
     batch_sizes = model.batch.groupBy("account_locator").agg(F.count(F.lit(1)).alias("batch_rows"))
     return priced, batch_sizes
 
@@ -149,19 +154,21 @@ def _audit_rows(
     loaded_counts: dict[str, int],
     batch_counts: dict[str, int],
     failures: dict[str, str],
+    run_id: str,
 ) -> DataFrame:
     now = dt.datetime.now(dt.timezone.utc)
     upper = midnight_utc(as_of)
     rows = []
     for account, mark in sorted(marks.items()):
         if account in failures:
-            rows.append((now, request_id, account, None, None, None, None, "failed", failures[account]))
+            rows.append((now, request_id, account, None, None, None, None, "failed", failures[account], run_id))
         else:
             n = loaded_counts.get(account, 0)
-            rows.append((now, request_id, account, mark, upper, n, batch_counts.get(account, 0) - n, "loaded", None))
+            dropped = batch_counts.get(account, 0) - n
+            rows.append((now, request_id, account, mark, upper, n, dropped, "loaded", None, run_id))
     for account, message in sorted(failures.items()):
         if account not in marks:
-            rows.append((now, request_id, account, None, None, None, None, "failed", message))
+            rows.append((now, request_id, account, None, None, None, None, "failed", message, run_id))
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
@@ -189,23 +196,24 @@ def run_load_request(
     loaded_counts: dict[str, int] = {}
     batch_counts: dict[str, int] = {}
     if known:
-        marks = _watermarks_before(spark, tables, request_id, known)
-        priced, sizes = _price_accounts(spark, t, as_of, marks, request_id)
+        marks = _watermarks_before(spark, tables, known)
+        priced, sizes = _price_accounts(spark, t, as_of, marks, request_id, tables.run_id)
         try:
-            _write_partitions(priced, tables.priced_history, REQUEST_COLUMN, "account_locator")
+            _append(priced, tables.priced_history, REQUEST_COLUMN, "account_locator")
         except Exception:
             for account in sorted(marks):
-                one, _ = _price_accounts(spark, t, as_of, {account: marks[account]}, request_id)
+                one, _ = _price_accounts(spark, t, as_of, {account: marks[account]}, request_id, tables.run_id)
                 try:
-                    _write_partitions(one, tables.priced_history, REQUEST_COLUMN, "account_locator")
+                    _append(one, tables.priced_history, REQUEST_COLUMN, "account_locator")
                 except Exception as err:
                     failures[account] = f"pricing failed: {str(err)[:2000]}"
         batch_counts = {r["account_locator"]: r["batch_rows"] for r in sizes.collect()}
         written = read_priced_history(spark, tables)
         if written is not None:
-            loaded_counts = _count_by_account(written.where(F.col(REQUEST_COLUMN) == request_id))
-    audit = _audit_rows(spark, request_id, as_of, marks, loaded_counts, batch_counts, failures)
-    _write_partitions(audit, tables.audit, "request_id")
+            mine = (F.col(REQUEST_COLUMN) == request_id) & (F.col(RUN_COLUMN) == tables.run_id)
+            loaded_counts = _count_by_account(written.where(mine))
+    audit = _audit_rows(spark, request_id, as_of, marks, loaded_counts, batch_counts, failures, tables.run_id)
+    _append(audit, tables.audit, "request_id")
 
 
 def run_cost_loads(
