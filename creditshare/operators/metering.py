@@ -16,6 +16,9 @@ from creditshare.functions import (
 
 HOUR_KEY = ["account_locator", "warehouse_id", "start_time"]
 
+# Columns of a metered hour that the cost calculation reads.
+CLEAN_COLUMNS = [*HOUR_KEY, "credits_used_compute", "credits_used_cloud_services"]
+
 
 def dedupe_metering(metering: DataFrame) -> DataFrame:
     """Takes identical repeated deliveries of a metered hour once.

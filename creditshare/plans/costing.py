@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from creditshare import config
 from creditshare.operators import allocation, enrich, history, hours, metering, rates
 from creditshare.operators.balances import daily_balance_state
+from creditshare.plans.session import materialize
 from creditshare.sources import Tables
 
 
@@ -60,7 +61,8 @@ class CostModel:
 
     @cached_property
     def metering_clean(self) -> DataFrame:
-        return metering.dedupe_metering(self.metering)
+        """Metered hours once, narrowed to one column set so every branch shares one shuffle."""
+        return metering.dedupe_metering(self.metering.select(*metering.CLEAN_COLUMNS))
 
     @cached_property
     def rate_sheet(self) -> DataFrame:
@@ -94,7 +96,8 @@ class CostModel:
 
     @cached_property
     def daily_rates(self) -> DataFrame:
-        return rates.pick_daily_rates(self.rate_grid)
+        """Daily prices, stored once: the compute, cloud and current-cloud lookups all read them."""
+        return materialize(rates.pick_daily_rates(self.rate_grid))
 
     @cached_property
     def current_rates(self) -> DataFrame:

@@ -81,6 +81,17 @@ def _append(df: DataFrame, path: str, *columns: str) -> None:
     df.write.mode("append").partitionBy(*columns).parquet(path)
 
 
+def _append_priced(priced: DataFrame, path: str) -> None:
+    """Appends priced rows, one folder per request, each file sorted by account and end time.
+
+    Folders per account would make every write task open one file per
+    account it holds; sorting inside the tasks instead keeps one file per
+    task while reads by account (watermarks, reports) still skip row groups
+    by their min/max statistics.
+    """
+    _append(priced.sortWithinPartitions("account_locator", "end_time"), path, REQUEST_COLUMN)
+
+
 def priced_history_schema() -> StructType:
     """Schema of the stored priced history: the priced columns and the request id."""
     return StructType(
@@ -199,12 +210,12 @@ def run_load_request(
         marks = _watermarks_before(spark, tables, known)
         priced, sizes = _price_accounts(spark, t, as_of, marks, request_id, tables.run_id)
         try:
-            _append(priced, tables.priced_history, REQUEST_COLUMN, "account_locator")
+            _append_priced(priced, tables.priced_history)
         except Exception:
             for account in sorted(marks):
                 one, _ = _price_accounts(spark, t, as_of, {account: marks[account]}, request_id, tables.run_id)
                 try:
-                    _append(one, tables.priced_history, REQUEST_COLUMN, "account_locator")
+                    _append_priced(one, tables.priced_history)
                 except Exception as err:
                     failures[account] = f"pricing failed: {str(err)[:2000]}"
         batch_counts = {r["account_locator"]: r["batch_rows"] for r in sizes.collect()}

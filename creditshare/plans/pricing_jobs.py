@@ -162,10 +162,13 @@ def write_daily_rates(daily: DataFrame, target: str, as_of: dt.date) -> None:
 
     The table is partitioned by ``as_of`` and ``account_locator``; dynamic
     partition overwrite replaces exactly the partitions written, so a rerun
-    for some accounts leaves the others untouched.
+    for some accounts leaves the others untouched.  Rates are small per
+    account (days times rate series), so each account's rows are gathered
+    into one task and written as one file.
     """
     (
         daily.withColumn("as_of", F.lit(as_of))
+        .repartition("account_locator")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of", "account_locator")

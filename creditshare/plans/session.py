@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -41,3 +41,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for the tables one run writes, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under the checkpoint folder, its lineage cut.
+
+    Used for small intermediates read by several branches of one plan (such
+    as the daily rates), which would otherwise be recomputed per branch.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
