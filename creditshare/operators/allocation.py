@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditshare import config
 from creditshare.functions import div0, utc_date
 from creditshare.operators.history import cutoff_column
-from creditshare.operators.hours import WAREHOUSE_HOUR
+from creditshare.operators.hours import HOUR_GROUP, WAREHOUSE_HOUR, with_hour_group
 from creditshare.operators.metering import hourly_compute_credits
 from creditshare.operators.rates import rate_lookup
 
@@ -45,8 +45,13 @@ def current_cloud_rates(daily: DataFrame) -> DataFrame:
 
 
 def metered_hour_slices(shares: DataFrame, metering_clean: DataFrame) -> DataFrame:
-    """Slices whose warehouse-hour was metered, with the hour's compute credits."""
-    return shares.join(hourly_compute_credits(metering_clean), WAREHOUSE_HOUR)
+    """Slices whose warehouse-hour was metered, with the hour's compute credits.
+
+    Joined on the same NULL-safe warehouse-hour key as the shares, so the
+    slices are not shuffled again; only the metering moves.
+    """
+    metered = with_hour_group(hourly_compute_credits(metering_clean)).select(*HOUR_GROUP, "hour_credits")
+    return shares.join(metered, HOUR_GROUP)
 
 
 def priced_hour_slices(metered: DataFrame, daily: DataFrame) -> DataFrame:

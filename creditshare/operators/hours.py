@@ -91,6 +91,19 @@ def split_into_hours(
     )
 
 
+# Warehouse-hour key in which a NULL warehouse id is one group of its own.
+# Joins on it are plain equi-joins, so every step keyed by the warehouse-hour
+# (totals, join-back, metering) shares one hash partitioning of the slices.
+HOUR_GROUP = ["account_locator", "_wh", "_wh_null", "hour_start"]
+
+
+def with_hour_group(rows: DataFrame) -> DataFrame:
+    """Adds the NULL-safe warehouse-hour key columns ``_wh`` and ``_wh_null``."""
+    return rows.withColumns(
+        {"_wh": F.coalesce(F.col("warehouse_id"), F.lit(0).cast("bigint")), "_wh_null": F.col("warehouse_id").isNull()}
+    )
+
+
 def hour_totals(slices: DataFrame) -> DataFrame:
     """Executed milliseconds per warehouse-hour, over the given slices.
 
@@ -107,15 +120,14 @@ def hour_totals(slices: DataFrame) -> DataFrame:
 def hour_shares(slices: DataFrame) -> DataFrame:
     """Adds ``hour_total_ms`` and ``share``, the slice's part of its warehouse-hour.
 
-    The share is 0 when the hour's total is 0.  Totals are joined back on the
-    warehouse-hour (NULL-safe on the warehouse id); adaptive execution splits a
-    skewed hour on the slice side of that join.
+    The share is 0 when the hour's total is 0.  The slices are hash-partitioned
+    once on the warehouse-hour; the totals are aggregated and joined back
+    within those partitions, and the result keeps the partitioning (and the
+    ``_wh``/``_wh_null`` key columns) for the metering join that follows.  A
+    busy warehouse-hour holds one slice per statement that ran in it, so no
+    partition grows beyond the statements of one hour.
     """
-    totals = hour_totals(slices).select(*[F.col(c).alias(f"_t_{c}") for c in WAREHOUSE_HOUR], "hour_total_ms")
-    cond = (
-        (F.col("account_locator") == F.col("_t_account_locator"))
-        & F.col("warehouse_id").eqNullSafe(F.col("_t_warehouse_id"))
-        & (F.col("hour_start") == F.col("_t_hour_start"))
-    )
-    joined = slices.join(totals, cond).drop(*[f"_t_{c}" for c in WAREHOUSE_HOUR])
+    keyed = with_hour_group(slices).repartition(*HOUR_GROUP)
+    totals = keyed.groupBy(*HOUR_GROUP).agg(F.sum("slice_ms").alias("hour_total_ms"))
+    joined = keyed.join(totals, HOUR_GROUP)
     return joined.withColumn("share", div0(F.col("slice_ms"), F.col("hour_total_ms")))
