@@ -28,8 +28,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint folder; a cluster must name a shared folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
+        sc.setCheckpointDir(root)
         return root.rstrip("/")
     if sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="creditshare-")
