@@ -9,9 +9,12 @@ statements, from the statements that share an hour with them, and upserts
 their new costs.  All lookups are equi-joins on the warehouse-hour or the
 statement key; no pass compares statements pairwise.
 
-:class:`MicroBatchLoad` runs the incremental load on each micro-batch: new
-statements land in a store, and the watermark load prices and appends what
-ended after each account's watermark.
+Both stores are partitioned by date (statements by end date, slices by hour
+date), and each batch reads only the dates its statements can reach, so the
+work per micro-batch follows the batch, not the whole history.
+
+:class:`LandedTables` lets the watermark load read the statements a stream has
+landed so far as its query history.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -40,11 +43,17 @@ SLICE_SCHEMA = StructType(
         StructField("warehouse_id", LongType()),
         StructField("hour_start", TimestampType()),
         StructField("query_id", StringType()),
-        StructField("hour_date", DateType()),
+        StructField("first_date", DateType()),
+        StructField("end_date", DateType()),
         StructField(BATCH_COLUMN, LongType()),
+        StructField("hour_date", DateType()),
     ]
 )
 
+STATEMENT_SCHEMA = StructType(
+    [*QUERY_HISTORY.fields, StructField(BATCH_COLUMN, LongType()), StructField("end_date", DateType())]
+)
+
 COST_OUTPUT = [
     "account_locator",
     "query_id",
@@ -91,35 +100,55 @@ class CostRestatement:
         self.slices = f"{self.root}/slices"
         self.costs = f"{self.root}/costs"
 
-    def __call__(self, new: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        write_version(new.select(*QUERY_HISTORY.fieldNames()), self.statements, batch_id)
-        stored = _read(spark, StructType([*QUERY_HISTORY.fields, StructField(BATCH_COLUMN, LongType())]),
-                       self.statements)
-        arrived = stored.where(F.col(BATCH_COLUMN) == batch_id)
-        narrow = history.with_execution_start(arrived.select(*history.COST_COLUMNS))
-        new_slices = hours.split_into_hours(narrow, self.as_of, self.lookback_days).select(
-            *HOUR_KEY, "query_id", utc_date("hour_start").alias("hour_date")
-        )
+    def _write(self, df: DataFrame, path: str, batch_id: int, by: str) -> None:
         (
-            new_slices.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN, "hour_date")
-            .parquet(self.slices)
+            .partitionBy(BATCH_COLUMN, by)
+            .parquet(path)
         )
-        all_slices = _read(spark, SLICE_SCHEMA, self.slices)
-        touched = all_slices.where(F.col(BATCH_COLUMN) == batch_id).select(*HOUR_KEY).distinct()
-        affected = (
-            _semi_on_hours(all_slices, touched).select(*KEY)
-            .unionByName(arrived.select(*KEY))
-            .distinct()
+
+    def __call__(self, new: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        statements = new.select(*QUERY_HISTORY.fieldNames()).withColumn("end_date", utc_date("end_time"))
+        self._write(statements, self.statements, batch_id, "end_date")
+        stored = _read(spark, STATEMENT_SCHEMA, self.statements)
+        arrived = stored.where(F.col(BATCH_COLUMN) == batch_id)
+        narrow = history.with_execution_start(arrived.select(*history.COST_COLUMNS, "end_date"))
+        sliced = hours.split_into_hours(narrow, self.as_of, self.lookback_days, carry=["end_date"])
+        first = F.min(utc_date("hour_start")).over(Window.partitionBy(*KEY))
+        new_slices = sliced.select(
+            *HOUR_KEY, "query_id", first.alias("first_date"), "end_date", utc_date("hour_start").alias("hour_date")
         )
-        affected_hours = all_slices.join(affected, KEY, "left_semi").select(*HOUR_KEY).distinct()
-        needed = _semi_on_hours(all_slices, affected_hours).select(*KEY).unionByName(affected).distinct()
-        model = CostModel(self.tables, self.as_of, history_rows=stored.join(needed, KEY, "left_semi"),
+        self._write(new_slices, self.slices, batch_id, "hour_date")
+        all_slices = _read(spark, SLICE_SCHEMA, self.slices)
+
+        def dates(df: DataFrame, low: str, high: str):
+            # Only the bounds of the affected dates reach the driver; they prune the stores' folders.
+            return df.agg(F.min(low), F.max(high)).first()
+
+        affected = arrived.select(*KEY, "end_date")
+        needed = affected
+        touched = all_slices.where(F.col(BATCH_COLUMN) == batch_id).select(*HOUR_KEY, "hour_date").distinct()
+        lo, hi = dates(touched, "hour_date", "hour_date")
+        if lo is not None:
+            # Statements with a slice in an hour the batch touched (the new ones included) ...
+            sharing = _semi_on_hours(all_slices.where(F.col("hour_date").between(lo, hi)), touched)
+            lo, hi = dates(sharing, "first_date", "end_date")
+            # ... and every statement sharing any of their hours, whose slices lie in [lo, hi].
+            window = all_slices.where(F.col("hour_date").between(lo, hi))
+            their_hours = window.join(sharing.select(*KEY), KEY, "left_semi").select(*HOUR_KEY).distinct()
+            affected = affected.unionByName(sharing.select(*KEY, "end_date")).distinct()
+            needed = _semi_on_hours(window, their_hours).select(*KEY, "end_date").unionByName(affected).distinct()
+        lo, hi = dates(needed, "end_date", "end_date")
+        rows = stored.where(F.col("end_date").between(lo, hi)).join(needed.select(*KEY), KEY, "left_semi")
+        self._price(rows, affected, batch_id)
+
+    def _price(self, statements: DataFrame, affected: DataFrame, batch_id: int) -> None:
+        model = CostModel(self.tables, self.as_of, history_rows=statements.select(*QUERY_HISTORY.fieldNames()),
                           lookback_days=self.lookback_days)
-        changed = model.enriched.join(affected, KEY, "left_semi").select(*COST_OUTPUT)
+        changed = model.enriched.join(affected.select(*KEY), KEY, "left_semi").select(*COST_OUTPUT)
         write_version(changed, self.costs, batch_id)
 
 
