@@ -17,15 +17,15 @@ from creditshare.sources import Tables
 
 
 def _split(flagged: DataFrame, target: str) -> tuple[str, str]:
-    flagged.write.mode("overwrite").partitionBy("row_status").parquet(target)
+    flagged.write.mode("errorifexists").partitionBy("row_status").parquet(target)
     return f"{target}/row_status={quality.CLEAN}", f"{target}/row_status={quality.QUARANTINED}"
 
 
 def quarantine_history_rows(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Per statement and failed check, how many stored history rows fail it.
 
-    ``target`` receives the clean and quarantined history; by default a new
-    folder under the checkpoint folder.
+    ``target`` (a folder that must not exist yet) receives the clean and
+    quarantined history; by default a new folder under the checkpoint folder.
     """
     prepare_session(spark)
     history = Tables(spark, tables_dir).query_history

@@ -154,8 +154,9 @@ def dropped_query_report(
 ) -> DataFrame:
     """Batch statements the cost calculation drops, with the first reason, kept in a side table.
 
-    ``target`` is the side table; by default a new folder under the
-    checkpoint folder.  The report is read back from it.
+    ``target`` is the side table (a folder that must not exist yet); by
+    default a new folder under the checkpoint folder.  The report is read
+    back from it.
     """
     m = cost_model(spark, tables_dir, as_of)
     dropped = reports.dropped_queries(
@@ -168,7 +169,7 @@ def dropped_query_report(
         allocation.current_cloud_rates(m.daily_rates),
     )
     target = target or run_folder(spark, "dropped_queries")
-    dropped.write.mode("overwrite").partitionBy("reason").parquet(target)
+    dropped.write.mode("errorifexists").partitionBy("reason").parquet(target)
     return spark.read.parquet(target).select("account_locator", "query_id", "ran_on_warehouse", "reason")
 
 
