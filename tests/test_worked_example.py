@@ -70,7 +70,7 @@ def test_costs_of_one_batch(spark, tables_dir):
 
 
 def test_dropped_and_held_back_statements(spark, tables_dir, scratch_dir):
-    dropped = by_query(report_jobs.dropped_query_report(spark, tables_dir, ex.AS_OF, target=scratch_dir))
+    dropped = by_query(report_jobs.dropped_query_report(spark, tables_dir, ex.AS_OF, target=f"{scratch_dir}/dropped"))
     assert {q: r["reason"] for q, r in dropped.items()} == {"q8": "no_metered_hour"}
     window = by_query(pricing_jobs.queries_in_load_window(spark, tables_dir, ex.AS_OF))
     assert "q9" not in window and "q8" in window
