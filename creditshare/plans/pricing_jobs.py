@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DoubleType, StringType, StructField, StructType
 
 from creditshare import config
 from creditshare.operators import allocation, balances, enrich, history, metering, rates
@@ -178,7 +179,21 @@ def write_daily_rates(daily: DataFrame, target: str, as_of: dt.date) -> None:
 
 def read_daily_rates(spark: SparkSession, target: str, as_of: dt.date) -> DataFrame:
     """The daily rates stored for one load day, in their column order."""
-    stored = spark.read.parquet(target).where(F.col("as_of") == F.lit(as_of))
+    schema = StructType(
+        [
+            StructField("date", DateType()),
+            StructField("usage_type", StringType()),
+            StructField("service_type", StringType()),
+            StructField("effective_rate", DoubleType()),
+            StructField("currency", StringType()),
+            StructField("is_overage_rate", BooleanType()),
+            StructField("is_latest_rate", BooleanType()),
+            StructField("as_of", DateType()),
+            StructField("account_locator", StringType()),
+        ]
+    )
+    # Declared, so partition values (account codes, days) are never re-typed by inference.
+    stored = spark.read.schema(schema).parquet(target).where(F.col("as_of") == F.lit(as_of))
     return stored.select(
         "account_locator", "date", "usage_type", "service_type", "effective_rate", "currency",
         "is_overage_rate", "is_latest_rate",
