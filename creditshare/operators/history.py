@@ -47,10 +47,12 @@ def dedupe_queries(history: DataFrame) -> DataFrame:
 
     Copies of a statement are identical rows with one ``query_id``, so the
     deduplication keys on the account and query id instead of comparing every
-    (possibly very long) column.  The single shuffle is hash-partitioned on the
-    query key, which later joins on the same key reuse.
+    (possibly very long) column.  Copies collapse map-side before the shuffle,
+    so even a statement delivered very many times never gathers its copies in
+    one task; the shuffle is hash-partitioned on the query key, which later
+    joins on the same key reuse.
     """
-    return history.repartition(*QUERY_KEY).dropDuplicates(QUERY_KEY)
+    return history.dropDuplicates(QUERY_KEY)
 
 
 def with_execution_start(queries: DataFrame) -> DataFrame:

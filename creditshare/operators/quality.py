@@ -1,16 +1,16 @@
 """Validation of the raw feeds: repeated deliveries and malformed rows set aside.
 
-Every stored row gets the list of checks it fails in one pass: the copies of
-a row are numbered after one shuffle on the row's key (copies are few, so no
-window partition is large), and the other checks are row-local expressions.
-The flagged rows are written once, split by status into a clean table (rows
-failing nothing, one copy of each repeated row) and a quarantine table (the
-failing rows with their check names).
+Identical copies are counted by grouping on every column (collapsed map-side
+before the shuffle), and every distinct stored row gets the list of checks it
+fails; the other checks are row-local expressions.  The flagged rows are
+written once, split by status into a clean table (rows failing nothing, one
+copy each) and a quarantine table (the failing rows with their number of
+copies and their check names).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditshare.functions import EXECUTION_WAITS, execution_start
@@ -29,18 +29,18 @@ def _checks(named: list[tuple[str, Column]]) -> Column:
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in named]), lambda c: c.isNotNull())
 
 
-def _copy_number(key: list[str]) -> Column:
-    # Copies of a row are identical, so the order among them does not matter.
-    return F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+def _flag(rows: DataFrame, named: list[tuple[str, Column]]) -> DataFrame:
+    """One row per distinct stored row, with its number of ``copies``, failed checks and status.
 
-
-def _flag(rows: DataFrame, key: list[str], named: list[tuple[str, Column]]) -> DataFrame:
-    checks = _checks([("repeated_row", F.col("_copy") > 1), *named])
+    Identical copies are counted by grouping on every column; the grouping
+    runs map-side first, so a row delivered very many times collapses before
+    the shuffle instead of gathering its copies in one task.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    checks = _checks([("repeated_row", F.col("copies") > 1), *named])
     return (
-        rows.withColumn("_copy", _copy_number(key))
-        .withColumn("failed_checks", checks)
+        counted.withColumn("failed_checks", checks)
         .withColumn("row_status", F.when(F.size("failed_checks") == 0, F.lit(CLEAN)).otherwise(F.lit(QUARANTINED)))
-        .drop("_copy")
     )
 
 
@@ -61,7 +61,7 @@ def flag_history_rows(history: DataFrame) -> DataFrame:
         ("waits_after_end", F.coalesce(execution_start("start_time") > F.col("end_time"), F.lit(False))),
         ("warehouse_without_id", F.col("warehouse_size").isNotNull() & F.col("warehouse_id").isNull()),
     ]
-    return _flag(history, HISTORY_KEY, named)
+    return _flag(history, named)
 
 
 def flag_metering_rows(metering: DataFrame) -> DataFrame:
@@ -81,13 +81,18 @@ def flag_metering_rows(metering: DataFrame) -> DataFrame:
         ("not_one_hour", F.coalesce(length != F.lit(MICROS_PER_HOUR), F.lit(True))),
         ("negative_credits", negative),
     ]
-    return _flag(metering, METERING_KEY, named)
+    return _flag(metering, named)
 
 
 def failed_check_counts(quarantined: DataFrame, key: list[str]) -> DataFrame:
-    """Per row key and failed check, the number of stored rows affected."""
+    """Per row key and failed check, the number of stored rows affected.
+
+    A repeated row affects its copies beyond the first; any other check
+    affects every stored copy of a failing row.
+    """
+    affected = F.when(F.col("check_name") == "repeated_row", F.col("copies") - 1).otherwise(F.col("copies"))
     return (
-        quarantined.select(*key, F.explode("failed_checks").alias("check_name"))
+        quarantined.select(*key, "copies", F.explode("failed_checks").alias("check_name"))
         .groupBy(*key, "check_name")
-        .agg(F.count(F.lit(1)).alias("rows_affected"))
+        .agg(F.sum(affected).alias("rows_affected"))
     )
