@@ -31,3 +31,11 @@ HISTORY_DATABASE_SUFFIX = "_QHIST"
 
 # Accounts argument of a load request that selects every account.
 ALL_ACCOUNTS = "ALL"
+
+# Optional date column (such as a folder partition) of the query history that
+# holds each statement's end date; load windows then also prune on it.
+HISTORY_END_DATE_COLUMN = "end_date"
+
+# Days of margin around the load window when pruning on that date, so that a
+# date taken in any time zone still keeps every row of the window.
+END_DATE_MARGIN_DAYS = 1

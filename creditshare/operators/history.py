@@ -101,8 +101,17 @@ def filter_load_window(
     account, so it is broadcast.
     """
     cutoff = midnight_utc(as_date(as_of))
+    lowest = lowest_bound or config.EPOCH
     rows = history.where(F.col("end_time") < F.lit(cutoff))
-    rows = rows.where(F.col("end_time") > F.lit(lowest_bound or config.EPOCH))
+    rows = rows.where(F.col("end_time") > F.lit(lowest))
+    if config.HISTORY_END_DATE_COLUMN in history.columns:
+        # A history stored in end-date folders: skip the folders outside the window.
+        margin = dt.timedelta(days=config.END_DATE_MARGIN_DAYS)
+        rows = rows.where(
+            F.col(config.HISTORY_END_DATE_COLUMN).between(
+                F.lit(lowest.date() - margin), F.lit(as_date(as_of) + margin)
+            )
+        )
     if lower_bounds is not None:
         rows = rows.join(F.broadcast(lower_bounds.select("account_locator", "lower_bound")), "account_locator", "left")
         rows = rows.where(F.col("end_time") > F.coalesce(F.col("lower_bound"), F.lit(config.EPOCH))).drop("lower_bound")

@@ -78,3 +78,26 @@ def test_one_load_from_the_epoch_appends_the_priced_history(spark, tmp_path):
     priced = pricing_jobs.enrich_query_history(spark, folder, ex.AS_OF)
     assert loaded.columns == priced.columns
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, priced.collect()))
+
+
+def test_history_in_end_date_folders_prices_the_same_and_prunes(spark, data_root, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    src = f"{data_root}/sf0.001"
+    dst = str(tmp_path / "tables")
+    os.makedirs(dst)
+    for name in os.listdir(src):
+        if name != "query_history.parquet":
+            os.symlink(f"{src}/{name}", f"{dst}/{name}")
+    history = spark.read.parquet(f"{src}/query_history.parquet")
+    history.withColumn("end_date", F.to_date("end_time")).write.partitionBy("end_date").parquet(
+        f"{dst}/query_history.parquet")
+    as_of = "2026-11-15"
+    cols = ["account_locator", "query_id", "query_cost", "query_credits", "compute_credits"]
+    plain = pricing_jobs.cost_per_query(spark, src, as_of).select(*cols)
+    folders = pricing_jobs.cost_per_query(spark, dst, as_of).select(*cols)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, folders.collect()))
+    plan = folders._sc._jvm.PythonSQLUtils.explainString(folders._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(end_date" in plan
