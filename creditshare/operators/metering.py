@@ -99,10 +99,21 @@ def metering_gap_hours(metering_clean: DataFrame, history: DataFrame) -> DataFra
             last_epoch_hour_before("end_time").alias("last_h"),
         )
     )
-    # Only hours that are missing matter: restrict each statement's range to
-    # the missing hours of its warehouse before counting, by joining on the
-    # warehouse and keeping missing hours inside the statement's range.
-    ranged = statements.where(F.col("first_h") <= F.col("last_h"))
+    # Only missing hours matter, and they lie within the warehouse's metered
+    # range, so each statement's hours are clamped to that range before they
+    # are expanded: a statement with a far-off start cannot blow up the rows.
+    bounds = per_warehouse.withColumnsRenamed({"first_h": "_wh_first", "last_h": "_wh_last"})
+    ranged = (
+        statements.join(bounds, ["account_locator", "warehouse_id"])
+        .select(
+            "account_locator",
+            "warehouse_id",
+            "query_id",
+            F.greatest("first_h", "_wh_first").alias("first_h"),
+            F.least("last_h", "_wh_last").alias("last_h"),
+        )
+        .where(F.col("first_h") <= F.col("last_h"))
+    )
     hours = ranged.select(
         "account_locator", "warehouse_id", "query_id", F.explode(F.sequence("first_h", "last_h")).alias("h")
     )
