@@ -17,13 +17,17 @@ never leave the executors.
 Both tables are append-only.  Every row carries the request and the id of
 the load run that wrote it, so a run reports exactly what it appended.  A
 rerun appends nothing: each account's watermark has already passed its
-statements.  The write of one request is one Spark job, committed at once;
+statements.  Watermarks come from the audit (one row per request and
+account, holding the watermark after the request), not from a scan of the
+priced history; only priced folders that no audit row covers (left by a run
+that stopped between the two writes) are scanned.  The write of one request is one Spark job, committed at once;
 tasks lost with an executor are re-run by Spark without duplicating output.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -53,6 +57,7 @@ AUDIT_SCHEMA = StructType(
         StructField("status", StringType()),
         StructField("message", StringType()),
         StructField(RUN_COLUMN, StringType()),
+        StructField("watermark_after", TimestampType()),
     ]
 )
 
@@ -89,7 +94,7 @@ def _append_priced(priced: DataFrame, path: str) -> None:
     task while reads by account (watermarks, reports) still skip row groups
     by their min/max statistics.
     """
-    _append(priced.sortWithinPartitions("account_locator", "end_time"), path, REQUEST_COLUMN)
+    _append(priced.sortWithinPartitions("account_locator", "end_time"), path, REQUEST_COLUMN, RUN_COLUMN)
 
 
 def priced_history_schema() -> StructType:
@@ -115,27 +120,74 @@ def read_priced_history(spark: SparkSession, tables: LoadTables) -> DataFrame |
 
 def read_audit(spark: SparkSession, tables: LoadTables) -> DataFrame:
     """The audit rows that the load run of ``tables`` wrote, in audit column order."""
-    audit = spark.read.schema(AUDIT_SCHEMA).parquet(tables.audit)
+    audit = _read_audit_table(spark, tables)
+    if audit is None:
+        raise RuntimeError(f"no load audit at {tables.audit}")
     return audit.where(F.col(RUN_COLUMN) == tables.run_id).select(*loads.AUDIT_COLUMNS)
 
 
+def _read_audit_table(spark: SparkSession, tables: LoadTables) -> DataFrame | None:
+    try:
+        return spark.read.schema(AUDIT_SCHEMA).parquet(tables.audit)
+    except Exception as err:  # the table does not exist yet
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+_FOLDER = re.compile(rf"{REQUEST_COLUMN}=(-?\d+)/{RUN_COLUMN}=([^/]+)/")
+
+
+def _written_folders(priced: DataFrame) -> set[tuple[int, str]]:
+    """(request, run) folders of the priced history, from the file listing alone."""
+    found = set()
+    for path in priced.inputFiles():
+        m = _FOLDER.search(path)
+        if m:
+            found.add((int(m.group(1)), m.group(2)))
+    return found
+
+
 def _watermarks_before(
     spark: SparkSession, tables: LoadTables, accounts: list[str]
 ) -> dict[str, dt.datetime]:
-    """Each account's watermark (latest loaded end time), collected before writing."""
+    """Each account's watermark (latest loaded end time), collected before writing.
+
+    Read from the audit's ``watermark_after``; priced folders without audit
+    rows are scanned too, so rows written by a run that stopped before its
+    audit still move the watermark.
+    """
     marks = {a: config.EPOCH for a in accounts}
+
+    def raise_to(rows) -> None:
+        for r in rows:
+            if r["m"] is not None:
+                marks[r["account_locator"]] = max(marks[r["account_locator"]], _utc(r["m"]))
+
+    audit = _read_audit_table(spark, tables)
+    audited: set[tuple[int, str]] = set()
+    if audit is not None:
+        raise_to(
+            audit.where((F.col("status") == "loaded") & F.col("account_locator").isin(accounts))
+            .groupBy("account_locator")
+            .agg(F.max(F.unix_micros("watermark_after")).alias("m"))
+            .collect()
+        )
+        audited = {(r[0], r[1]) for r in audit.select("request_id", RUN_COLUMN).distinct().collect()}
     loaded = read_priced_history(spark, tables)
     if loaded is None:
         return marks
-    rows = (
-        loaded.where(F.col("account_locator").isin(accounts))
-        .groupBy("account_locator")
-        .agg(F.max(F.unix_micros("end_time")).alias("m"))
-        .collect()
-    )
-    for r in rows:
-        if r["m"] is not None:
-            marks[r["account_locator"]] = max(marks[r["account_locator"]], _utc(r["m"]))
+    unaudited = _written_folders(loaded) - audited
+    if unaudited:
+        folder = F.lit(False)
+        for request, run in sorted(unaudited):
+            folder = folder | ((F.col(REQUEST_COLUMN) == request) & (F.col(RUN_COLUMN) == run))
+        raise_to(
+            loaded.where(folder & F.col("account_locator").isin(accounts))
+            .groupBy("account_locator")
+            .agg(F.max(F.unix_micros("end_time")).alias("m"))
+            .collect()
+        )
     return marks
 
 
@@ -162,7 +214,7 @@ def _audit_rows(
     request_id: int,
     as_of: dt.date,
     marks: dict[str, dt.datetime],
-    loaded_counts: dict[str, int],
+    loaded: dict[str, tuple[int, dt.datetime | None]],
     batch_counts: dict[str, int],
     failures: dict[str, str],
     run_id: str,
@@ -172,19 +224,24 @@ def _audit_rows(
     rows = []
     for account, mark in sorted(marks.items()):
         if account in failures:
-            rows.append((now, request_id, account, None, None, None, None, "failed", failures[account], run_id))
+            rows.append((now, request_id, account, None, None, None, None, "failed", failures[account], run_id, None))
         else:
-            n = loaded_counts.get(account, 0)
+            n, latest = loaded.get(account, (0, None))
+            after = max(mark, latest) if latest is not None else mark
             dropped = batch_counts.get(account, 0) - n
-            rows.append((now, request_id, account, mark, upper, n, dropped, "loaded", None, run_id))
+            rows.append((now, request_id, account, mark, upper, n, dropped, "loaded", None, run_id, after))
     for account, message in sorted(failures.items()):
         if account not in marks:
-            rows.append((now, request_id, account, None, None, None, None, "failed", message, run_id))
+            rows.append((now, request_id, account, None, None, None, None, "failed", message, run_id, None))
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
-def _count_by_account(df: DataFrame) -> dict[str, int]:
-    return {r[0]: r[1] for r in df.groupBy("account_locator").count().collect()}
+def _loaded_by_account(df: DataFrame) -> dict[str, tuple[int, dt.datetime | None]]:
+    """Rows and latest end time per account (one small row per account)."""
+    per_account = df.groupBy("account_locator").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("end_time")).alias("m")
+    )
+    return {r["account_locator"]: (r["n"], _utc(r["m"])) for r in per_account.collect()}
 
 
 def run_load_request(
@@ -204,7 +261,7 @@ def run_load_request(
     """
     failures = {a: f"account '{a}' has no query history database" for a in unknown}
     marks: dict[str, dt.datetime] = {}
-    loaded_counts: dict[str, int] = {}
+    loaded: dict[str, tuple[int, dt.datetime | None]] = {}
     batch_counts: dict[str, int] = {}
     if known:
         marks = _watermarks_before(spark, tables, known)
@@ -222,8 +279,8 @@ def run_load_request(
         written = read_priced_history(spark, tables)
         if written is not None:
             mine = (F.col(REQUEST_COLUMN) == request_id) & (F.col(RUN_COLUMN) == tables.run_id)
-            loaded_counts = _count_by_account(written.where(mine))
-    audit = _audit_rows(spark, request_id, as_of, marks, loaded_counts, batch_counts, failures, tables.run_id)
+            loaded = _loaded_by_account(written.where(mine))
+    audit = _audit_rows(spark, request_id, as_of, marks, loaded, batch_counts, failures, tables.run_id)
     _append(audit, tables.audit, "request_id")
 
 

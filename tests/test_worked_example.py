@@ -126,3 +126,23 @@ def test_several_accounts_price_like_separate_runs(spark, tmp_path):
     single = sorted(tuple(r) for r in pricing_jobs.cost_per_query(spark, alone, ex.AS_OF).select(*cols).collect())
     assert [r for r in joint if r[0] == "BCC"] == single
     assert len(joint) == 2 * len(single)
+
+
+def test_rows_written_before_a_stop_still_move_the_watermark(spark, tables_dir, tmp_path):
+    from creditshare import config
+    from creditshare.sources import Tables
+
+    target = str(tmp_path / "load")
+    stopped = load_jobs.LoadTables.under(target)
+    # A run that appended the first request's rows and stopped before writing its audit.
+    priced, _ = load_jobs._price_accounts(
+        spark, Tables(spark, tables_dir), ex.d(2), {ex.ACCOUNT: config.EPOCH}, 1, stopped.run_id
+    )
+    load_jobs._append_priced(priced, stopped.priced_history)
+    run = load_jobs.run_cost_loads(spark, tables_dir, target)
+    rows = load_jobs.read_priced_history(spark, run)
+    keys = rows.select("account_locator", "query_id")
+    assert keys.count() == keys.distinct().count() == 7
+    audit = {r["request_id"]: r for r in load_jobs.read_audit(spark, run).collect()}
+    assert audit[1]["rows_loaded"] == 0 and audit[1]["lower_bound"] == ex.ts(1, 23, 30).replace(tzinfo=None)
+    assert audit[2]["rows_loaded"] == 3
