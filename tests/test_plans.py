@@ -36,3 +36,11 @@ def test_history_scan_is_pruned_and_filtered(spark, data_root):
 def test_top_queries_limit_each_day_before_sorting_it(spark, data_root):
     df = report_jobs.top_expensive_queries(spark, f"{data_root}/sf0.001")
     assert "WindowGroupLimit" in _formatted(df)
+
+
+def test_hour_steps_share_one_shuffle_of_the_slices(spark, data_root):
+    df = pricing_jobs.priced_hour_slices(spark, f"{data_root}/sf0.001")
+    plan = re.sub(r"#\d+L?", "", _plan(df))
+    hour_exchanges = plan.count("Exchange hashpartitioning(account_locator, _wh, _wh_null, hour_start")
+    # One for the slices, one for the metered hours; the totals and both joins reuse them.
+    assert hour_exchanges == 2
