@@ -24,7 +24,7 @@ from creditshare.operators.history import as_date
 from creditshare.plans import load_jobs
 from creditshare.plans.session import prepare_session, run_folder
 from creditshare.sources import Tables
-from creditshare.streaming.restate import COST_OUTPUT, KEY, CostRestatement, LandedTables
+from creditshare.streaming.restate import COST_OUTPUT, KEY, CostRestatement, LandedTables, land
 from creditshare.streaming.sinks import latest_versions, write_version
 from creditshare.streaming.sources import stream_table, use_rocksdb_state
 
@@ -179,7 +179,7 @@ def stream_incremental_cost_load(
     day = as_date(as_of)
 
     def load(new: DataFrame, batch_id: int) -> None:
-        write_version(new, landed.landing, batch_id)
+        land(new, landed.landing, batch_id)
         load_jobs.run_load_request(spark, landed, out, batch_id, day, accounts, [])
 
     feed = stream_table(spark, tables_dir, "query_history", max_files_per_trigger)

@@ -100,19 +100,10 @@ class CostRestatement:
         self.slices = f"{self.root}/slices"
         self.costs = f"{self.root}/costs"
 
-    def _write(self, df: DataFrame, path: str, batch_id: int, by: str) -> None:
-        (
-            df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN, by)
-            .parquet(path)
-        )
-
     def __call__(self, new: DataFrame, batch_id: int) -> None:
         spark = self.spark
         statements = new.select(*QUERY_HISTORY.fieldNames()).withColumn("end_date", utc_date("end_time"))
-        self._write(statements, self.statements, batch_id, "end_date")
+        write_version(statements, self.statements, batch_id, ("end_date",))
         stored = _read(spark, STATEMENT_SCHEMA, self.statements)
         arrived = stored.where(F.col(BATCH_COLUMN) == batch_id)
         narrow = history.with_execution_start(arrived.select(*history.COST_COLUMNS, "end_date"))
@@ -121,7 +112,7 @@ class CostRestatement:
         new_slices = sliced.select(
             *HOUR_KEY, "query_id", first.alias("first_date"), "end_date", utc_date("hour_start").alias("hour_date")
         )
-        self._write(new_slices, self.slices, batch_id, "hour_date")
+        write_version(new_slices, self.slices, batch_id, ("hour_date",))
         all_slices = _read(spark, SLICE_SCHEMA, self.slices)
 
         def dates(df: DataFrame, low: str, high: str):
@@ -164,13 +155,28 @@ class CostRestatement:
         write_version(changed, self.costs, batch_id)
 
 
+def land(new: DataFrame, landing: str, batch_id: int) -> None:
+    """Stores a micro-batch of statements in end-date folders, so loads read only recent dates."""
+    rows = new.select(*QUERY_HISTORY.fieldNames()).withColumn(config.HISTORY_END_DATE_COLUMN, utc_date("end_time"))
+    write_version(rows, landing, batch_id, (config.HISTORY_END_DATE_COLUMN,))
+
+
 @dataclass(frozen=True)
 class LandedTables(Tables):
-    """Input tables whose query history is the statements a stream has landed."""
+    """Input tables whose query history is the statements a stream has landed.
+
+    The history keeps its end-date column, so a load window prunes the
+    landing folders to the dates it can load.
+    """
 
     landing: str = ""
 
     @property
     def query_history(self) -> DataFrame:
-        schema = StructType([*QUERY_HISTORY.fields, StructField(BATCH_COLUMN, LongType())])
-        return self.spark.read.schema(schema).parquet(self.landing).select(*QUERY_HISTORY.fieldNames())
+        schema = StructType(
+            [*QUERY_HISTORY.fields, StructField(BATCH_COLUMN, LongType()),
+             StructField(config.HISTORY_END_DATE_COLUMN, DateType())]
+        )
+        return self.spark.read.schema(schema).parquet(self.landing).select(
+            *QUERY_HISTORY.fieldNames(), config.HISTORY_END_DATE_COLUMN
+        )

@@ -16,13 +16,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_COLUMN = "batch_id"
 
 
-def write_version(changed: DataFrame, target: str, batch_id: int) -> None:
-    """Stores the rows of one micro-batch as version ``batch_id``."""
+def write_version(changed: DataFrame, target: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Stores the rows of one micro-batch as version ``batch_id`` (sub-folders by ``by``)."""
     (
         changed.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(BATCH_COLUMN, *by)
         .parquet(target)
     )
 
