@@ -59,10 +59,11 @@ def priced_hour_slices(metered: DataFrame, daily: DataFrame) -> DataFrame:
 
     Slices of hours that were not metered, or of statements whose start day
     has no compute rate, are left out (they still count in the hour's total).
-    The rate table has one row per account and day, so it is broadcast.
+    The rate table has one row per account and day; adaptive execution
+    broadcasts it once its measured size allows.
     """
     rated = metered.withColumn("date", utc_date("start_time")).join(
-        F.broadcast(compute_rates(daily).select("account_locator", "date", "compute_rate")),
+        compute_rates(daily).select("account_locator", "date", "compute_rate"),
         ["account_locator", "date"],
     )
     return rated.withColumns(

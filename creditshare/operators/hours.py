@@ -104,19 +104,6 @@ def with_hour_group(rows: DataFrame) -> DataFrame:
     )
 
 
-def hour_totals(slices: DataFrame) -> DataFrame:
-    """Executed milliseconds per warehouse-hour, over the given slices.
-
-    A plain aggregation combines map-side, so a busy warehouse-hour never
-    gathers its raw slices into one task.  NULL warehouse ids form one group.
-    """
-    return slices.groupBy(*WAREHOUSE_HOUR).agg(
-        F.sum("slice_ms").alias("hour_total_ms"),
-        F.count(F.lit(1)).alias("hour_slices"),
-        F.max("slice_ms").alias("hour_max_ms"),
-    )
-
-
 def hour_shares(slices: DataFrame) -> DataFrame:
     """Adds ``hour_total_ms`` and ``share``, the slice's part of its warehouse-hour.
 
