@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,23 +21,17 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for checkpoints and side tables, the same rule on every master.
 
-    On a local master without one, a fresh temporary folder is set as the
-    checkpoint folder; a cluster must name a shared folder.
+    It is the session's ``spark.checkpoint.dir``, which a cluster must set to
+    a shared folder; where that is unset, a folder in the session's warehouse.
     """
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="creditshare-")
-        sc.setCheckpointDir(root)
-        return sc.getCheckpointDir() or root
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
