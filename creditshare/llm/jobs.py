@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditshare.llm import exact_dedup, mixing, quality
+from creditshare.llm import exact_dedup, mixing, packing, quality, simhash
 from creditshare.plans.session import prepare_session
 
 
@@ -29,3 +29,13 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of each text and whether it passes the adaptive quality rules."""
     return quality.judge(read_documents(spark, tables_dir))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of each document."""
+    return simhash.near_copies(read_documents(spark, tables_dir))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed token sequences."""
+    return packing.pack_documents(read_documents(spark, tables_dir))
