@@ -41,6 +41,8 @@ HASHED_AT_ONCE = 1 << 16
 BLOCK = (1 << 14, 1 << 22)
 #: Blocks that are cut before blocks grow beyond the least size.
 BLOCKS = 64
+#: Comparisons worth a task of their own.
+COMPARED_AT_ONCE = 1 << 29
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -160,7 +162,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 ends = [pa.array(end.view(np.int64)) for end in linked_forest(one, other, max_bits)]
                 yield pa.RecordBatch.from_arrays(ends, names=["a", "b"])
 
-    tasks = (last + 1) * (last + 2) // 2
+    tasks = min((last + 1) * (last + 2) // 2, 1 + count * count // COMPARED_AT_ONCE)
     return pairs.repartition(tasks, "_of", "_partner").mapInArrow(compare, "a long, b long")
 
 
