@@ -7,9 +7,10 @@ Each job takes the session and the folder and returns one row per document of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditshare.llm import exact_dedup, mixing, packing, quality, simhash
-from creditshare.plans.session import prepare_session
+from creditshare.llm import exact_dedup, line_dedup, mixing, packing, quality, secrets, simhash
+from creditshare.plans.session import prepare_session, run_folder
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +40,25 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed token sequences."""
     return packing.pack_documents(read_documents(spark, tables_dir))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses to lines that many documents share, and a digest of what stays."""
+    return line_dedup.drop_common_lines(read_documents(spark, tables_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def secret_findings(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """Credentials in each document: counts and a digest for the basic kinds, and all spans as ``kind:start:end``.
+
+    ``ledger`` is the folder that remembers earlier scans; without one, everything is scanned.
+    """
+    found = secrets.find_secrets(read_documents(spark, tables_dir), ledger or run_folder(spark, "secret-ledger"))
+    basic = [rule.kind for rule in secrets.BASE_RULES]
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("secrets", lambda s: s["kind"].isin(basic))
+    return found.select(
+        "doc_id", *[count(kind) for kind in basic], F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans")
+    )
