@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditshare.llm import exact_dedup, line_dedup, mixing, packing, quality, secrets, simhash
+from creditshare.llm import exact_dedup, line_dedup, mixing, packing, quality, secrets, simhash, substring_dedup
 from creditshare.plans.session import prepare_session, run_folder
 
 
@@ -62,3 +62,10 @@ def secret_findings(spark: SparkSession, tables_dir: str, ledger: str | None = N
     return found.select(
         "doc_id", *[count(kind) for kind in basic], F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans")
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document loses to passages found elsewhere, and a digest of what stays."""
+    return substring_dedup.remove_repeated_passages(read_documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
