@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditshare.llm import exact_dedup, line_dedup, mixing, packing, quality, secrets, simhash, substring_dedup
+from creditshare.llm import exact_dedup, line_dedup, mixing, packing, quality, secrets, simhash, substring_dedup, toxicity
 from creditshare.plans.session import prepare_session, run_folder
 
 
@@ -69,3 +69,11 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     return substring_dedup.remove_repeated_passages(read_documents(spark, tables_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic; a third of the ids is held out from learning, for evaluation."""
+    documents = read_documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(~held_out)
+    return toxicity.score_toxicity(documents, labels).select("doc_id", held_out.alias("held_out"), "score", "predicted")
