@@ -73,28 +73,31 @@ def _covered(n: int, starts: np.ndarray, before: int, after: int) -> np.ndarray:
 
 
 def _keyed(batch: pa.RecordBatch, rows: list[int], starts: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows of key, times, id and position; of equal keys in the batch only the first keeps the key."""
+    """Rows of key, id and start; of equal keys in the batch only the first keeps the key.
+
+    The starts of keys that the batch holds several times are stored as their complement.
+    """
     owner = np.repeat(np.array(rows, np.int64), [len(s) for s in starts])
     start = np.concatenate([*starts, np.array([], np.int64)])
     key = np.concatenate([*keys, np.array([], np.uint64)])
     _, first, group, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-    times = np.minimum(count[group], 2).astype(np.int32)
+    start = np.where(count[group] > 1, ~start, start).astype(np.int32)
     later = first[group] != np.arange(len(key))
     own = (key + np.arange(1, len(key) + 1, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
     key = np.where(later, own ^ (own >> np.uint64(31)), key)
-    columns = [pa.array(key.view(np.int64)), pa.array(times), batch.column("_id").take(pa.array(owner)), pa.array(start.astype(np.int32))]
-    return pa.RecordBatch.from_arrays(columns, names=["_key", "_times", "_of", "_start"])
+    columns = [pa.array(key.view(np.int64)), batch.column("_id").take(pa.array(owner)), pa.array(start)]
+    return pa.RecordBatch.from_arrays(columns, names=["_key", "_of", "_start"])
 
 
 def _repeated(texts: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """Per document the starts whose key occurs twice or more."""
     id_type = texts.schema["_id"].dataType.simpleString()
-    rows = texts.mapInArrow(keys_of, f"_key long, _times int, _of {id_type}, _start int")
+    rows = texts.mapInArrow(keys_of, f"_key long, _of {id_type}, _start int")
     return (
-        rows.withColumn("_n", F.sum("_times").over(Window.partitionBy("_key")))
+        rows.withColumn("_n", F.sum(F.when(F.col("_start") < 0, 2).otherwise(1)).over(Window.partitionBy("_key")))
         .filter("_n > 1")
         .groupBy("_of")
-        .agg(F.collect_list("_start").alias("_starts"))
+        .agg(F.collect_list(F.when(F.col("_start") < 0, F.bitwise_not("_start")).otherwise(F.col("_start"))).alias("_starts"))
     )
 
 
