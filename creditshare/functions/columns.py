@@ -26,7 +26,7 @@ def _col(c: Column | str) -> Column:
 def div0(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator``, 0 when the denominator is 0; NULL passes through."""
     n, d = _col(numerator), _col(denominator)
-    return F.when(d == 0, F.lit(0.0)).otherwise(F.try_divide(n, d))
+    return F.when(n.isNotNull() & (d == 0), F.lit(0.0)).otherwise(F.try_divide(n, d))
 
 
 def strict_greatest(*cols: Column | str) -> Column:

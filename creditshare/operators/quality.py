@@ -3,9 +3,9 @@
 Identical copies are counted by grouping on every column (collapsed map-side
 before the shuffle), and every distinct stored row gets the list of checks it
 fails; the other checks are row-local expressions.  The flagged rows are
-written once, split by status into a clean table (rows failing nothing, one
-copy each) and a quarantine table (the failing rows with their number of
-copies and their check names).
+written once, split by status into a clean table (one copy of each row that
+fails none of the other checks) and a quarantine table (the failing and the
+repeated rows with their number of copies and their check names).
 """
 
 from __future__ import annotations
@@ -30,18 +30,25 @@ def _checks(named: list[tuple[str, Column]]) -> Column:
 
 
 def _flag(rows: DataFrame, named: list[tuple[str, Column]]) -> DataFrame:
-    """One row per distinct stored row, with its number of ``copies``, failed checks and status.
+    """Distinct stored rows with their number of ``copies``, failed checks and status.
+
+    A row whose only fault is that it was delivered repeatedly has two rows
+    here: a clean one, and a quarantined one that records the repetition.
 
     Identical copies are counted by grouping on every column; the grouping
     runs map-side first, so a row delivered very many times collapses before
     the shuffle instead of gathering its copies in one task.
     """
     counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    checks = _checks([("repeated_row", F.col("copies") > 1), *named])
-    return (
-        counted.withColumn("failed_checks", checks)
-        .withColumn("row_status", F.when(F.size("failed_checks") == 0, F.lit(CLEAN)).otherwise(F.lit(QUARANTINED)))
+    repeated = F.col("copies") > 1
+    flagged = counted.withColumn("failed_checks", _checks([("repeated_row", repeated), *named]))
+    only_repeated = repeated & (F.size("failed_checks") == 1)
+    statuses = (
+        F.when(F.size("failed_checks") == 0, F.array(F.lit(CLEAN)))
+        .when(only_repeated, F.array(F.lit(CLEAN), F.lit(QUARANTINED)))
+        .otherwise(F.array(F.lit(QUARANTINED)))
     )
+    return flagged.withColumn("row_status", F.explode(statuses))
 
 
 def flag_history_rows(history: DataFrame) -> DataFrame:

@@ -62,6 +62,14 @@ AUDIT_SCHEMA = StructType(
 )
 
 
+#: Request id of loads that no stored request asked for, and the columns they return.
+DIRECT_REQUEST = 0
+DIRECT_COLUMNS = (
+    "account_locator", "query_id", "start_time", "end_time", "execution_start_time", "compute_cost", "compute_credits",
+    "cloud_services_cost", "cloud_services_credits", "query_cost", "query_credits", "ran_on_warehouse", "currency",
+)
+
+
 @dataclass(frozen=True)
 class LoadTables:
     """Where one load run keeps its priced history and its audit."""
@@ -87,14 +95,12 @@ def _append(df: DataFrame, path: str, *columns: str) -> None:
 
 
 def _append_priced(priced: DataFrame, path: str) -> None:
-    """Appends priced rows, one folder per request, each file sorted by account and end time.
+    """Appends priced rows, one folder per request, each file in order of start time.
 
     Folders per account would make every write task open one file per
-    account it holds; sorting inside the tasks instead keeps one file per
-    task while reads by account (watermarks, reports) still skip row groups
-    by their min/max statistics.
+    account it holds.
     """
-    _append(priced.sortWithinPartitions("account_locator", "end_time"), path, REQUEST_COLUMN, RUN_COLUMN)
+    _append(priced.sortWithinPartitions("start_time", "account_locator", "query_id"), path, REQUEST_COLUMN, RUN_COLUMN)
 
 
 def priced_history_schema() -> StructType:
@@ -122,7 +128,7 @@ def read_audit(spark: SparkSession, tables: LoadTables) -> DataFrame:
     """The audit rows that the load run of ``tables`` wrote, in audit column order."""
     audit = _read_audit_table(spark, tables)
     if audit is None:
-        raise RuntimeError(f"no load audit at {tables.audit}")
+        audit = spark.createDataFrame([], AUDIT_SCHEMA)
     return audit.where(F.col(RUN_COLUMN) == tables.run_id).select(*loads.AUDIT_COLUMNS)
 
 
@@ -252,12 +258,13 @@ def run_load_request(
     as_of: dt.date,
     known: list[str],
     unknown: list[str],
+    log_zone: str = "UTC",
 ) -> None:
     """Prices and appends one request's known accounts, and appends its audit rows.
 
-    All known accounts are written in one job.  If that job fails, each
-    account is retried on its own, so one failing account does not stop
-    the others; its audit row carries the error.
+    All known accounts are written in one job.  If planning or running it
+    fails, each account is retried on its own, so one failing account does
+    not stop the others; its audit row carries the error.
     """
     failures = {a: f"account '{a}' has no query history database" for a in unknown}
     marks: dict[str, dt.datetime] = {}
@@ -265,22 +272,30 @@ def run_load_request(
     batch_counts: dict[str, int] = {}
     if known:
         marks = _watermarks_before(spark, tables, known)
-        priced, sizes = _price_accounts(spark, t, as_of, marks, request_id, tables.run_id)
-        try:
+
+        def load(accounts: list[str]) -> dict[str, int]:
+            """Appends the accounts' priced rows last, so a failure leaves nothing behind; returns their batch sizes."""
+            bounds = {a: marks[a] for a in accounts}
+            priced, sizes = _price_accounts(spark, t, as_of, bounds, request_id, tables.run_id)
+            counts = {r["account_locator"]: r["batch_rows"] for r in sizes.collect()}
             _append_priced(priced, tables.priced_history)
+            return counts
+
+        try:
+            batch_counts = load(known)
         except Exception:
-            for account in sorted(marks):
-                one, _ = _price_accounts(spark, t, as_of, {account: marks[account]}, request_id, tables.run_id)
+            for account in known:
                 try:
-                    _append_priced(one, tables.priced_history)
+                    batch_counts |= load([account])
                 except Exception as err:
-                    failures[account] = f"pricing failed: {str(err)[:2000]}"
-        batch_counts = {r["account_locator"]: r["batch_rows"] for r in sizes.collect()}
+                    failures[account] = f"pricing failed: {err}"
         written = read_priced_history(spark, tables)
         if written is not None:
             mine = (F.col(REQUEST_COLUMN) == request_id) & (F.col(RUN_COLUMN) == tables.run_id)
             loaded = _loaded_by_account(written.where(mine))
-    audit = _audit_rows(spark, request_id, as_of, marks, loaded, batch_counts, failures, tables.run_id)
+    audit = _audit_rows(spark, request_id, as_of, marks, loaded, batch_counts, failures, tables.run_id).withColumn(
+        "logged_local", F.convert_timezone(F.lit("UTC"), F.lit(log_zone), F.col("logged_at").cast("timestamp_ntz"))
+    )
     _append(audit, tables.audit, "request_id")
 
 
@@ -312,13 +327,41 @@ def run_cost_loads(
 
 # Jobs -------------------------------------------------------------------------
 
+def load_accounts(
+    spark: SparkSession,
+    tables_dir: str,
+    accounts_arg: str = config.ALL_ACCOUNTS,
+    as_of=config.DEFAULT_AS_OF,
+    target: str | None = None,
+    log_zone: str = "Asia/Kolkata",
+) -> DataFrame:
+    """Loads the named accounts (a comma list, or ``ALL``) without a stored request, and returns the appended costs.
+
+    The load's tables are under ``target``, by default in a new folder.  A
+    repeated call with the same target appends nothing.  The audit gives the
+    time of each account's log line in UTC and in ``log_zone``.
+    """
+    prepare_session(spark)
+    t = Tables(spark, tables_dir)
+    tables = LoadTables.under(target or run_folder(spark, "account_load"))
+    day = dt.date.fromisoformat(str(as_of))
+    request = spark.createDataFrame([(DIRECT_REQUEST, accounts_arg, day)], "request_id bigint, accounts_arg string, as_of date")
+    named = loads.resolve_load_accounts(request, loads.history_account_codes(t.database_catalog)).collect()
+    known, unknown = (sorted(r["account_locator"] for r in named if r["known"] == wanted) for wanted in (True, False))
+    run_load_request(spark, t, tables, DIRECT_REQUEST, day, known, unknown, log_zone)
+    loaded = read_priced_history(spark, tables)
+    if loaded is None:
+        loaded = spark.createDataFrame([], priced_history_schema())
+    return loaded.where(F.col(RUN_COLUMN) == tables.run_id).select(*DIRECT_COLUMNS)
+
+
 def incremental_cost_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Runs all load requests and returns the priced history they appended."""
     tables = run_cost_loads(spark, tables_dir, target)
     loaded = read_priced_history(spark, tables)
     columns = [*enrich.ENRICHED_COLUMNS, REQUEST_COLUMN]
     if loaded is None:
-        raise RuntimeError("the load requests appended no rows")
+        loaded = spark.createDataFrame([], priced_history_schema())
     return loaded.select(*columns)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, StringType, StructField, StructType
@@ -16,7 +17,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, StringType, Str
 from creditshare import config
 from creditshare.operators import allocation, balances, enrich, history, metering, rates
 from creditshare.plans.costing import CostModel
-from creditshare.plans.session import prepare_session, run_folder
+from creditshare.plans.session import materialize, prepare_session, run_folder
 from creditshare.sources import Tables
 
 
@@ -158,15 +159,23 @@ def filled_rate_grid(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_
     return cost_model(spark, tables_dir, as_of).rate_grid.select(*rates.GRID_COLUMNS)
 
 
-def write_daily_rates(daily: DataFrame, target: str, as_of: dt.date) -> None:
+def write_daily_rates(daily: DataFrame, target: str, as_of: dt.date, accounts: DataFrame | None = None) -> None:
     """Writes daily rates as a table replaced per account and load day.
 
+    ``accounts`` are those the run covers, by default every account stored for
+    the day.  One that has no prices any more gets a row without a date, which
+    replaces its old prices and is skipped by readers.
+
     The table is partitioned by ``as_of`` and ``account_locator``; dynamic
     partition overwrite replaces exactly the partitions written, so a rerun
     for some accounts leaves the others untouched.  Rates are small per
     account (days times rate series), so each account's rows are gathered
     into one task and written as one file.
     """
+    covered = _stored_accounts(daily.sparkSession, target, as_of) if accounts is None else accounts
+    if covered is not None:
+        emptied = covered.select("account_locator").join(daily, "account_locator", "left_anti")
+        daily = daily.unionByName(emptied, allowMissingColumns=True)
     (
         daily.withColumn("as_of", F.lit(as_of))
         .repartition("account_locator")
@@ -177,8 +186,26 @@ def write_daily_rates(daily: DataFrame, target: str, as_of: dt.date) -> None:
     )
 
 
+def _stored_accounts(spark: SparkSession, target: str, as_of: dt.date) -> DataFrame | None:
+    """Accounts with a folder for the load day, stored apart from the table; None before the first write."""
+    try:
+        stored = _read_rates_table(spark, target, as_of)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return materialize(stored.select("account_locator").distinct())
+
+
 def read_daily_rates(spark: SparkSession, target: str, as_of: dt.date) -> DataFrame:
     """The daily rates stored for one load day, in their column order."""
+    return _read_rates_table(spark, target, as_of).where("date is not null").select(
+        "account_locator", "date", "usage_type", "service_type", "effective_rate", "currency",
+        "is_overage_rate", "is_latest_rate",
+    )
+
+
+def _read_rates_table(spark: SparkSession, target: str, as_of: dt.date) -> DataFrame:
     schema = StructType(
         [
             StructField("date", DateType()),
@@ -193,11 +220,7 @@ def read_daily_rates(spark: SparkSession, target: str, as_of: dt.date) -> DataFr
         ]
     )
     # Declared, so partition values (account codes, days) are never re-typed by inference.
-    stored = spark.read.schema(schema).parquet(target).where(F.col("as_of") == F.lit(as_of))
-    return stored.select(
-        "account_locator", "date", "usage_type", "service_type", "effective_rate", "currency",
-        "is_overage_rate", "is_latest_rate",
-    )
+    return spark.read.schema(schema).parquet(target).where(F.col("as_of") == F.lit(as_of))
 
 
 def daily_rates(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF, target: str | None = None) -> DataFrame:

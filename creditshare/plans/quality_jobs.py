@@ -10,15 +10,18 @@ back from the quarantine table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditshare.operators import quality
 from creditshare.plans.session import prepare_session, run_folder
 from creditshare.sources import Tables
 
 
-def _split(flagged: DataFrame, target: str) -> tuple[str, str]:
+def _quarantined(flagged: DataFrame, target: str) -> DataFrame:
+    """Writes both tables and returns the quarantine table, which may be empty."""
     flagged.write.mode("errorifexists").partitionBy("row_status").parquet(target)
-    return f"{target}/row_status={quality.CLEAN}", f"{target}/row_status={quality.QUARANTINED}"
+    stored = flagged.sparkSession.read.schema(flagged.schema).parquet(target)
+    return stored.filter(F.col("row_status") == quality.QUARANTINED)
 
 
 def quarantine_history_rows(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -29,8 +32,8 @@ def quarantine_history_rows(spark: SparkSession, tables_dir: str, target: str |
     """
     prepare_session(spark)
     history = Tables(spark, tables_dir).query_history
-    _, quarantined = _split(quality.flag_history_rows(history), target or run_folder(spark, "history_quality"))
-    summary = quality.failed_check_counts(spark.read.parquet(quarantined), quality.HISTORY_KEY)
+    quarantined = _quarantined(quality.flag_history_rows(history), target or run_folder(spark, "history_quality"))
+    summary = quality.failed_check_counts(quarantined, quality.HISTORY_KEY)
     return summary.select("account_locator", "query_id", "check_name", "rows_affected")
 
 
@@ -38,6 +41,6 @@ def quarantine_metering_rows(spark: SparkSession, tables_dir: str, target: str |
     """Per metered hour and failed check, how many stored metering rows fail it."""
     prepare_session(spark)
     metering = Tables(spark, tables_dir).warehouse_metering
-    _, quarantined = _split(quality.flag_metering_rows(metering), target or run_folder(spark, "metering_quality"))
-    summary = quality.failed_check_counts(spark.read.parquet(quarantined), quality.METERING_KEY)
+    quarantined = _quarantined(quality.flag_metering_rows(metering), target or run_folder(spark, "metering_quality"))
+    summary = quality.failed_check_counts(quarantined, quality.METERING_KEY)
     return summary.select("account_locator", "warehouse_id", "start_time", "check_name", "rows_affected")

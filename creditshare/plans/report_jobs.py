@@ -170,7 +170,7 @@ def dropped_query_report(
     )
     target = target or run_folder(spark, "dropped_queries")
     dropped.write.mode("errorifexists").partitionBy("reason").parquet(target)
-    return spark.read.parquet(target).select("account_locator", "query_id", "ran_on_warehouse", "reason")
+    return spark.read.schema(dropped.schema).parquet(target).select("account_locator", "query_id", "ran_on_warehouse", "reason")
 
 
 # Sketches -----------------------------------------------------------------------

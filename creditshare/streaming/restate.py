@@ -121,10 +121,6 @@ class CostRestatement:
 
         affected = arrived.select(*KEY, "end_date")
         needed = affected
-        if not self._has_earlier_batches(stored, batch_id):
-            # Nothing was delivered before: the batch's statements are all there is to price.
-            self._price(arrived, affected, batch_id)
-            return
         touched = all_slices.where(F.col(BATCH_COLUMN) == batch_id).select(*HOUR_KEY, "hour_date").distinct()
         lo, hi = dates(touched, "hour_date", "hour_date")
         if lo is not None:
@@ -140,14 +136,6 @@ class CostRestatement:
         rows = stored.where(F.col("end_date").between(lo, hi)).join(needed.select(*KEY), KEY, "left_semi")
         self._price(rows, affected, batch_id)
 
-    @staticmethod
-    def _has_earlier_batches(stored: DataFrame, batch_id: int) -> bool:
-        """Whether the statement store holds another batch's folder (from the file listing)."""
-        mark = f"/{BATCH_COLUMN}="
-        return any(
-            path.split(mark, 1)[1].split("/", 1)[0] != str(batch_id) for path in stored.inputFiles() if mark in path
-        )
-
     def _price(self, statements: DataFrame, affected: DataFrame, batch_id: int) -> None:
         model = CostModel(self.tables, self.as_of, history_rows=statements.select(*QUERY_HISTORY.fieldNames()),
                           lookback_days=self.lookback_days)
