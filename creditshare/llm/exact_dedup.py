@@ -52,7 +52,7 @@ def find_copies(
         )
     )
     groups = materialize(_groups(marks, "_hash").filter("group_size > 1"))
-    repeated = marks.join(groups.select("_hash"), "_hash", "left_semi").select("_id", "_hash").distinct()
+    repeated = marks.select("_id", "_hash").distinct().join(groups.select("_hash"), "_hash", "left_semi")
     texts = docs.select(F.col(id_col).alias("_doc"), original.alias("_original"))
     members = (
         texts.join(repeated, texts["_doc"].eqNullSafe(repeated["_id"]))

@@ -180,7 +180,7 @@ def near_copies(
     rooted = classes.join(roots, classes["_print"] == roots["node"], "left").select(
         "_print", "_first", F.coalesce("root", "_print").alias("_root")
     )
-    groups = rooted.groupBy("_root").agg(F.min("_first").alias("component_id"))
+    groups = materialize(rooted.groupBy("_root").agg(F.min("_first").alias("component_id")))
     named = materialize(rooted.join(groups, "_root").select("_print", "component_id"))
     return rows.join(named, "_print").select(
         F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id"
