@@ -155,14 +155,16 @@ def features(found: list, n_words: np.ndarray, n_terms: int) -> np.ndarray:
     return table
 
 
-def fit_classifier(table: np.ndarray, target: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> np.ndarray:
+def fit_classifier(table: np.ndarray, target: np.ndarray, steps: int = 400, penalty: np.float32 = np.float32(1e-3)) -> np.ndarray:
     """Weights of a logistic regression on probabilities, by accelerated gradient descent."""
-    weights = ahead = np.zeros(table.shape[1])
-    rate = 4.0 / max(1e-9, float((table.astype(np.float64) ** 2).sum(axis=1).mean()))
+    weights = ahead = np.zeros(table.shape[1], np.float32)
+    target = target.astype(np.float32)
+    rate = np.float32(4.0 / max(1e-9, float(np.einsum("ij,ij->i", table, table).mean()))) if len(table) else np.float32(0)
+    free = np.arange(len(weights), dtype=np.float32) > 0  # the constant isn't held back
     for step in range(steps):
         error = 1 / (1 + np.exp(-np.clip(table @ ahead, -30, 30))) - target
-        moved = ahead - rate * (table.T @ error / max(1, len(target)) + penalty * np.r_[0.0, ahead[1:]])
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+        moved = ahead - rate * (table.T @ error / np.float32(max(1, len(target))) + penalty * ahead * free)
+        weights, ahead = moved, moved + np.float32(step / (step + 3)) * (moved - weights)
     return weights
 
 
