@@ -10,7 +10,7 @@ occur twice, all windows that hold the anchor are then compared in full.
 
 A common passage doesn't gather in one task: of equal keys each batch of
 documents sends one on under that key, marked as repeated, and the others
-under keys of their own.  Texts are shuffled once; both comparisons read them
+under a key of their document.  Texts are shuffled once; both comparisons read them
 from that shuffle.
 
 Hashes have 64 bits, and a window only counts if it holds a repeated anchor
@@ -35,6 +35,8 @@ PERIOD = 21
 #: Every remainder by 21 is the difference of two of these.
 COVER = (3, 6, 7, 12, 14)
 WORDS_KEPT = 500_000
+#: Anchors only say where to compare windows, so 48 bits of their hashes do: a chance hit costs a comparison.
+UNUSED_ANCHOR_BITS = np.uint64(16)
 
 
 class WordHashes(dict):
@@ -75,7 +77,8 @@ def _covered(n: int, starts: np.ndarray, before: int, after: int) -> np.ndarray:
 def _keyed(batch: pa.RecordBatch, rows: list[int], starts: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
     """Rows of key, id and start; of equal keys in the batch only the first keeps the key.
 
-    The starts of keys that the batch holds several times are stored as their complement.
+    The starts of keys that the batch holds several times are stored as their complement.  Those that lose
+    their key get one of their document's own, so that they stay side by side in the shuffle and compress well.
     """
     owner = np.repeat(np.array(rows, np.int64), [len(s) for s in starts])
     start = np.concatenate([*starts, np.array([], np.int64)])
@@ -83,8 +86,10 @@ def _keyed(batch: pa.RecordBatch, rows: list[int], starts: list[np.ndarray], key
     _, first, group, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
     start = np.where(count[group] > 1, ~start, start).astype(np.int32)
     later = first[group] != np.arange(len(key))
-    own = (key + np.arange(1, len(key) + 1, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    key = np.where(later, own ^ (own >> np.uint64(31)), key)
+    places = np.flatnonzero(later)
+    document, heads = np.unique(owner[places], return_index=True)
+    own = (key[places[heads]] + document.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    key[places] = (own ^ (own >> np.uint64(31)))[np.searchsorted(document, owner[places])]
     columns = [pa.array(key.view(np.int64)), batch.column("_id").take(pa.array(owner)), pa.array(start)]
     return pa.RecordBatch.from_arrays(columns, names=["_key", "_of", "_start"])
 
@@ -118,7 +123,7 @@ def remove_repeated_passages(
             for text in batch.column("_text"):
                 words = text.as_py().split()
                 starts.append(anchor_starts(len(words), anchor))
-                keys.append(window_hashes(hashes.of(words), starts[-1], anchor))
+                keys.append(window_hashes(hashes.of(words), starts[-1], anchor) >> UNUSED_ANCHOR_BITS)
             yield _keyed(batch, list(range(batch.num_rows)), starts, keys)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
