@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditshare import config
 from creditshare.functions import div0, utc_date
 from creditshare.operators.history import cutoff_column
-from creditshare.operators.hours import HOUR_GROUP, WAREHOUSE_HOUR, with_hour_group
+from creditshare.operators.hours import HOUR_GROUP, WAREHOUSE_HOUR, hour_shares, with_hour_group
 from creditshare.operators.metering import hourly_compute_credits
 from creditshare.operators.rates import rate_lookup
 
@@ -44,14 +44,17 @@ def current_cloud_rates(daily: DataFrame) -> DataFrame:
     )
 
 
-def metered_hour_slices(shares: DataFrame, metering_clean: DataFrame) -> DataFrame:
-    """Slices whose warehouse-hour was metered, with the hour's compute credits.
+def metered_hours(metering_clean: DataFrame) -> DataFrame:
+    """Compute credits per metered warehouse-hour, on the NULL-safe key of the slices."""
+    return with_hour_group(hourly_compute_credits(metering_clean)).select(*HOUR_GROUP, "hour_credits")
 
-    Joined on the same NULL-safe warehouse-hour key as the shares, so the
-    slices are not shuffled again; only the metering moves.
+
+def metered_hour_slices(slices: DataFrame, totals: DataFrame, metering_clean: DataFrame) -> DataFrame:
+    """Slices whose warehouse-hour was metered, with their share and the hour's compute credits.
+
+    Credits join the hour totals first, so the slices take part in one join only.
     """
-    metered = with_hour_group(hourly_compute_credits(metering_clean)).select(*HOUR_GROUP, "hour_credits")
-    return shares.join(metered, HOUR_GROUP)
+    return hour_shares(slices, totals.join(metered_hours(metering_clean), HOUR_GROUP))
 
 
 def priced_hour_slices(metered: DataFrame, daily: DataFrame) -> DataFrame:
@@ -75,13 +78,25 @@ def priced_hour_slices(metered: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def compute_cost_per_query(priced: DataFrame) -> DataFrame:
-    """Per warehouse statement: the sum of its priced slices."""
-    return priced.groupBy(*QUERY_KEY).agg(
+def compute_credits_per_query(metered: DataFrame) -> DataFrame:
+    """Per warehouse statement with a metered hour: the sum of its parts of the hours' credits."""
+    return metered.groupBy(*QUERY_KEY).agg(
         *[F.any_value(c).alias(c) for c in QUERY_ATTRIBUTES],
-        F.sum("allocated_credits").alias("compute_credits"),
-        F.sum("allocated_cost").alias("compute_cost"),
-    ).select(*QUERY_KEY, *QUERY_ATTRIBUTES, "compute_credits", "compute_cost")
+        F.sum(F.col("hour_credits") * F.col("share")).alias("compute_credits"),
+    )
+
+
+def compute_cost_per_query(credits: DataFrame, daily: DataFrame) -> DataFrame:
+    """Compute credits priced at the start day's rate; statements whose day has none are left out."""
+    rates = compute_rates(daily).select("account_locator", "date", "compute_rate")
+    return (
+        credits.withColumn("date", utc_date("start_time"))
+        .join(rates, ["account_locator", "date"])
+        .select(
+            *QUERY_KEY, *QUERY_ATTRIBUTES, "compute_credits",
+            (F.col("compute_credits") * F.col("compute_rate")).alias("compute_cost"),
+        )
+    )
 
 
 def zero_compute_queries(batch: DataFrame) -> DataFrame:
@@ -94,37 +109,58 @@ def zero_compute_queries(batch: DataFrame) -> DataFrame:
     )
 
 
-def all_queries(compute: DataFrame, zero: DataFrame) -> DataFrame:
-    """Warehouse statements with their compute cost, and the warehouse-less ones."""
-    return compute.withColumn("ran_on_warehouse", F.lit(True)).unionByName(
-        zero.withColumn("ran_on_warehouse", F.lit(False))
+def all_queries(credits: DataFrame, zero: DataFrame) -> DataFrame:
+    """Warehouse statements with their compute credits, and the warehouse-less ones."""
+    return credits.withColumn("ran_on_warehouse", F.lit(True)).unionByName(
+        zero.drop("compute_cost").withColumn("ran_on_warehouse", F.lit(False))
     )
 
 
-def cloud_services_costs(queries: DataFrame, daily_credits: DataFrame, daily: DataFrame) -> DataFrame:
-    """Adds each statement's share of its start day's billable cloud-services credits.
+def day_prices(daily_credits: DataFrame, daily: DataFrame) -> DataFrame:
+    """All that pricing a statement needs to know of its account and start day, one row each.
 
-    A statement needs metering on its start day and an account with a current
-    cloud-services rate.  The price is the start day's rate, else the current
-    one; so is the currency.
+    Only metered days of accounts with a current cloud-services rate can be
+    priced.  The cloud rate and currency are the day's, else the current ones.
+    ``has_compute_rate`` tells a day without a compute rate from an unknown one.
     """
-    current = current_cloud_rates(daily)
-    day_rates = cloud_rates(daily).select("account_locator", "date", "cloud_rate", "cloud_currency")
-    joined = (
+    day = ["account_locator", "date"]
+    compute = compute_rates(daily).select(*day, "compute_rate", F.lit(True).alias("_rated"))
+    cloud = cloud_rates(daily).select(*day, "cloud_rate", "cloud_currency")
+    return (
+        daily_credits.select(*day, "day_cloud_credits", "day_billable_credits")
+        .join(current_cloud_rates(daily), "account_locator")
+        .join(compute, day, "left")
+        .join(cloud, day, "left")
+        .select(
+            *day,
+            "day_cloud_credits",
+            "day_billable_credits",
+            "compute_rate",
+            F.col("_rated").isNotNull().alias("has_compute_rate"),
+            F.coalesce("cloud_rate", "current_cloud_rate").alias("cloud_rate"),
+            F.coalesce("cloud_currency", "current_cloud_currency").alias("currency"),
+        )
+    )
+
+
+def query_costs(queries: DataFrame, prices: DataFrame) -> DataFrame:
+    """Prices each statement's compute credits and its share of the day's billable cloud-services credits.
+
+    One join on account and day serves both.  Statements are left out whose day
+    has no prices, or that ran on a warehouse on a day without a compute rate.
+    """
+    priced = (
         queries.withColumn("date", utc_date("start_time"))
-        .join(daily_credits.select("account_locator", "date", "day_cloud_credits", "day_billable_credits"),
-              ["account_locator", "date"])
-        # One row per account: broadcast.
-        .join(F.broadcast(current), "account_locator")
-        .join(day_rates, ["account_locator", "date"], "left")
+        .join(prices, ["account_locator", "date"])
+        .where(F.col("has_compute_rate") | ~F.col("ran_on_warehouse"))
     )
     share = div0(F.col("credits_used_cloud_services"), F.col("day_cloud_credits"))
-    return joined.withColumns(
+    compute_cost = F.when(F.col("ran_on_warehouse"), F.col("compute_credits") * F.col("compute_rate")).otherwise(0.0)
+    return priced.withColumns(
         {
+            "compute_cost": compute_cost,
             "cloud_share": share,
             "cloud_services_credits": share * F.col("day_billable_credits"),
-            "cloud_rate": F.coalesce(F.col("cloud_rate"), F.col("current_cloud_rate")),
-            "currency": F.coalesce(F.col("cloud_currency"), F.col("current_cloud_currency")),
         }
     ).withColumn("cloud_services_cost", F.col("cloud_services_credits") * F.col("cloud_rate"))
 
@@ -169,10 +205,12 @@ def with_totals(costed: DataFrame) -> DataFrame:
 
 
 def unallocated_warehouse_credits(
-    metering_clean: DataFrame, shares: DataFrame, daily: DataFrame, as_of: dt.date | str
+    metering_clean: DataFrame, totals: DataFrame, daily: DataFrame, as_of: dt.date | str
 ) -> DataFrame:
     """Metered warehouse-hours before ``as_of`` that no statement of the batch executed in."""
-    busy = shares.where(F.col("hour_total_ms") != 0).select(*WAREHOUSE_HOUR).distinct()
+    busy = totals.where((F.col("hour_total_ms") != 0) & ~F.col("_wh_null")).select(
+        "account_locator", F.col("_wh").alias("warehouse_id"), "hour_start"
+    )
     idle = (
         hourly_compute_credits(metering_clean)
         .where(F.col("hour_start") < cutoff_column(as_of))

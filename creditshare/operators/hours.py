@@ -91,9 +91,8 @@ def split_into_hours(
     )
 
 
-# Warehouse-hour key in which a NULL warehouse id is one group of its own.
-# Joins on it are plain equi-joins, so every step keyed by the warehouse-hour
-# (totals, join-back, metering) shares one hash partitioning of the slices.
+# Warehouse-hour key in which a NULL warehouse id is one group of its own, so
+# that joins on it are plain equi-joins.
 HOUR_GROUP = ["account_locator", "_wh", "_wh_null", "hour_start"]
 
 
@@ -104,17 +103,18 @@ def with_hour_group(rows: DataFrame) -> DataFrame:
     )
 
 
-def hour_shares(slices: DataFrame) -> DataFrame:
+def hour_totals(slices: DataFrame) -> DataFrame:
+    """Milliseconds executed per warehouse-hour, summed within tasks before they are shuffled."""
+    return with_hour_group(slices).groupBy(*HOUR_GROUP).agg(F.sum("slice_ms").alias("hour_total_ms"))
+
+
+def hour_shares(slices: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Adds ``hour_total_ms`` and ``share``, the slice's part of its warehouse-hour.
 
-    The share is 0 when the hour's total is 0.  The slices are hash-partitioned
-    once on the warehouse-hour; the totals are aggregated and joined back
-    within those partitions, and the result keeps the partitioning (and the
-    ``_wh``/``_wh_null`` key columns) for the metering join that follows.  A
-    busy warehouse-hour holds one slice per statement that ran in it, so no
-    partition grows beyond the statements of one hour.
+    The share is 0 when the hour's total is 0.  ``totals`` may hold further
+    columns per warehouse-hour, or only some hours; by default all hours of the
+    slices.  Slices meet the totals in one join: adaptive execution broadcasts
+    a small table of totals, and otherwise splits a busy hour over several tasks.
     """
-    keyed = with_hour_group(slices).repartition(*HOUR_GROUP)
-    totals = keyed.groupBy(*HOUR_GROUP).agg(F.sum("slice_ms").alias("hour_total_ms"))
-    joined = keyed.join(totals, HOUR_GROUP)
+    joined = with_hour_group(slices).join(hour_totals(slices) if totals is None else totals, HOUR_GROUP)
     return joined.withColumn("share", div0(F.col("slice_ms"), F.col("hour_total_ms")))

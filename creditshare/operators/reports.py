@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditshare import config
 from creditshare.functions import month_of, normalize_statement, utc_date
-from creditshare.operators.hours import WAREHOUSE_HOUR
+from creditshare.operators.hours import HOUR_GROUP, WAREHOUSE_HOUR, with_hour_group
 from creditshare.operators.metering import hourly_compute_credits
 
 COST_SUMS = [
@@ -357,29 +357,29 @@ DROP_REASONS = (
 
 def dropped_queries(
     batch: DataFrame,
-    costs: DataFrame,
-    shares: DataFrame,
-    priced_candidates: DataFrame,
+    slices: DataFrame,
+    metered_hours: DataFrame,
     compute_rates: DataFrame,
     daily_credits: DataFrame,
     current_cloud: DataFrame,
 ) -> DataFrame:
-    """Batch statements missing from the costs, with the first reason that applies.
+    """Batch statements that cannot be priced, with the first reason that applies.
 
-    ``priced_candidates`` are the slices that matched a metered hour (before
-    the rate join).  Every lookup is a per-statement flag from an equi-join or
-    a grouping; nothing pairs statements with each other.
+    Pricing leaves a statement out exactly when one of the reasons holds, so
+    the costs themselves aren't needed: the slices are read once, to see which
+    statements have any and whether one lies in a metered hour.
     """
     key = ["account_locator", "query_id"]
-    missing = batch.join(costs.select(*key), key, "left_anti").withColumn("date", utc_date("start_time"))
-    sliced = shares.select(*key).distinct().withColumn("_sliced", F.lit(True))
-    metered = priced_candidates.select(*key).distinct().withColumn("_metered", F.lit(True))
+    sliced = (
+        with_hour_group(slices).join(metered_hours.select(*HOUR_GROUP, F.lit(True).alias("_hour")), HOUR_GROUP, "left")
+        .groupBy(*key).agg(F.lit(True).alias("_sliced"), F.max("_hour").alias("_metered"))
+    )
     rate_days = compute_rates.select("account_locator", "date", F.lit(True).alias("_rated"))
     metered_days = daily_credits.select("account_locator", "date", F.lit(True).alias("_day_metered"))
     clouds = current_cloud.select("account_locator", F.lit(True).alias("_cloud"))
     flagged = (
-        missing.join(sliced, key, "left")
-        .join(metered, key, "left")
+        batch.withColumn("date", utc_date("start_time"))
+        .join(sliced, key, "left")
         .join(rate_days, ["account_locator", "date"], "left")
         .join(metered_days, ["account_locator", "date"], "left")
         .join(clouds, "account_locator", "left")
@@ -393,4 +393,4 @@ def dropped_queries(
         .when(F.col("_day_metered").isNull(), F.lit(DROP_REASONS[4]))
         .when(F.col("_cloud").isNull(), F.lit(DROP_REASONS[5]))
     )
-    return flagged.select(*key, "ran_on_warehouse", reason.alias("reason"))
+    return flagged.select(*key, "ran_on_warehouse", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -117,32 +117,48 @@ class CostModel:
         """Narrow batch rows with execution start and warehouse flag."""
         return history.with_execution_start(self.batch_rows.select(*history.COST_COLUMNS))
 
+    @cached_property
+    def stored_batch(self) -> DataFrame:
+        """The narrow batch, stored once for plans that read it several times."""
+        return materialize(self.batch)
+
     # Compute ------------------------------------------------------------
 
-    @cached_property
-    def slices(self) -> DataFrame:
+    def _slices(self, batch: DataFrame) -> DataFrame:
         return hours.split_into_hours(
-            self.batch,
-            self.as_of,
-            self.lookback_days,
-            carry=["start_time", "credits_used_cloud_services"],
+            batch, self.as_of, self.lookback_days, carry=["start_time", "credits_used_cloud_services"]
         )
 
+    @cached_property
+    def slices(self) -> DataFrame:
+        """Hour slices for plans that read them once."""
+        return self._slices(self.batch)
+
+    @cached_property
+    def stored_slices(self) -> DataFrame:
+        """Hour slices cut from the stored batch, for plans that need both slices and hour totals."""
+        return self._slices(self.stored_batch)
+
     @cached_property
     def shares(self) -> DataFrame:
-        return hours.hour_shares(self.slices)
+        return hours.hour_shares(self.stored_slices)
 
     @cached_property
     def metered(self) -> DataFrame:
-        return allocation.metered_hour_slices(self.shares, self.metering_clean)
+        totals = hours.hour_totals(self.stored_slices)
+        return allocation.metered_hour_slices(self.stored_slices, totals, self.metering_clean)
 
     @cached_property
     def priced(self) -> DataFrame:
         return allocation.priced_hour_slices(self.metered, self.daily_rates)
 
+    @cached_property
+    def compute_credits(self) -> DataFrame:
+        return allocation.compute_credits_per_query(self.metered)
+
     @cached_property
     def compute_costs(self) -> DataFrame:
-        return allocation.compute_cost_per_query(self.priced)
+        return allocation.compute_cost_per_query(self.compute_credits, self.daily_rates)
 
     @cached_property
     def zero_compute(self) -> DataFrame:
@@ -152,8 +168,8 @@ class CostModel:
 
     @cached_property
     def cloud(self) -> DataFrame:
-        queries = allocation.all_queries(self.compute_costs, self.zero_compute)
-        return allocation.cloud_services_costs(queries, self.daily_credits, self.daily_rates)
+        queries = allocation.all_queries(self.compute_credits, allocation.zero_compute_queries(self.stored_batch))
+        return allocation.query_costs(queries, allocation.day_prices(self.daily_credits, self.daily_rates))
 
     @cached_property
     def costs(self) -> DataFrame:
@@ -166,5 +182,5 @@ class CostModel:
     @cached_property
     def unallocated(self) -> DataFrame:
         return allocation.unallocated_warehouse_credits(
-            self.metering_clean, self.shares, self.daily_rates, self.as_of
+            self.metering_clean, hours.hour_totals(self.slices), self.daily_rates, self.as_of
         )

@@ -211,7 +211,7 @@ def _price_accounts(
     priced = model.enriched.withColumns(
         {RUN_COLUMN: F.lit(run_id), REQUEST_COLUMN: F.lit(request_id).cast("bigint")}
     )
-    batch_sizes = model.batch.groupBy("account_locator").agg(F.count(F.lit(1)).alias("batch_rows"))
+    batch_sizes = model.stored_batch.groupBy("account_locator").agg(F.count(F.lit(1)).alias("batch_rows"))
     return priced, batch_sizes
 
 

@@ -160,10 +160,9 @@ def dropped_query_report(
     """
     m = cost_model(spark, tables_dir, as_of)
     dropped = reports.dropped_queries(
-        m.batch,
-        m.costs,
-        m.shares,
-        m.metered,
+        m.stored_batch,
+        m.stored_slices,
+        allocation.metered_hours(m.metering_clean),
         allocation.compute_rates(m.daily_rates),
         m.daily_credits,
         allocation.current_cloud_rates(m.daily_rates),

@@ -22,11 +22,14 @@ def test_cost_plan_stays_in_the_jvm_without_pairwise_joins(spark, data_root):
         assert node not in plan, node
 
 
+def _history_scans(text: str) -> list[str]:
+    return [s for s in text.split("Scan parquet")[1:] if re.search(r"Location: .*query_history", s)]
+
+
 def test_history_scan_is_pruned_and_filtered(spark, data_root):
-    df = pricing_jobs.cost_per_query(spark, f"{data_root}/sf0.001")
-    text = _formatted(df)
-    scans = [s for s in text.split("Scan parquet") if "query_history" in s.split("\n", 3)[-1][:2000]]
-    assert scans, "no query_history scan"
+    text = _formatted(pricing_jobs.cost_model(spark, f"{data_root}/sf0.001").batch)
+    scans = _history_scans(text)
+    assert len(scans) == 1
     for scan in scans:
         read_schema = re.search(r"ReadSchema: (.*)", scan).group(1)
         assert "query_text" not in read_schema
@@ -38,9 +41,15 @@ def test_top_queries_limit_each_day_before_sorting_it(spark, data_root):
     assert "WindowGroupLimit" in _formatted(df)
 
 
-def test_hour_steps_share_one_shuffle_of_the_slices(spark, data_root):
-    df = pricing_jobs.priced_hour_slices(spark, f"{data_root}/sf0.001")
-    plan = re.sub(r"#\d+L?", "", _plan(df))
-    hour_exchanges = plan.count("Exchange hashpartitioning(account_locator, _wh, _wh_null, hour_start")
-    # One for the slices, one for the metered hours; the totals and both joins reuse them.
-    assert hour_exchanges == 2
+def test_costs_read_the_stored_batch_instead_of_the_history(spark, data_root):
+    tables_dir = f"{data_root}/sf0.001"
+    assert not _history_scans(_formatted(pricing_jobs.cost_per_query(spark, tables_dir)))
+    # The wide rows, which the costs join.
+    assert len(_history_scans(_formatted(pricing_jobs.enrich_query_history(spark, tables_dir)))) == 1
+
+
+def test_raw_slices_are_not_dealt_out_by_hour_before_they_are_summed(spark, data_root):
+    plan = re.sub(r"#\d+L?", "", _plan(pricing_jobs.cost_per_query(spark, f"{data_root}/sf0.001")))
+    assert "REPARTITION_BY" not in plan
+    # Hour totals, metered hours, and the slices once, to meet both.
+    assert plan.count("Exchange hashpartitioning(account_locator, _wh, _wh_null, hour_start") <= 3
