@@ -98,7 +98,8 @@ def filter_load_window(
     account (the account's watermark); accounts missing from it start at the
     epoch.  ``lowest_bound``, the smallest of those bounds, is applied as a
     literal so that it reaches the Parquet scan.  ``horizon`` has one row per
-    account, so it is broadcast.
+    account; callers that know it is small mark it for broadcasting, which
+    spares the history a shuffle.
     """
     cutoff = midnight_utc(as_date(as_of))
     lowest = lowest_bound or config.EPOCH
@@ -113,9 +114,9 @@ def filter_load_window(
             )
         )
     if lower_bounds is not None:
-        rows = rows.join(F.broadcast(lower_bounds.select("account_locator", "lower_bound")), "account_locator", "left")
+        rows = rows.join(lower_bounds.select("account_locator", "lower_bound"), "account_locator", "left")
         rows = rows.where(F.col("end_time") > F.coalesce(F.col("lower_bound"), F.lit(config.EPOCH))).drop("lower_bound")
-    rows = rows.join(F.broadcast(horizon.select("account_locator", "horizon")), "account_locator")
+    rows = rows.join(horizon.select("account_locator", "horizon"), "account_locator")
     return rows.where(F.col("end_time") <= F.col("horizon")).drop("horizon")
 
 

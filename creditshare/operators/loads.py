@@ -64,7 +64,7 @@ def resolve_load_accounts(
     Both kinds of item resolve through one equi-join against a selector
     table holding each account once under its own code and once under the
     "every account" selector, so the expansion of ``ALL`` is an ordinary
-    keyed lookup into the (small, broadcast) account list.
+    keyed lookup into the account list.
     """
     arg = F.col("accounts_arg")
     is_all = F.upper(strip_space(arg)) == F.lit(all_keyword.upper())
@@ -82,7 +82,7 @@ def resolve_load_accounts(
                              "account_locator").unionByName(
         codes.select(F.lit(ALL_KIND).alias("kind"), F.lit("").alias("selector"), "account_locator")
     )
-    resolved = everyone.unionByName(named).join(F.broadcast(selectors), ["kind", "selector"], "left")
+    resolved = everyone.unionByName(named).join(selectors, ["kind", "selector"], "left")
     return (
         resolved.where((F.col("kind") == ACCOUNT_KIND) | F.col("account_locator").isNotNull())
         .select(

@@ -36,10 +36,9 @@ def rate_date_ranges(rates: DataFrame, balances: DataFrame, as_of: dt.date | str
 
 
 def _clip(rates: DataFrame, ranges: DataFrame) -> DataFrame:
-    # One row per account: a small, broadcast side.
     return (
         rates.select(*RATE_COLUMNS)
-        .join(F.broadcast(ranges), "account_locator")
+        .join(ranges, "account_locator")
         .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
         .select(*RATE_COLUMNS)
     )
@@ -58,7 +57,7 @@ def filled_rate_grid(rates: DataFrame, balances: DataFrame, as_of: dt.date | str
     clipped = _clip(rates, ranges)
     series = clipped.select(*SERIES_KEY).distinct()
     grid = (
-        series.join(F.broadcast(ranges.where(F.col("start_date") <= F.col("end_date"))), "account_locator")
+        series.join(ranges.where(F.col("start_date") <= F.col("end_date")), "account_locator")
         .select(*SERIES_KEY, F.explode(F.sequence("start_date", "end_date")).alias("date"))
     )
     stated = clipped.withColumnsRenamed({"effective_rate": "stated_rate", "currency": "stated_currency"})

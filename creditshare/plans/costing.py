@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from creditshare import config
 from creditshare.operators import allocation, enrich, history, hours, metering, rates
 from creditshare.operators.balances import daily_balance_state
-from creditshare.plans.session import materialize
+from creditshare.plans.session import broadcast_if_small, materialize
 from creditshare.sources import Tables
 
 
@@ -107,8 +107,9 @@ class CostModel:
     @cached_property
     def batch_rows(self) -> DataFrame:
         """Wide history rows of the batch, each statement once."""
+        bounds = None if self.lower_bounds is None else broadcast_if_small(self.lower_bounds)
         window = history.filter_load_window(
-            self.history, self.horizon, self.as_of, self.lower_bounds, self.lowest_bound
+            self.history, broadcast_if_small(self.horizon), self.as_of, bounds, self.lowest_bound
         )
         return history.dedupe_queries(window)
 

@@ -3,6 +3,7 @@
 Reports over the priced history use the rows a load at ``as_of`` would
 append (every account, from the epoch).  Catalyst prunes the priced history to
 the columns each report reads, so most reports never touch the statement text.
+Reports on accounts and days alone read the costs and don't join the history.
 """
 
 from __future__ import annotations
@@ -20,14 +21,19 @@ def _enriched(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     return cost_model(spark, tables_dir, as_of).enriched
 
 
+def _costs(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+    """The costs alone, for reports that need no other column of the history."""
+    return cost_model(spark, tables_dir, as_of).costs
+
+
 def daily_account_cost(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Daily chargeback per account: statements, compute and cloud-services credits and cost."""
-    return reports.daily_account_cost(_enriched(spark, tables_dir, as_of))
+    return reports.daily_account_cost(_costs(spark, tables_dir, as_of))
 
 
 def monthly_account_invoice(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Monthly invoice lines per account."""
-    return reports.monthly_account_invoice(_enriched(spark, tables_dir, as_of))
+    return reports.monthly_account_invoice(_costs(spark, tables_dir, as_of))
 
 
 def cost_by_user_daily(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -92,7 +98,7 @@ def top_expensive_queries(spark: SparkSession, tables_dir: str, as_of=config.DEF
 
 def cumulative_monthly_spend(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Running month-to-date spend per account, day by day."""
-    return reports.cumulative_monthly_spend(_enriched(spark, tables_dir, as_of))
+    return reports.cumulative_monthly_spend(_costs(spark, tables_dir, as_of))
 
 
 def user_cost_rank_monthly(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:

@@ -5,6 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows of two or three short columns that every executor can hold.
+MOST_BROADCAST_ROWS = 1_000_000
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -47,3 +51,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """A narrow table, stored, and marked for broadcasting if it has at most ``most_rows`` rows.
+
+    A larger one is left unmarked, and joins with it shuffle.
+    """
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= most_rows else stored

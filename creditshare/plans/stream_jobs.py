@@ -186,5 +186,5 @@ def stream_incremental_cost_load(
     _run(feed.dropDuplicates(KEY), load, checkpoint, output_mode="append")
     priced = load_jobs.read_priced_history(spark, out)
     if priced is None:
-        raise RuntimeError("the history stream delivered nothing to price")
+        priced = spark.createDataFrame([], load_jobs.priced_history_schema())
     return priced.select(*load_jobs.enrich.ENRICHED_COLUMNS, load_jobs.REQUEST_COLUMN)
