@@ -4,7 +4,8 @@ Texts are addressed by their content.  A ledger remembers which rules have
 been applied to which content, and what they found; a scan applies only what
 is missing there, so a new document costs one scan, a copy none, and a new or
 changed rule only its own pass.  Findings are then joined back to all
-documents that hold the content.
+documents that hold the content.  Two scans that run at the same time may both
+record a text; its findings still count once.
 
 Rules are regular expressions; where a match lies follows from the lengths of
 the matches and of the text between them.  Positions are in code points.  A
@@ -121,7 +122,7 @@ def find_secrets(
         .withColumn("_rank", ranks[F.col("_span.rule")])
         .filter("_rank is not null")
         .groupBy("blob")
-        .agg(F.array_sort(F.collect_list(F.struct("_span.start", "_rank", "_span.end"))).alias("_sorted"))
+        .agg(F.array_sort(F.collect_set(F.struct("_span.start", "_rank", "_span.end"))).alias("_sorted"))
     )
     secrets = F.transform(
         F.coalesce("_sorted", F.array().cast("array<struct<start:int,_rank:int,end:int>>")),
