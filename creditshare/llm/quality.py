@@ -4,9 +4,10 @@ Each text is measured (length, mean word length, symbols, repeated lines,
 repeated passages).  Fixed cut-offs would misjudge languages and sources that
 differ in style, so every measure's limit comes from its own distribution:
 per language and source a quantile sketch of fixed size is built, and a
-document fails if a measure lies beyond ``median + spread``, where the spread
-follows the distance between the quartiles but is never smaller than a floor
-(most clean texts have no symbols at all).  Sketches merge: a source with few
+document fails if a measure lies beyond ``median + spread``.  The spread follows
+the distance from the median to the nearer quartile, because common junk moves
+the quartile on its own side, but it is never smaller than a floor (most clean
+texts have no symbols at all).  Sketches merge: a source with few
 documents in a language uses the merged sketch of its language.  Limits are
 rounded, so they don't hang on how a sketch happened to be merged.
 
@@ -33,6 +34,7 @@ MOST_REPEATED_PERCENT = 50
 #: Rows that a language and source need for limits of their own.
 FEWEST_ROWS = 200
 #: Per measure: how many quartile distances from the median it may lie, and at least how far.
+#: A quartile distance is twice the way from the median to the nearer quartile.
 SPREADS = {
     "symbol_share": (6.0, 0.05),
     "shout_share": (6.0, 0.20),
@@ -127,7 +129,8 @@ def limits(sketches: DataFrame) -> DataFrame:
         distances, least = SPREADS[measure]
         sketch = F.when(F.col("_rows") >= FEWEST_ROWS, F.col(measure)).otherwise(F.col(f"{measure}_all"))
         at = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
-        spread = F.greatest((at(0.75) - at(0.25)) * distances, F.lit(least))
+        quartiles = 2 * F.least(at(0.5) - at(0.25), at(0.75) - at(0.5))
+        spread = F.greatest(quartiles * distances, F.lit(least))
         return F.round(at(0.5) + spread, 2).alias(f"most_{measure}")
 
     return both.select(F.col("_lang").alias("_for_lang"), F.col("_source").alias("_for_source"), *[limit(m) for m in SPREADS])

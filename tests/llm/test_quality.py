@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from creditshare.llm.quality import judge, keep_good
 from tests.llm.samples import ODD_TEXTS, odd_documents, prose, words
 
@@ -45,5 +47,14 @@ def test_junk_goes_and_prose_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(80))
 
 
+@pytest.mark.parametrize("spoilt", ["{}|", "{}###", "LOUD{}"])  # made-up symbol spam and shouting
+def test_junk_goes_where_a_third_is_junk(spark, spoilt):
+    rng = random.Random(5)
+    texts = [prose(rng, 120, 5000) for _ in range(120)]
+    junk = [" ".join(map(spoilt.format, text.split())) for text in texts[80:]]
+    kept = keep_good(odd_documents(spark, texts[:80] + junk))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(80))
+
+
 def test_empty_table(spark):
     assert judge(odd_documents(spark, ["a"]).limit(0)).count() == 0
