@@ -7,8 +7,9 @@ per language and source a quantile sketch of fixed size is built, and a
 document fails if a measure lies beyond ``median + spread``.  The spread follows
 the distance from the median to the nearer quartile, because common junk moves
 the quartile on its own side, but it is never smaller than a floor (most clean
-texts have no symbols at all).  Sketches merge: a source with few
-documents in a language uses the merged sketch of its language.  Limits are
+texts have no symbols at all).  Sketches merge, which gives limits for the whole
+language too.  They stand in for those of a source with few documents, and fade
+out smoothly as it grows, so that no number of rows tips a verdict.  Limits are
 rounded, so they don't hang on how a sketch happened to be merged.
 
 Texts that are too short, or mostly repeat three-word passages, fail in any
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditshare.llm.text import rows_with_ids, whole_text
@@ -31,8 +32,8 @@ from creditshare.plans.session import materialize
 SYMBOLS = b"#*$%&|<>"
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: Rows that a language and source need for limits of their own.
-FEWEST_ROWS = 200
+#: With each so many rows of a language and source, the whole language's limits count e times less there.
+FADING_ROWS = 20
 #: Per measure: how many quartile distances from the median it may lie, and at least how far.
 #: A quartile distance is twice the way from the median to the nearer quartile.
 SPREADS = {
@@ -118,22 +119,25 @@ def sketch_measures(measures: DataFrame) -> DataFrame:
     )
 
 
+def _limit(measure: str) -> Column:
+    """The largest accepted value by the measure's sketch."""
+    distances, least = SPREADS[measure]
+    at = lambda rank: F.kll_sketch_get_quantile_double(F.col(measure), F.lit(rank))
+    quartiles = 2 * F.least(at(0.5) - at(0.25), at(0.75) - at(0.5))
+    return at(0.5) + F.greatest(quartiles * distances, F.lit(least))
+
+
 def limits(sketches: DataFrame) -> DataFrame:
     """Per language and source the largest accepted value of each measure."""
-    languages = sketches.groupBy(F.col("_lang").alias("_of")).agg(
-        *[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in SPREADS]
-    )
+    merged = sketches.groupBy(F.col("_lang").alias("_of")).agg(*[F.kll_merge_agg_double(m).alias(m) for m in SPREADS])
+    languages = merged.select("_of", *[_limit(m).alias(f"{m}_all") for m in SPREADS])
     both = sketches.join(languages, sketches["_lang"].eqNullSafe(languages["_of"]))
-
-    def limit(measure: str):
-        distances, least = SPREADS[measure]
-        sketch = F.when(F.col("_rows") >= FEWEST_ROWS, F.col(measure)).otherwise(F.col(f"{measure}_all"))
-        at = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
-        quartiles = 2 * F.least(at(0.5) - at(0.25), at(0.75) - at(0.5))
-        spread = F.greatest(quartiles * distances, F.lit(least))
-        return F.round(at(0.5) + spread, 2).alias(f"most_{measure}")
-
-    return both.select(F.col("_lang").alias("_for_lang"), F.col("_source").alias("_for_source"), *[limit(m) for m in SPREADS])
+    shared = F.exp(-F.col("_rows") / FADING_ROWS)
+    return both.select(
+        F.col("_lang").alias("_for_lang"),
+        F.col("_source").alias("_for_source"),
+        *[F.round(shared * F.col(f"{m}_all") + (1 - shared) * _limit(m), 2).alias(f"most_{m}") for m in SPREADS],
+    )
 
 
 def judge(

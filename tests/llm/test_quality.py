@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from creditshare.llm.quality import judge, keep_good
+from creditshare.llm.quality import SPREADS, judge, keep_good, limits, sketch_measures
 from tests.llm.samples import ODD_TEXTS, odd_documents, prose, words
 
 
@@ -56,5 +56,23 @@ def test_junk_goes_where_a_third_is_junk(spark, spoilt):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(80))
 
 
+def test_a_small_source_keeps_its_style(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, 120, 5000) for _ in range(480)]
+    tables = [" | ".join(text.split()) for text in texts[300:]]
+    docs = odd_documents(spark, texts[:300] + tables, ["prose"] * 300 + ["tables"] * 180)
+    assert keep_good(docs).count() == 480
+
+
+def test_limits_follow_the_rows_smoothly(spark):
+    sizes = [1, 2, 20, 21, 60, 61, 199, 200, 201, 900]
+    rows = [(str(n), source, 9, *[share] * len(SPREADS)) for n in sizes for source, share, k in (("big", 0.0, 1000), ("small", 0.3, n)) for _ in range(k)]
+    measures = spark.createDataFrame(rows, ["_lang", "_source", "n_words", *SPREADS])
+    most = {int(r._for_lang): r.most_symbol_share for r in limits(sketch_measures(measures)).filter("_for_source = 'small'").collect()}
+    found = [most[n] for n in sizes]
+    assert found == sorted(found) and found[0] < 0.07 and found[-1] == 0.35
+    assert all(most[n + 1] - most[n] < 0.025 for n in (1, 20, 60, 199, 200))  # 0.3 / 20, and rounding
+
+
 def test_empty_table(spark):
     assert judge(odd_documents(spark, ["a"]).limit(0)).count() == 0
