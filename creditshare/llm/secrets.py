@@ -52,7 +52,7 @@ BASE_RULES = (
 )
 MORE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    Rule("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\x00-\x20/:@]{1,256}:[^\x00-\x20/:@]{1,256}@"),
+    Rule("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\x00-\x20/:@]++:[^\x00-\x20/:@]++@"),
 )
 RULES = BASE_RULES + MORE_RULES
 
