@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditshare.llm import exact_dedup, line_dedup, mixing, packing, quality, secrets, simhash, substring_dedup, toxicity
+from creditshare.llm import exact_dedup, line_dedup, mixing, packing, quality, secrets, simhash, substring_dedup, toxicity, whitening
 from creditshare.plans.session import prepare_session, run_folder
 
 
@@ -77,3 +77,21 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(~held_out)
     return toxicity.score_toxicity(documents, labels).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, steps: int = 64, zero: int = 1_000_000) -> DataFrame:
+    """Each embedding's values on the first components, one row per value.
+
+    Entries are rounded down to whole steps, ``steps`` to a unit, counted from
+    ``zero``.  Rows with a missing or infinite entry are left out, as are entries
+    of more than 2^40.
+    """
+    table = prepare_session(spark).read.parquet(f"{tables_dir}/embeddings.parquet")
+    usable = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < F.lit(2.0**40), F.lit(False)))
+    stepped = F.transform("embedding", lambda c: F.floor(c.cast("double") * steps) + F.lit(zero))
+    whitened = whitening.whiten(table.filter(usable).select("vec_id", stepped.alias("steps")), "vec_id", "steps")
+    return whitened.select(
+        "vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained"))
+    ).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error"
+    )
