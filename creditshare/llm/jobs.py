@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditshare.llm import exact_dedup, line_dedup, mixing, packing, quality, secrets, simhash, substring_dedup, toxicity, whitening
+from creditshare.llm import exact_dedup, line_dedup, mixing, neighbours, packing, quality, secrets, simhash, substring_dedup, toxicity, whitening
 from creditshare.plans.session import prepare_session, run_folder
 
 
@@ -95,3 +95,10 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str, steps: int = 64, z
     ).select(
         "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error"
     )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
+    """The nearest other embeddings of every ``every``-th one."""
+    table = prepare_session(spark).read.parquet(f"{tables_dir}/embeddings.parquet")
+    found = neighbours.find_neighbours(table, "vec_id", "embedding", lambda vec_id: vec_id % every == 0)
+    return found.withColumnRenamed("id", "vec_id")
