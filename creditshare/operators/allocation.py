@@ -10,6 +10,7 @@ cloud credits over the day's metered total.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,10 +79,15 @@ def priced_hour_slices(metered: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def compute_credits_per_query(metered: DataFrame) -> DataFrame:
+def _attributes(carry: Sequence[str]) -> list[str]:
+    """The statement columns that pricing needs, and those in ``carry``."""
+    return [c for c in dict.fromkeys([*QUERY_ATTRIBUTES, *carry]) if c not in QUERY_KEY]
+
+
+def compute_credits_per_query(metered: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per warehouse statement with a metered hour: the sum of its parts of the hours' credits."""
     return metered.groupBy(*QUERY_KEY).agg(
-        *[F.any_value(c).alias(c) for c in QUERY_ATTRIBUTES],
+        *[F.any_value(c).alias(c) for c in _attributes(carry)],
         F.sum(F.col("hour_credits") * F.col("share")).alias("compute_credits"),
     )
 
@@ -99,11 +105,11 @@ def compute_cost_per_query(credits: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def zero_compute_queries(batch: DataFrame) -> DataFrame:
+def zero_compute_queries(batch: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Statements of the batch that used no warehouse, with zero compute credits and cost."""
     return batch.where(~F.col("ran_on_warehouse")).select(
         *QUERY_KEY,
-        *QUERY_ATTRIBUTES,
+        *_attributes(carry),
         F.lit(0.0).alias("compute_credits"),
         F.lit(0.0).alias("compute_cost"),
     )

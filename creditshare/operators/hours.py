@@ -25,6 +25,11 @@ from creditshare.operators.history import as_date
 
 WAREHOUSE_HOUR = ["account_locator", "warehouse_id", "hour_start"]
 
+# What every slice holds besides the columns it is told to carry.
+SLICE_COLUMNS = [
+    "account_locator", "query_id", "warehouse_id", "hour_start", "hour_end", "slice_ms", "execution_start_time", "end_time",
+]
+
 
 def spine_hours(as_of: dt.date | str, lookback_days: int = config.HOUR_LOOKBACK_DAYS) -> tuple[int, int]:
     """First and last epoch hour of the spine that ends at midnight after ``as_of``."""

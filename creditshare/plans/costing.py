@@ -1,9 +1,10 @@
-"""The cost model of one load: every intermediate of the pricing as a lazy DataFrame.
+"""The cost model of one load: every intermediate of the pricing as a DataFrame.
 
-One ``CostModel`` is one logical plan for all accounts at once, keyed by
-``account_locator`` throughout.  Attributes are built on first use, so a job
-that needs only the daily rates never touches the history, and Catalyst
-prunes every scan to the columns the job reads.
+One ``CostModel`` prices all accounts at once, keyed by ``account_locator``
+throughout.  Attributes are built on first use, so a job that needs only the
+daily rates never touches the history, and Catalyst prunes every scan to the
+columns the job reads.  Intermediates that several branches read (the daily
+rates, the narrow batch) are computed and stored when they are first used.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ class CostModel:
     watermarks; without it every account starts at the epoch.  ``accounts``
     restricts the load to those account codes (exact match).  ``history_rows``
     replaces the stored query history (for example by the statements a stream
-    has delivered so far).
+    has delivered so far).  ``carry`` names further history columns that the batch,
+    its slices and the costs keep, for reports that need a few short ones and so
+    don't have to join the wide history again.
     """
 
     tables: Tables
@@ -41,6 +44,7 @@ class CostModel:
     allowance: float = config.CLOUD_SERVICES_ALLOWANCE
     lookback_days: int = config.HOUR_LOOKBACK_DAYS
     history_rows: DataFrame | None = None
+    carry: tuple[str, ...] = ()
 
     def _accounts(self, df: DataFrame) -> DataFrame:
         if self.accounts is None:
@@ -116,7 +120,8 @@ class CostModel:
     @cached_property
     def batch(self) -> DataFrame:
         """Narrow batch rows with execution start and warehouse flag."""
-        return history.with_execution_start(self.batch_rows.select(*history.COST_COLUMNS))
+        carried = [c for c in self.carry if c not in history.COST_COLUMNS]
+        return history.with_execution_start(self.batch_rows.select(*history.COST_COLUMNS, *carried))
 
     @cached_property
     def stored_batch(self) -> DataFrame:
@@ -126,8 +131,10 @@ class CostModel:
     # Compute ------------------------------------------------------------
 
     def _slices(self, batch: DataFrame) -> DataFrame:
+        carried = [c for c in self.carry if c not in hours.SLICE_COLUMNS]
         return hours.split_into_hours(
-            batch, self.as_of, self.lookback_days, carry=["start_time", "credits_used_cloud_services"]
+            batch, self.as_of, self.lookback_days,
+            carry=list(dict.fromkeys(["start_time", "credits_used_cloud_services", *carried])),
         )
 
     @cached_property
@@ -155,7 +162,7 @@ class CostModel:
 
     @cached_property
     def compute_credits(self) -> DataFrame:
-        return allocation.compute_credits_per_query(self.metered)
+        return allocation.compute_credits_per_query(self.metered, self.carry)
 
     @cached_property
     def compute_costs(self) -> DataFrame:
@@ -169,12 +176,13 @@ class CostModel:
 
     @cached_property
     def cloud(self) -> DataFrame:
-        queries = allocation.all_queries(self.compute_credits, allocation.zero_compute_queries(self.stored_batch))
+        zero = allocation.zero_compute_queries(self.stored_batch, self.carry)
+        queries = allocation.all_queries(self.compute_credits, zero)
         return allocation.query_costs(queries, allocation.day_prices(self.daily_credits, self.daily_rates))
 
     @cached_property
     def costs(self) -> DataFrame:
-        return allocation.with_totals(self.cloud).select(*allocation.COST_COLUMNS)
+        return allocation.with_totals(self.cloud).select(*dict.fromkeys([*allocation.COST_COLUMNS, *self.carry]))
 
     @cached_property
     def enriched(self) -> DataFrame:

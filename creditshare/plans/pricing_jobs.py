@@ -1,7 +1,8 @@
 """Jobs of the pricing core: each reads a tables folder and returns one result.
 
-Every job takes ``(spark, tables_dir)`` plus keyword parameters, builds one
-lazy plan and returns it; nothing is collected.  ``as_of`` is the load day:
+Every job takes ``(spark, tables_dir)`` plus keyword parameters and returns a
+DataFrame; no result is collected.  Intermediates that a plan reads several times
+are stored while it is built.  ``as_of`` is the load day:
 statements that ended before 00:00 UTC of that day are priced.
 """
 

@@ -1,9 +1,9 @@
 """Chargeback report jobs: each reads a tables folder and returns one report.
 
 Reports over the priced history use the rows a load at ``as_of`` would
-append (every account, from the epoch).  Catalyst prunes the priced history to
-the columns each report reads, so most reports never touch the statement text.
-Reports on accounts and days alone read the costs and don't join the history.
+append (every account, from the epoch).  Most need a few short columns of a
+statement beside its costs; these are carried through the pricing.  Only reports
+on statement texts and sizes join the costs to the wide history.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ def _enriched(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     return cost_model(spark, tables_dir, as_of).enriched
 
 
-def _costs(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    """The costs alone, for reports that need no other column of the history."""
-    return cost_model(spark, tables_dir, as_of).costs
+def _costs(spark: SparkSession, tables_dir: str, as_of, *carry: str) -> DataFrame:
+    """The costs, with the history columns in ``carry``."""
+    return cost_model(spark, tables_dir, as_of, carry=carry).costs
 
 
 def daily_account_cost(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -38,47 +38,47 @@ def monthly_account_invoice(spark: SparkSession, tables_dir: str, as_of=config.D
 
 def cost_by_user_daily(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Chargeback per user and day."""
-    return reports.cost_by_user_daily(_enriched(spark, tables_dir, as_of))
+    return reports.cost_by_user_daily(_costs(spark, tables_dir, as_of, "user_name"))
 
 
 def cost_by_role_monthly(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Chargeback per role and month."""
-    return reports.cost_by_role_monthly(_enriched(spark, tables_dir, as_of))
+    return reports.cost_by_role_monthly(_costs(spark, tables_dir, as_of, "role_name"))
 
 
 def cost_by_query_tag(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Chargeback per query tag (as stored) and month."""
-    return reports.cost_by_query_tag(_enriched(spark, tables_dir, as_of))
+    return reports.cost_by_query_tag(_costs(spark, tables_dir, as_of, "query_tag"))
 
 
 def cost_by_database(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Chargeback per database and month."""
-    return reports.cost_by_database(_enriched(spark, tables_dir, as_of))
+    return reports.cost_by_database(_costs(spark, tables_dir, as_of, "database_name"))
 
 
 def query_type_cost_mix(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Monthly spend per statement type."""
-    return reports.query_type_cost_mix(_enriched(spark, tables_dir, as_of))
+    return reports.query_type_cost_mix(_costs(spark, tables_dir, as_of, "query_type"))
 
 
 def cost_by_warehouse_daily(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Chargeback per warehouse and day."""
-    return reports.cost_by_warehouse_daily(_enriched(spark, tables_dir, as_of))
+    return reports.cost_by_warehouse_daily(_costs(spark, tables_dir, as_of, "warehouse_id", "warehouse_name"))
 
 
 def failed_query_cost(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """What failed statements cost, per account, day and error code."""
-    return reports.failed_query_cost(_enriched(spark, tables_dir, as_of))
+    return reports.failed_query_cost(_costs(spark, tables_dir, as_of, "execution_status", "error_code"))
 
 
 def session_cost(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Cost per client session."""
-    return reports.session_cost(_enriched(spark, tables_dir, as_of))
+    return reports.session_cost(_costs(spark, tables_dir, as_of, "session_id"))
 
 
 def warehouse_size_cost_mix(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Monthly compute spend per warehouse size and its share of the account's spend."""
-    return reports.warehouse_size_cost_mix(_enriched(spark, tables_dir, as_of))
+    return reports.warehouse_size_cost_mix(_costs(spark, tables_dir, as_of, "warehouse_size"))
 
 
 def cost_per_scanned_gb(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -93,7 +93,7 @@ def spill_heavy_queries(spark: SparkSession, tables_dir: str, as_of=config.DEFAU
 
 def top_expensive_queries(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """The ten most expensive statements of each account and day."""
-    return reports.top_expensive_queries(_enriched(spark, tables_dir, as_of))
+    return reports.top_expensive_queries(_costs(spark, tables_dir, as_of, "user_name", "warehouse_name"))
 
 
 def cumulative_monthly_spend(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -103,7 +103,7 @@ def cumulative_monthly_spend(spark: SparkSession, tables_dir: str, as_of=config.
 
 def user_cost_rank_monthly(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Users ranked by monthly spend within each account."""
-    return reports.user_cost_rank_monthly(_enriched(spark, tables_dir, as_of))
+    return reports.user_cost_rank_monthly(_costs(spark, tables_dir, as_of, "user_name"))
 
 
 def repeated_statement_cost(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -182,7 +182,7 @@ def dropped_query_report(
 
 def approx_query_cost_percentiles(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of statement cost per account and warehouse."""
-    return approx.approx_query_cost_percentiles(_enriched(spark, tables_dir, as_of))
+    return approx.approx_query_cost_percentiles(_costs(spark, tables_dir, as_of, "warehouse_id"))
 
 
 def approx_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

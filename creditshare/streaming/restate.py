@@ -139,7 +139,7 @@ class CostRestatement:
     def _price(self, statements: DataFrame, affected: DataFrame, batch_id: int) -> None:
         model = CostModel(self.tables, self.as_of, history_rows=statements.select(*QUERY_HISTORY.fieldNames()),
                           lookback_days=self.lookback_days)
-        changed = model.enriched.join(affected.select(*KEY), KEY, "left_semi").select(*COST_OUTPUT)
+        changed = model.costs.join(affected.select(*KEY), KEY, "left_semi").select(*COST_OUTPUT)
         write_version(changed, self.costs, batch_id)
 
 

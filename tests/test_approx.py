@@ -16,7 +16,8 @@ def _within_rank(values: list, got, q: float) -> bool:
     n = len(ordered)
     target = math.ceil(q * n)
     slack = math.ceil(0.01 * n)
-    ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
+    # Costs are sums of doubles, whose last digits can differ between two runs.
+    ranks = [i + 1 for i, v in enumerate(ordered) if math.isclose(v, got, rel_tol=1e-12)]
     return any(abs(r - target) <= slack for r in ranks)
 
 

@@ -99,5 +99,6 @@ def test_history_in_end_date_folders_prices_the_same_and_prunes(spark, data_root
     plain = pricing_jobs.cost_per_query(spark, src, as_of).select(*cols)
     folders = pricing_jobs.cost_per_query(spark, dst, as_of).select(*cols)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, folders.collect()))
-    plan = folders._sc._jvm.PythonSQLUtils.explainString(folders._jdf.queryExecution(), "formatted")
+    batch = pricing_jobs.cost_model(spark, dst, as_of).batch
+    plan = batch._sc._jvm.PythonSQLUtils.explainString(batch._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [isnotnull(end_date" in plan
