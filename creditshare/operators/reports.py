@@ -394,3 +394,111 @@ def dropped_queries(
         .when(F.col("_cloud").isNull(), F.lit(DROP_REASONS[5]))
     )
     return flagged.select(*key, "ran_on_warehouse", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Everything metered, charged to users ------------------------------------------
+
+GROUP_MONTH = ["account_locator", "warehouse_id", "month"]
+
+
+def user_warehouse_days(slices: DataFrame, priced: DataFrame) -> DataFrame:
+    """Per warehouse, day and user: milliseconds executed, and the credits and cost of the user's own slices.
+
+    Both tables of slices carry ``user_name``.  Days are those of the hours, not of
+    the statements' starts.
+    """
+    key = ["account_locator", "warehouse_id", utc_date("hour_start").alias("date"), "user_name"]
+    executed = slices.select(
+        *key, F.greatest("slice_ms", F.lit(0)).alias("executed_ms"), F.lit(0.0).alias("own_credits"), F.lit(0.0).alias("own_cost")
+    )
+    charged = priced.select(
+        *key, F.lit(0).cast("bigint").alias("executed_ms"),
+        F.col("allocated_credits").alias("own_credits"), F.col("allocated_cost").alias("own_cost"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("executed_ms", "own_credits", "own_cost")]
+    return executed.unionByName(charged).groupBy("account_locator", "warehouse_id", "date", "user_name").agg(*sums)
+
+
+def full_chargeback_by_user_monthly(
+    user_days: DataFrame, metering_clean: DataFrame, compute_rates: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """Charges every metered credit of a warehouse and month to its users.
+
+    ``user_days`` comes from :func:`user_warehouse_days`.  What no statement was
+    charged for (idle hours, and statements that couldn't be priced) is left over.
+    It is priced at the rate of its own day and shared out in proportion to the
+    time each user's statements executed.  Where nobody's did, a row without a user
+    bears it.  So a month's totals add up to its metered credits.
+    """
+    month = month_of("date").alias("month")
+    day = ["account_locator", "warehouse_id", "date"]
+    metered = (
+        hourly_compute_credits(metering_clean)
+        .where(F.col("hour_start") < F.lit(dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.timezone.utc)))
+        .groupBy("account_locator", "warehouse_id", utc_date("hour_start").alias("date"))
+        .agg(F.sum("hour_credits").alias("_metered"))
+    )
+    allocated = user_days.groupBy(*day).agg(F.sum("own_credits").alias("_allocated"))
+    left = F.col("_metered") - F.coalesce("_allocated", F.lit(0.0))
+    leftover = (
+        metered.join(allocated, day, "left")
+        .join(compute_rates.select("account_locator", "date", "compute_rate"), ["account_locator", "date"], "left")
+        .groupBy("account_locator", "warehouse_id", month)
+        .agg(F.sum(left).alias("_left_credits"), F.sum(left * F.coalesce("compute_rate", F.lit(0.0))).alias("_left_cost"))
+    )
+    users = user_days.groupBy("account_locator", "warehouse_id", month, "user_name").agg(
+        *[F.sum(c).alias(c) for c in ("executed_ms", "own_credits", "own_cost")]
+    )
+    executed = users.groupBy(*GROUP_MONTH).agg(F.sum("executed_ms").alias("_executed"))
+    groups = leftover.join(executed, GROUP_MONTH, "left").withColumn("_executed", F.coalesce("_executed", F.lit(0)))
+    part = F.when(F.col("_executed") > 0, F.col("executed_ms") / F.col("_executed")).otherwise(0.0)
+    borne = groups.join(users, GROUP_MONTH).withColumn("_part", part)
+    nobody = groups.where(F.col("_executed") == 0).select(
+        *groups.columns,
+        F.lit(None).cast("string").alias("user_name"),
+        F.lit(0).cast("bigint").alias("executed_ms"),
+        F.lit(0.0).alias("own_credits"),
+        F.lit(0.0).alias("own_cost"),
+        F.lit(1.0).alias("_part"),
+    )
+    idle = {"idle_credits": F.col("_left_credits") * F.col("_part"), "idle_cost": F.col("_left_cost") * F.col("_part")}
+    return borne.unionByName(nobody).withColumns(idle).select(
+        *GROUP_MONTH, "user_name", "executed_ms", "own_credits", "own_cost", "idle_credits", "idle_cost",
+        (F.col("own_credits") + F.col("idle_credits")).alias("total_credits"),
+        (F.col("own_cost") + F.col("idle_cost")).alias("total_cost"),
+    )
+
+
+# Unusual days --------------------------------------------------------------------
+
+#: Part of a day's cost by which it must also leave the baseline, as sums of doubles are never exactly equal.
+ROUNDING = 1e-9
+
+
+def daily_spend_anomalies(costs: DataFrame, baseline_days: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Each account's daily spend against the ``baseline_days`` days before it.
+
+    A day is an anomaly if it lies more than ``threshold`` standard deviations off
+    their mean, up or down.  Days without statements count as zero: each row fills
+    the days up to the next one, so no calendar has to be joined.  The first
+    ``baseline_days`` days of an account and currency have no row.
+    """
+    daily = costs.groupBy("account_locator", "currency", start_date()).agg(
+        F.sum(F.coalesce("query_cost", F.lit(0.0))).alias("_cost")
+    )
+    ordered = Window.partitionBy("account_locator", "currency").orderBy("date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(ordered), 1), F.col("date"))
+    filled = (
+        daily.withColumn("_until", until)
+        .select("account_locator", "currency", "_cost", F.posexplode(F.sequence("date", "_until")).alias("_nth", "date"))
+        .select("account_locator", "currency", "date", F.when(F.col("_nth") == 0, F.col("_cost")).otherwise(0.0).alias("day_cost"))
+    )
+    before = ordered.rowsBetween(-baseline_days, -1)
+    compared = filled.withColumns({
+        "baseline_mean": F.avg("day_cost").over(before),
+        "baseline_stddev": F.stddev_samp("day_cost").over(before),
+        "_day": F.row_number().over(ordered),
+    }).where(F.col("_day") > baseline_days)
+    off = F.abs(F.col("day_cost") - F.col("baseline_mean"))
+    least = threshold * F.col("baseline_stddev") + ROUNDING * F.greatest(F.abs("day_cost"), F.abs("baseline_mean"))
+    return compared.withColumn("is_anomaly", off > least).drop("_day")

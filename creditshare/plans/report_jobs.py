@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditshare import config
-from creditshare.operators import allocation, approx, history, reports
+from creditshare.operators import allocation, approx, history, occupancy, reports
 from creditshare.plans.pricing_jobs import cost_model
-from creditshare.plans.session import prepare_session, run_folder
+from creditshare.plans.session import materialize, prepare_session, run_folder
 from creditshare.sources import Tables
 
 
@@ -155,6 +155,37 @@ def overage_cost_impact(spark: SparkSession, tables_dir: str, as_of=config.DEFAU
     return reports.overage_cost_impact(m.costs, m.daily_rates, m.rate_grid)
 
 
+def full_chargeback_by_user_monthly(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Every metered warehouse credit charged to users: their own statements and their part of what is left over."""
+    m = cost_model(spark, tables_dir, as_of, carry=("user_name",))
+    user_days = materialize(reports.user_warehouse_days(m.stored_slices, m.priced))
+    return reports.full_chargeback_by_user_monthly(
+        user_days, m.metering_clean, allocation.compute_rates(m.daily_rates), m.as_of
+    )
+
+
+def daily_spend_anomalies(
+    spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF, baseline_days: int = 28, threshold: float = 3.0
+) -> DataFrame:
+    """Days on which an account's spend departs sharply from its previous four weeks."""
+    return reports.daily_spend_anomalies(_costs(spark, tables_dir, as_of), baseline_days, threshold)
+
+
+def warehouse_peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most statements each warehouse executed at the same moment of each day."""
+    prepare_session(spark)
+    return occupancy.peak_concurrency(occupancy.daily_executions(Tables(spark, tables_dir).query_history))
+
+
+def auto_suspend_what_if(
+    spark: SparkSession, tables_dir: str, idle_timeouts: tuple[int, ...] = occupancy.IDLE_TIMEOUTS
+) -> DataFrame:
+    """How long each warehouse would have run, and how often resumed, with other idle times before it suspends."""
+    prepare_session(spark)
+    executions = occupancy.daily_executions(Tables(spark, tables_dir).query_history)
+    return occupancy.auto_suspend_what_if(executions, idle_timeouts)
+
+
 def dropped_query_report(
     spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:

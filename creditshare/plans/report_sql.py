@@ -194,3 +194,93 @@ SELECT q.account_locator, q.query_id, q.ran_on_warehouse,
   END AS reason
 FROM q WHERE NOT EXISTS (SELECT 1 FROM costs c WHERE c.account_locator = q.account_locator
                          AND c.query_id = q.query_id)"""
+
+# Executions of statements on a warehouse, as naive UTC times.
+_RUNS = _with(CLEAN_INPUTS_CTES) + """,
+runs AS (
+  SELECT account_locator, warehouse_id, end_time AS e,
+    start_time + to_milliseconds(queued_overload_time + compilation_time + queued_provisioning_time
+                                 + queued_repair_time + list_external_files_time) AS x
+  FROM h WHERE warehouse_size IS NOT NULL AND warehouse_id IS NOT NULL),
+ran AS (SELECT * FROM runs WHERE x < e)"""
+
+# Counts the executions that cover each moment at which one starts or ends.
+WAREHOUSE_PEAK_CONCURRENCY_SQL = _RUNS + """,
+days AS (SELECT unnest(generate_series((SELECT date_trunc('day', min(x)) FROM ran), (SELECT max(e) FROM ran), INTERVAL 1 DAY)) AS d),
+parts AS (SELECT account_locator, warehouse_id, d, greatest(x, d) AS x, least(e, d + INTERVAL 1 DAY) AS e
+          FROM ran JOIN days ON x < d + INTERVAL 1 DAY AND e > d),
+moments AS (SELECT account_locator, warehouse_id, d, x AS t FROM parts UNION SELECT account_locator, warehouse_id, d, e FROM parts),
+counted AS (
+  SELECT m.*, (SELECT count(*) FROM parts p WHERE p.account_locator = m.account_locator AND p.warehouse_id = m.warehouse_id
+                 AND p.d = m.d AND p.x <= m.t AND m.t < p.e) AS n,
+    lead(t) OVER (PARTITION BY account_locator, warehouse_id, d ORDER BY t) AS following
+  FROM moments m)
+SELECT account_locator, warehouse_id, CAST(d AS DATE) AS date, n AS peak_queries, min(t) AS peak_start,
+  sum(date_diff('microsecond', t, following)) / 1000000.0 AS peak_s
+FROM counted GROUP BY account_locator, warehouse_id, d, n
+QUALIFY n = max(n) OVER (PARTITION BY account_locator, warehouse_id, d)"""
+
+# Merges the executions anew for each idle timeout, over the warehouse's whole time.
+AUTO_SUSPEND_WHAT_IF_SQL = _RUNS + """,
+tried AS (SELECT ran.*, t FROM ran, (VALUES (0), (60), (300), (600), (1800)) v(t)),
+marked AS (SELECT *, max(e) OVER (PARTITION BY account_locator, warehouse_id, t ORDER BY x, e
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until FROM tried),
+numbered AS (SELECT *, count(*) FILTER (WHERE until IS NULL OR x > until + to_seconds(t))
+               OVER (PARTITION BY account_locator, warehouse_id, t ORDER BY x, e ROWS UNBOUNDED PRECEDING) AS island FROM marked),
+islands AS (SELECT account_locator, warehouse_id, t, date_diff('microsecond', min(x), max(e)) / 1000000.0 AS s
+            FROM numbered GROUP BY account_locator, warehouse_id, t, island),
+totals AS (SELECT account_locator, warehouse_id, t, count(*) AS resumes, sum(s + t) AS running_s FROM islands GROUP BY ALL)
+SELECT a.account_locator, a.warehouse_id, a.t AS idle_timeout_s, a.resumes, a.running_s, b.running_s AS executing_s,
+  a.running_s - b.running_s AS idle_s
+FROM totals a JOIN totals b ON b.account_locator = a.account_locator AND b.warehouse_id = a.warehouse_id AND b.t = 0
+WHERE a.t > 0"""
+
+# What is left over is worked out hour by hour.
+FULL_CHARGEBACK_BY_USER_MONTHLY_SQL = _ALL + f""",
+by_hour AS (
+  SELECT m.account_locator, m.warehouse_id, m.start_time AS hour_start, any_value(m.credits_used_compute) AS credits,
+    any_value(m.credits_used_compute) - coalesce(sum(p.allocated_credits), 0) AS unused
+  FROM m LEFT JOIN priced p ON p.account_locator = m.account_locator AND p.warehouse_id = m.warehouse_id AND p.hour_start = m.start_time
+  WHERE m.start_time < TIMESTAMP '{AS_OF}' GROUP BY ALL),
+grp AS (
+  SELECT b.account_locator, b.warehouse_id, CAST(date_trunc('month', hour_start) AS DATE) AS month,
+    sum(unused) AS unused, sum(unused * coalesce(r.effective_rate, 0)) AS unused_cost
+  FROM by_hour b LEFT JOIN compute_rate r ON r.account_locator = b.account_locator AND r.date = CAST(hour_start AS DATE)
+  GROUP BY ALL),
+usr AS (
+  SELECT s.account_locator, s.warehouse_id, CAST(date_trunc('month', s.hour_start) AS DATE) AS month, h.user_name,
+    sum(greatest(s.slice_ms, 0)) AS executed_ms, coalesce(sum(p.allocated_credits), 0) AS own_credits,
+    coalesce(sum(p.allocated_cost), 0) AS own_cost
+  FROM slices s JOIN h ON h.query_id = s.query_id AND h.account_locator = s.account_locator
+  LEFT JOIN priced p ON p.account_locator = s.account_locator AND p.query_id = s.query_id AND p.hour_start = s.hour_start
+  GROUP BY ALL),
+shared AS (
+  SELECT usr.*, unused, unused_cost, sum(executed_ms) OVER (PARTITION BY usr.account_locator, usr.warehouse_id, usr.month) AS total_ms
+  FROM usr JOIN grp USING (account_locator, warehouse_id, month)),
+borne AS (
+  SELECT account_locator, warehouse_id, month, user_name, executed_ms, own_credits, own_cost,
+    CASE WHEN total_ms > 0 THEN unused * executed_ms / total_ms ELSE 0 END AS idle_credits,
+    CASE WHEN total_ms > 0 THEN unused_cost * executed_ms / total_ms ELSE 0 END AS idle_cost
+  FROM shared
+  UNION ALL
+  SELECT account_locator, warehouse_id, month, NULL, 0, 0, 0, unused, unused_cost FROM grp
+  WHERE NOT EXISTS (SELECT 1 FROM shared s WHERE s.account_locator = grp.account_locator
+                      AND s.warehouse_id = grp.warehouse_id AND s.month = grp.month AND s.total_ms > 0))
+SELECT account_locator, warehouse_id, month, user_name, CAST(executed_ms AS BIGINT) AS executed_ms, own_credits, own_cost, idle_credits,
+  idle_cost, own_credits + idle_credits AS total_credits, own_cost + idle_cost AS total_cost
+FROM borne"""
+
+DAILY_SPEND_ANOMALIES_SQL = _ALL + f""",
+spent AS (SELECT account_locator, currency, {_DAY} AS date, sum(coalesce(query_cost, 0)) AS cost FROM costs GROUP BY ALL),
+calendar AS (SELECT account_locator, currency, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+             FROM spent GROUP BY account_locator, currency),
+filled AS (SELECT c.*, coalesce(s.cost, 0) AS day_cost FROM calendar c LEFT JOIN spent s
+           ON s.account_locator = c.account_locator AND s.currency IS NOT DISTINCT FROM c.currency AND s.date = c.date),
+based AS (SELECT a.account_locator, a.currency, a.date, a.day_cost, count(*) AS days, avg(b.day_cost) AS baseline_mean,
+            stddev_samp(b.day_cost) AS baseline_stddev
+          FROM filled a JOIN filled b ON b.account_locator = a.account_locator AND b.currency IS NOT DISTINCT FROM a.currency
+            AND b.date BETWEEN a.date - 28 AND a.date - 1
+          GROUP BY ALL)
+SELECT account_locator, currency, date, day_cost, baseline_mean, baseline_stddev,
+  abs(day_cost - baseline_mean) > 3 * baseline_stddev + 1e-9 * greatest(abs(day_cost), abs(baseline_mean)) AS is_anomaly
+FROM based WHERE days = 28"""

@@ -77,6 +77,11 @@ CASES = {
     "cloud_services_reconciliation": (report_jobs.cloud_services_reconciliation,
                                       report_sql.CLOUD_SERVICES_RECONCILIATION_SQL),
     "overage_cost_impact": (report_jobs.overage_cost_impact, report_sql.OVERAGE_COST_IMPACT_SQL),
+    "warehouse_peak_concurrency": (report_jobs.warehouse_peak_concurrency, report_sql.WAREHOUSE_PEAK_CONCURRENCY_SQL),
+    "auto_suspend_what_if": (report_jobs.auto_suspend_what_if, report_sql.AUTO_SUSPEND_WHAT_IF_SQL),
+    "full_chargeback_by_user_monthly": (report_jobs.full_chargeback_by_user_monthly,
+                                        report_sql.FULL_CHARGEBACK_BY_USER_MONTHLY_SQL),
+    "daily_spend_anomalies": (report_jobs.daily_spend_anomalies, report_sql.DAILY_SPEND_ANOMALIES_SQL),
     "dropped_query_report": (report_jobs.dropped_query_report, report_sql.DROPPED_QUERY_REPORT_SQL),
     "quarantine_history_rows": (quality_jobs.quarantine_history_rows, quality_sql.QUARANTINE_HISTORY_ROWS_SQL),
     "quarantine_metering_rows": (quality_jobs.quarantine_metering_rows, quality_sql.QUARANTINE_METERING_ROWS_SQL),
@@ -91,7 +96,8 @@ CASES = {
 
 # The smallest scale checks the pipeline end to end; the odd tables check every job.
 SMALL = ["enrich_query_history", "daily_rates", "dropped_query_report", "quarantine_history_rows",
-         "stream_query_cost", "metering_gap_hours", "top_expensive_queries"]
+         "stream_query_cost", "metering_gap_hours", "top_expensive_queries", "warehouse_peak_concurrency", "auto_suspend_what_if",
+         "full_chargeback_by_user_monthly", "daily_spend_anomalies"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
