@@ -1,16 +1,21 @@
 """Quality rules whose thresholds follow the corpus.
 
-Each text is measured (length, mean word length, symbols, repeated lines,
-repeated passages).  Fixed cut-offs would misjudge languages and sources that
-differ in style, so every measure's limit comes from its own distribution:
-per language and source a quantile sketch of fixed size is built, and a
-document fails if a measure lies beyond ``median + spread``.  The spread follows
-the distance from the median to the nearer quartile, because common junk moves
-the quartile on its own side, but it is never smaller than a floor (most clean
-texts have no symbols at all).  Sketches merge, which gives limits for the whole
-language too.  They stand in for those of a source with few documents, and fade
-out smoothly as it grows, so that no number of rows tips a verdict.  Limits are
-rounded, so they don't hang on how a sketch happened to be merged.
+Each text is measured (length, mean word length, symbols, capitals, repeated
+lines, repeated passages).  Fixed cut-offs would misjudge languages and sources
+that differ in style, so every measure's limit comes from its own distribution in
+the document's language and source: ``median + spread``.
+
+The spread is the larger of two.  One follows the distance from the median to the
+nearer quartile, as common junk moves the quartile on its own side.  The other
+follows the length of a typical text there: shares of short texts scatter more, by
+the square root of their length, even where most texts have no symbol at all.
+
+Quantiles are read from sketches: counts of values in steps of equal ratio (Masson
+et al., "DDSketch").  Their size is bounded, and they merge by adding counts, so the
+limits depend on the rows alone and not on how these were spread over tasks.  Merged
+sketches give limits for the whole language too.  They stand in for those of a
+source with few documents, and fade out smoothly as it grows, so that no number of
+rows tips a verdict.
 
 Texts that are too short, or mostly repeat three-word passages, fail in any
 case.  Missing texts count as empty and fail; a missing language or source is
@@ -19,11 +24,12 @@ a group of its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditshare.llm.text import rows_with_ids, whole_text
@@ -34,15 +40,18 @@ FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: With each so many rows of a language and source, the whole language's limits count e times less there.
 FADING_ROWS = 20
-#: Per measure: how many quartile distances from the median it may lie, and at least how far.
-#: A quartile distance is twice the way from the median to the nearer quartile.
+#: Per measure: how many quartile distances from the median it may lie, how far texts of length one may scatter,
+#: and the count that is their length.  A quartile distance is twice the way from the median to the nearer quartile.
 SPREADS = {
-    "symbol_share": (6.0, 0.05),
-    "shout_share": (6.0, 0.20),
-    "dup_line_share": (6.0, 0.50),
-    "repeat_share": (6.0, 0.35),
-    "word_length": (6.0, 3.0),
+    "symbol_share": (6.0, 1.8, "word_chars"),
+    "shout_share": (6.0, 4.0, "word_chars"),
+    "dup_line_share": (6.0, 1.6, "n_lines"),
+    "repeat_share": (6.0, 5.0, "n_words"),
+    "word_length": (6.0, 30.0, "n_words"),
 }
+LENGTHS = ("word_chars", "n_lines", "n_words")
+#: Values of one step of a sketch differ by this ratio at most.
+STEP = 1.02
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper")
 
@@ -113,30 +122,46 @@ def _with_shares(counts: DataFrame) -> DataFrame:
 
 
 def sketch_measures(measures: DataFrame) -> DataFrame:
-    """A quantile sketch of each measure per language and source; sketches of several runs can be merged."""
-    return measures.filter(F.col("n_words") > 0).groupBy("_lang", "_source").agg(
-        F.count("*").alias("_rows"), *[F.kll_sketch_agg_double(m).alias(m) for m in SPREADS]
+    """Quantile sketches per language and source: how many ``rows`` have a ``measure`` in each ``step``.
+
+    Step 0 holds the values up to 1e-9.  Sketches of several runs merge by adding up their rows.
+    """
+    step = lambda value: F.when(value > 1e-9, F.ceil(F.log(value * 1e9) / math.log(STEP))).otherwise(0).cast("int")
+    steps = [F.struct(F.lit(m).alias("measure"), step(F.col(m)).alias("step")) for m in (*SPREADS, *LENGTHS)]
+    return (
+        measures.filter(F.col("n_words") > 0)
+        .select("_lang", "_source", F.explode(F.array(*steps)).alias("_s"))
+        .groupBy("_lang", "_source", "_s.measure", "_s.step").agg(F.count("*").alias("rows"))
     )
 
 
+def quartiles(sketches: DataFrame, *group: str) -> DataFrame:
+    """One row per group: its number of documents, and each measure's quartiles as ``<measure>_1`` to ``<measure>_3``."""
+    merged = sketches.groupBy(*group, "measure", "step").agg(F.sum("rows").alias("rows"))
+    whole = Window.partitionBy(*group, "measure")
+    placed = merged.withColumns({"_upto": F.sum("rows").over(whole.orderBy("step")), "_all": F.sum("rows").over(whole)})
+    value = F.when(F.col("step") > 0, F.pow(F.lit(STEP), F.col("step") - 0.5) * 1e-9).otherwise(0.0)
+    at = lambda m, k: F.min(F.when((F.col("measure") == m) & (F.col("_upto") * 4 >= F.col("_all") * k), value))
+    found = [at(m, k).alias(f"{m}_{k}") for m in (*SPREADS, *LENGTHS) for k in (1, 2, 3)]
+    return placed.groupBy(*group).agg(F.max("_all").alias("_rows"), *found)
+
+
 def _limit(measure: str) -> Column:
-    """The largest accepted value by the measure's sketch."""
-    distances, least = SPREADS[measure]
-    at = lambda rank: F.kll_sketch_get_quantile_double(F.col(measure), F.lit(rank))
-    quartiles = 2 * F.least(at(0.5) - at(0.25), at(0.75) - at(0.5))
-    return at(0.5) + F.greatest(quartiles * distances, F.lit(least))
+    """The largest accepted value by the group's quartiles."""
+    distances, scatter, length = SPREADS[measure]
+    low, middle, high = (F.col(f"{measure}_{k}") for k in (1, 2, 3))
+    return middle + F.greatest(2 * distances * F.least(middle - low, high - middle), scatter / F.sqrt(f"{length}_2"))
 
 
 def limits(sketches: DataFrame) -> DataFrame:
     """Per language and source the largest accepted value of each measure."""
-    merged = sketches.groupBy(F.col("_lang").alias("_of")).agg(*[F.kll_merge_agg_double(m).alias(m) for m in SPREADS])
-    languages = merged.select("_of", *[_limit(m).alias(f"{m}_all") for m in SPREADS])
-    both = sketches.join(languages, sketches["_lang"].eqNullSafe(languages["_of"]))
+    languages = quartiles(sketches, "_lang").select(F.col("_lang").alias("_of"), *[_limit(m).alias(f"{m}_all") for m in SPREADS])
+    own = quartiles(sketches, "_lang", "_source")
     shared = F.exp(-F.col("_rows") / FADING_ROWS)
-    return both.select(
+    return own.join(languages, own["_lang"].eqNullSafe(languages["_of"])).select(
         F.col("_lang").alias("_for_lang"),
         F.col("_source").alias("_for_source"),
-        *[F.round(shared * F.col(f"{m}_all") + (1 - shared) * _limit(m), 2).alias(f"most_{m}") for m in SPREADS],
+        *[(shared * F.col(f"{m}_all") + (1 - shared) * _limit(m)).alias(f"most_{m}") for m in SPREADS],
     )
 
 
@@ -145,7 +170,7 @@ def judge(
 ) -> DataFrame:
     """One row per document: id, counts, ``base_failed``, the measures with their limits, and ``kept``."""
     measures = _with_shares(materialize(measure_texts(docs, id_col, text_col, lang_col, source_col)))
-    most = materialize(limits(sketch_measures(measures)))
+    most = materialize(limits(materialize(sketch_measures(measures))))
     base_failed = (F.col("n_words") < FEWEST_WORDS) | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED_PERCENT
     )
