@@ -10,6 +10,7 @@ rates, the narrow batch) are computed and stored when they are first used.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -33,7 +34,8 @@ class CostModel:
     replaces the stored query history (for example by the statements a stream
     has delivered so far).  ``carry`` names further history columns that the batch,
     its slices and the costs keep, for reports that need a few short ones and so
-    don't have to join the wide history again.
+    don't have to join the wide history again.  ``rates`` gives daily rates that
+    another model of the same day has stored.
     """
 
     tables: Tables
@@ -45,6 +47,7 @@ class CostModel:
     lookback_days: int = config.HOUR_LOOKBACK_DAYS
     history_rows: DataFrame | None = None
     carry: tuple[str, ...] = ()
+    rates: Callable[[], DataFrame] | None = None
 
     def _accounts(self, df: DataFrame) -> DataFrame:
         if self.accounts is None:
@@ -100,7 +103,7 @@ class CostModel:
     @cached_property
     def daily_rates(self) -> DataFrame:
         """Daily prices, stored once: the compute, cloud and current-cloud lookups all read them."""
-        return materialize(rates.pick_daily_rates(self.rate_grid))
+        return self.rates() if self.rates else materialize(rates.pick_daily_rates(self.rate_grid))
 
     @cached_property
     def current_rates(self) -> DataFrame:

@@ -14,36 +14,40 @@ of requests, the account codes of one request and their watermarks (one
 timestamp per account), captured before the write.  The statements themselves
 never leave the executors.
 
-Both tables are append-only.  Every row carries the request and the id of
-the load run that wrote it, so a run reports exactly what it appended.  A
-rerun appends nothing: each account's watermark has already passed its
-statements.  Watermarks come from the audit (one row per request and
-account, holding the watermark after the request), not from a scan of the
-priced history; only priced folders that no audit row covers (left by a run
-that stopped between the two writes) are scanned.  The write of one request is one Spark job, committed at once;
-tasks lost with an executor are re-run by Spark without duplicating output.
+Both tables are append-only.  Each attempt to write priced rows has a folder of
+its own, which counts only once an audit row names it.  So an attempt that stops
+halfway leaves nothing that readers see, and the next run loads its rows again.
+A rerun appends nothing: each account's watermark (kept in the audit) has already
+passed its statements.
+
+A statement that arrives behind its account's watermark is not loaded by default.
+With ``catch_up``, a load also takes the statements that the priced history lacks,
+however old, and prices them within the whole history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
+import functools
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from creditshare import config
 from creditshare.operators import enrich, loads
-from creditshare.operators.history import midnight_utc
+from creditshare.operators.history import QUERY_KEY, midnight_utc
 from creditshare.plans.costing import CostModel
-from creditshare.plans.session import prepare_session, run_folder
+from creditshare.plans.session import materialize, prepare_session, run_folder
 from creditshare.sources import Tables
 
 REQUEST_COLUMN = "load_request_id"
 RUN_COLUMN = "load_run_id"
+ATTEMPT_COLUMN = "load_attempt"
 
 AUDIT_SCHEMA = StructType(
     [
@@ -58,6 +62,7 @@ AUDIT_SCHEMA = StructType(
         StructField("message", StringType()),
         StructField(RUN_COLUMN, StringType()),
         StructField("watermark_after", TimestampType()),
+        StructField(ATTEMPT_COLUMN, StringType()),
     ]
 )
 
@@ -90,17 +95,15 @@ def _utc(micros: int | None) -> dt.datetime | None:
     return config.EPOCH + dt.timedelta(microseconds=micros)
 
 
-def _append(df: DataFrame, path: str, *columns: str) -> None:
-    df.write.mode("append").partitionBy(*columns).parquet(path)
+def _is_missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
-def _append_priced(priced: DataFrame, path: str) -> None:
-    """Appends priced rows, one folder per request, each file in order of start time.
-
-    Folders per account would make every write task open one file per
-    account it holds.
-    """
-    _append(priced.sortWithinPartitions("start_time", "account_locator", "query_id"), path, REQUEST_COLUMN, RUN_COLUMN)
+def _write_priced(priced: DataFrame, tables: LoadTables) -> str:
+    """Writes priced rows into a new folder, each file in order of start time, and returns the attempt's name."""
+    attempt = uuid.uuid4().hex
+    priced.sortWithinPartitions("start_time", "account_locator", "query_id").write.parquet(f"{tables.priced_history}/{attempt}")
+    return attempt
 
 
 def priced_history_schema() -> StructType:
@@ -110,18 +113,29 @@ def priced_history_schema() -> StructType:
     )
 
 
-def read_priced_history(spark: SparkSession, tables: LoadTables) -> DataFrame | None:
-    """The loaded priced history, or None before the first write.
+def _read_attempts(spark: SparkSession, tables: LoadTables, attempts: list[str]) -> DataFrame:
+    return spark.read.schema(priced_history_schema()).parquet(*[f"{tables.priced_history}/{a}" for a in attempts])
+
 
-    The schema is declared, so partition values (account codes) are never
-    re-typed by inference.
+def read_priced_history(spark: SparkSession, tables: LoadTables, run_id: str | None = None) -> DataFrame | None:
+    """The loaded priced history, or what one run appended; None where nothing was loaded.
+
+    Only the folders that the audit names are listed and read.
     """
-    try:
-        return spark.read.schema(priced_history_schema()).parquet(tables.priced_history)
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    audit = _read_audit_table(spark, tables)
+    if audit is None:
+        return None
+    published = audit.where(F.col(ATTEMPT_COLUMN).isNotNull())
+    if run_id is not None:
+        published = published.where(F.col(RUN_COLUMN) == run_id)
+    attempts = sorted(r[0] for r in published.select(ATTEMPT_COLUMN).distinct().collect())
+    return _read_attempts(spark, tables, attempts) if attempts else None
+
+
+def appended_rows(spark: SparkSession, tables: LoadTables) -> DataFrame:
+    """What the load run of ``tables`` appended to the priced history."""
+    loaded = read_priced_history(spark, tables, tables.run_id)
+    return spark.createDataFrame([], priced_history_schema()) if loaded is None else loaded
 
 
 def read_audit(spark: SparkSession, tables: LoadTables) -> DataFrame:
@@ -135,84 +149,47 @@ def read_audit(spark: SparkSession, tables: LoadTables) -> DataFrame:
 def _read_audit_table(spark: SparkSession, tables: LoadTables) -> DataFrame | None:
     try:
         return spark.read.schema(AUDIT_SCHEMA).parquet(tables.audit)
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+    except AnalysisException as err:  # the table does not exist yet
+        if _is_missing(err):
             return None
         raise
 
 
-_FOLDER = re.compile(rf"{REQUEST_COLUMN}=(-?\d+)/{RUN_COLUMN}=([^/]+)/")
-
-
-def _written_folders(priced: DataFrame) -> set[tuple[int, str]]:
-    """(request, run) folders of the priced history, from the file listing alone."""
-    found = set()
-    for path in priced.inputFiles():
-        m = _FOLDER.search(path)
-        if m:
-            found.add((int(m.group(1)), m.group(2)))
-    return found
-
-
 def _watermarks_before(
     spark: SparkSession, tables: LoadTables, accounts: list[str]
 ) -> dict[str, dt.datetime]:
-    """Each account's watermark (latest loaded end time), collected before writing.
-
-    Read from the audit's ``watermark_after``; priced folders without audit
-    rows are scanned too, so rows written by a run that stopped before its
-    audit still move the watermark.
-    """
+    """Each account's watermark (latest loaded end time), collected before writing."""
     marks = {a: config.EPOCH for a in accounts}
-
-    def raise_to(rows) -> None:
-        for r in rows:
-            if r["m"] is not None:
-                marks[r["account_locator"]] = max(marks[r["account_locator"]], _utc(r["m"]))
-
     audit = _read_audit_table(spark, tables)
-    audited: set[tuple[int, str]] = set()
     if audit is not None:
-        raise_to(
+        latest = (
             audit.where((F.col("status") == "loaded") & F.col("account_locator").isin(accounts))
             .groupBy("account_locator")
             .agg(F.max(F.unix_micros("watermark_after")).alias("m"))
-            .collect()
-        )
-        audited = {(r[0], r[1]) for r in audit.select("request_id", RUN_COLUMN).distinct().collect()}
-    loaded = read_priced_history(spark, tables)
-    if loaded is None:
-        return marks
-    unaudited = _written_folders(loaded) - audited
-    if unaudited:
-        folder = F.lit(False)
-        for request, run in sorted(unaudited):
-            folder = folder | ((F.col(REQUEST_COLUMN) == request) & (F.col(RUN_COLUMN) == run))
-        raise_to(
-            loaded.where(folder & F.col("account_locator").isin(accounts))
-            .groupBy("account_locator")
-            .agg(F.max(F.unix_micros("end_time")).alias("m"))
-            .collect()
         )
+        marks |= {r["account_locator"]: _utc(r["m"]) for r in latest.collect() if r["m"] is not None}
     return marks
 
 
 def _price_accounts(
-    spark: SparkSession, t: Tables, as_of: dt.date, marks: dict[str, dt.datetime], request_id: int, run_id: str
-) -> tuple[DataFrame, DataFrame]:
-    """The priced rows and the batch sizes of one request's accounts, as lazy plans."""
+    spark: SparkSession, t: Tables, as_of: dt.date, marks: dict[str, dt.datetime], rates: Callable[[], DataFrame] | None = None
+) -> CostModel:
+    """The cost model of one request's accounts, from their watermarks on."""
     bounds = spark.createDataFrame(
         [(a, m) for a, m in marks.items()],
         StructType([StructField("account_locator", StringType()), StructField("lower_bound", TimestampType())]),
     )
-    model = CostModel(
-        t, as_of, lower_bounds=bounds, lowest_bound=min(marks.values()), accounts=sorted(marks)
-    )
-    priced = model.enriched.withColumns(
-        {RUN_COLUMN: F.lit(run_id), REQUEST_COLUMN: F.lit(request_id).cast("bigint")}
-    )
-    batch_sizes = model.stored_batch.groupBy("account_locator").agg(F.count(F.lit(1)).alias("batch_rows"))
-    return priced, batch_sizes
+    return CostModel(t, as_of, lower_bounds=bounds, lowest_bound=min(marks.values()), accounts=sorted(marks), rates=rates)
+
+
+@dataclass(frozen=True)
+class AccountLoad:
+    """What one request loaded of an account, and from how many statements."""
+
+    batch_rows: int = 0
+    rows: int = 0
+    latest: dt.datetime | None = None
+    attempt: str | None = None
 
 
 def _audit_rows(
@@ -220,34 +197,41 @@ def _audit_rows(
     request_id: int,
     as_of: dt.date,
     marks: dict[str, dt.datetime],
-    loaded: dict[str, tuple[int, dt.datetime | None]],
-    batch_counts: dict[str, int],
+    loaded: dict[str, AccountLoad],
     failures: dict[str, str],
     run_id: str,
 ) -> DataFrame:
     now = dt.datetime.now(dt.timezone.utc)
-    upper = midnight_utc(as_of)
     rows = []
-    for account, mark in sorted(marks.items()):
-        if account in failures:
-            rows.append((now, request_id, account, None, None, None, None, "failed", failures[account], run_id, None))
-        else:
-            n, latest = loaded.get(account, (0, None))
-            after = max(mark, latest) if latest is not None else mark
-            dropped = batch_counts.get(account, 0) - n
-            rows.append((now, request_id, account, mark, upper, n, dropped, "loaded", None, run_id, after))
+    for account, load in sorted(loaded.items()):
+        after = max(marks[account], load.latest or marks[account])
+        rows.append((now, request_id, account, marks[account], midnight_utc(as_of), load.rows, load.batch_rows - load.rows,
+                     "loaded", None, run_id, after, load.attempt))
     for account, message in sorted(failures.items()):
-        if account not in marks:
-            rows.append((now, request_id, account, None, None, None, None, "failed", message, run_id, None))
+        rows.append((now, request_id, account, None, None, None, None, "failed", message, run_id, None, None))
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
-def _loaded_by_account(df: DataFrame) -> dict[str, tuple[int, dt.datetime | None]]:
-    """Rows and latest end time per account (one small row per account)."""
-    per_account = df.groupBy("account_locator").agg(
+def _load(
+    spark: SparkSession, tables: LoadTables, model: CostModel, request_id: int, accounts: list[str], catch_up: bool
+) -> dict[str, AccountLoad]:
+    """Writes the priced rows of a model's batch; nothing is priced or written if the batch is empty."""
+    known = read_priced_history(spark, tables) if catch_up else None
+    lacking = lambda df: df if known is None else df.join(known.select(*QUERY_KEY), QUERY_KEY, "left_anti")
+    sizes = lacking(model.stored_batch.select(*QUERY_KEY)).groupBy("account_locator").count().collect()
+    loaded = {a: AccountLoad() for a in accounts} | {r["account_locator"]: AccountLoad(r["count"]) for r in sizes}
+    if not sizes:
+        return loaded
+    priced = enrich.enrich_history(model.batch_rows, lacking(model.costs)).withColumns(
+        {RUN_COLUMN: F.lit(tables.run_id), REQUEST_COLUMN: F.lit(request_id).cast("bigint")}
+    )
+    attempt = _write_priced(priced, tables)
+    written = _read_attempts(spark, tables, [attempt]).groupBy("account_locator").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("end_time")).alias("m")
     )
-    return {r["account_locator"]: (r["n"], _utc(r["m"])) for r in per_account.collect()}
+    for r in written.collect():
+        loaded[r[0]] = AccountLoad(loaded[r[0]].batch_rows, r["n"], _utc(r["m"]), attempt)
+    return loaded
 
 
 def run_load_request(
@@ -259,44 +243,39 @@ def run_load_request(
     known: list[str],
     unknown: list[str],
     log_zone: str = "UTC",
+    rates: Callable[[], DataFrame] | None = None,
+    catch_up: bool = False,
 ) -> None:
     """Prices and appends one request's known accounts, and appends its audit rows.
 
     All known accounts are written in one job.  If planning or running it
     fails, each account is retried on its own, so one failing account does
-    not stop the others; its audit row carries the error.
+    not stop the others; its audit row carries the error.  ``rates`` may give the
+    stored daily rates of the load day.  With ``catch_up`` the statements that the
+    priced history lacks are loaded, whether they ended before the watermark or
+    after; the costs count all statements of their hours, charged or not.
     """
     failures = {a: f"account '{a}' has no query history database" for a in unknown}
-    marks: dict[str, dt.datetime] = {}
-    loaded: dict[str, tuple[int, dt.datetime | None]] = {}
-    batch_counts: dict[str, int] = {}
-    if known:
-        marks = _watermarks_before(spark, tables, known)
-
-        def load(accounts: list[str]) -> dict[str, int]:
-            """Appends the accounts' priced rows last, so a failure leaves nothing behind; returns their batch sizes."""
-            bounds = {a: marks[a] for a in accounts}
-            priced, sizes = _price_accounts(spark, t, as_of, bounds, request_id, tables.run_id)
-            counts = {r["account_locator"]: r["batch_rows"] for r in sizes.collect()}
-            _append_priced(priced, tables.priced_history)
-            return counts
-
-        try:
-            batch_counts = load(known)
-        except Exception:
-            for account in known:
-                try:
-                    batch_counts |= load([account])
-                except Exception as err:
-                    failures[account] = f"pricing failed: {err}"
-        written = read_priced_history(spark, tables)
-        if written is not None:
-            mine = (F.col(REQUEST_COLUMN) == request_id) & (F.col(RUN_COLUMN) == tables.run_id)
-            loaded = _loaded_by_account(written.where(mine))
-    audit = _audit_rows(spark, request_id, as_of, marks, loaded, batch_counts, failures, tables.run_id).withColumn(
+    marks = _watermarks_before(spark, tables, known)
+    loaded: dict[str, AccountLoad] = {}
+
+    def load(accounts: list[str], rates: Callable[[], DataFrame] | None) -> dict[str, AccountLoad]:
+        bounds = {a: config.EPOCH if catch_up else marks[a] for a in accounts}
+        return _load(spark, tables, _price_accounts(spark, t, as_of, bounds, rates), request_id, accounts, catch_up)
+
+    try:
+        loaded = load(known, rates) if known else {}
+    except Exception:
+        for account in known:
+            try:
+                loaded |= load([account], None)
+            except Exception as err:
+                failures[account] = f"pricing failed: {err}"
+    audit = _audit_rows(spark, request_id, as_of, marks, loaded, failures, tables.run_id).withColumn(
         "logged_local", F.convert_timezone(F.lit("UTC"), F.lit(log_zone), F.col("logged_at").cast("timestamp_ntz"))
     )
-    _append(audit, tables.audit, "request_id")
+    # One file, so the request's rows are published all at once.
+    audit.coalesce(1).write.mode("append").partitionBy("request_id").parquet(tables.audit)
 
 
 def run_cost_loads(
@@ -304,24 +283,24 @@ def run_cost_loads(
     tables_dir: str,
     target: str | None = None,
     suffix: str = config.HISTORY_DATABASE_SUFFIX,
+    catch_up: bool = False,
 ) -> LoadTables:
     """Runs every load request of the tables folder, in request order.
 
     ``target`` is the folder of the load's tables (priced history and audit);
-    by default a new folder under the checkpoint folder.
+    by default a new folder under the checkpoint folder.  Daily rates are built
+    once for each load day.
     """
     prepare_session(spark)
     t = Tables(spark, tables_dir)
     tables = LoadTables.under(target or run_folder(spark, "cost_load"))
-    resolved = loads.resolve_load_accounts(t.load_requests, loads.history_account_codes(t.database_catalog, suffix))
-    plan: dict[int, tuple[list[str], list[str]]] = {}
-    for r in resolved.collect():
-        known, unknown = plan.setdefault(r["request_id"], ([], []))
-        (known if r["known"] else unknown).append(r["account_locator"])
-    requests = t.load_requests.select("request_id", "as_of").orderBy("requested_at", "request_id").collect()
-    for req in requests:
-        known, unknown = plan.get(req["request_id"], ([], []))
-        run_load_request(spark, t, tables, req["request_id"], req["as_of"], sorted(known), sorted(unknown))
+    resolved = materialize(loads.resolve_load_accounts(t.load_requests, loads.history_account_codes(t.database_catalog, suffix)))
+    rates_of = functools.cache(lambda day: CostModel(t, day).daily_rates)
+    for req in t.load_requests.select("request_id", "as_of").orderBy("requested_at", "request_id").collect():
+        named = resolved.where(F.col("request_id") == req["request_id"]).collect()
+        known, unknown = (sorted(r["account_locator"] for r in named if r["known"] == wanted) for wanted in (True, False))
+        rates = functools.partial(rates_of, req["as_of"])
+        run_load_request(spark, t, tables, req["request_id"], req["as_of"], known, unknown, rates=rates, catch_up=catch_up)
     return tables
 
 
@@ -334,12 +313,14 @@ def load_accounts(
     as_of=config.DEFAULT_AS_OF,
     target: str | None = None,
     log_zone: str = "Asia/Kolkata",
+    catch_up: bool = False,
 ) -> DataFrame:
     """Loads the named accounts (a comma list, or ``ALL``) without a stored request, and returns the appended costs.
 
     The load's tables are under ``target``, by default in a new folder.  A
     repeated call with the same target appends nothing.  The audit gives the
-    time of each account's log line in UTC and in ``log_zone``.
+    time of each account's log line in UTC and in ``log_zone``.  ``catch_up`` also
+    loads statements that arrived too late for earlier loads.
     """
     prepare_session(spark)
     t = Tables(spark, tables_dir)
@@ -348,21 +329,14 @@ def load_accounts(
     request = spark.createDataFrame([(DIRECT_REQUEST, accounts_arg, day)], "request_id bigint, accounts_arg string, as_of date")
     named = loads.resolve_load_accounts(request, loads.history_account_codes(t.database_catalog)).collect()
     known, unknown = (sorted(r["account_locator"] for r in named if r["known"] == wanted) for wanted in (True, False))
-    run_load_request(spark, t, tables, DIRECT_REQUEST, day, known, unknown, log_zone)
-    loaded = read_priced_history(spark, tables)
-    if loaded is None:
-        loaded = spark.createDataFrame([], priced_history_schema())
-    return loaded.where(F.col(RUN_COLUMN) == tables.run_id).select(*DIRECT_COLUMNS)
+    run_load_request(spark, t, tables, DIRECT_REQUEST, day, known, unknown, log_zone, catch_up=catch_up)
+    return appended_rows(spark, tables).select(*DIRECT_COLUMNS)
 
 
 def incremental_cost_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Runs all load requests and returns the priced history they appended."""
     tables = run_cost_loads(spark, tables_dir, target)
-    loaded = read_priced_history(spark, tables)
-    columns = [*enrich.ENRICHED_COLUMNS, REQUEST_COLUMN]
-    if loaded is None:
-        loaded = spark.createDataFrame([], priced_history_schema())
-    return loaded.select(*columns)
+    return appended_rows(spark, tables).select(*enrich.ENRICHED_COLUMNS, REQUEST_COLUMN)
 
 
 def load_audit(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

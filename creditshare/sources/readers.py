@@ -52,3 +52,7 @@ class Tables:
     @property
     def load_requests(self) -> DataFrame:
         return self._read("load_requests")
+
+    @property
+    def history_arrivals(self) -> DataFrame:
+        return self._read("history_arrivals")

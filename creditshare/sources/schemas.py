@@ -81,6 +81,9 @@ LOAD_REQUESTS = _struct(
     ("requested_by", S),
 )
 
+# When each delivery of a statement reached the loader.
+HISTORY_ARRIVALS = _struct(("query_id", S), ("arrived_at", T))
+
 SCHEMAS = {
     "query_history": QUERY_HISTORY,
     "warehouse_metering": WAREHOUSE_METERING,
@@ -88,4 +91,5 @@ SCHEMAS = {
     "remaining_balance_daily": REMAINING_BALANCE_DAILY,
     "database_catalog": DATABASE_CATALOG,
     "load_requests": LOAD_REQUESTS,
+    "history_arrivals": HISTORY_ARRIVALS,
 }

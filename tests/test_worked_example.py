@@ -128,21 +128,37 @@ def test_several_accounts_price_like_separate_runs(spark, tmp_path):
     assert len(joint) == 2 * len(single)
 
 
-def test_rows_written_before_a_stop_still_move_the_watermark(spark, tables_dir, tmp_path):
-    from creditshare import config
-    from creditshare.sources import Tables
-
-    target = str(tmp_path / "load")
-    stopped = load_jobs.LoadTables.under(target)
-    # A run that appended the first request's rows and stopped before writing its audit.
-    priced, _ = load_jobs._price_accounts(
-        spark, Tables(spark, tables_dir), ex.d(2), {ex.ACCOUNT: config.EPOCH}, 1, stopped.run_id
-    )
-    load_jobs._append_priced(priced, stopped.priced_history)
+def test_a_load_that_stops_halfway_leaves_every_row_once(spark, tables_dir, tmp_path, monkeypatch):
+    """The first write of a load fails after its rows are stored; the retry and a later run load them once."""
+    target, write, stops = str(tmp_path / "load"), load_jobs._write_priced, [RuntimeError("disk"), KeyboardInterrupt()]
+
+    def stop_after_writing(priced, tables):
+        attempt = write(priced, tables)
+        if stops:
+            raise stops.pop(0)
+        return attempt
+
+    monkeypatch.setattr(load_jobs, "_write_priced", stop_after_writing)
+    with pytest.raises(KeyboardInterrupt):  # the process ends during the retry
+        load_jobs.run_cost_loads(spark, tables_dir, target)
     run = load_jobs.run_cost_loads(spark, tables_dir, target)
-    rows = load_jobs.read_priced_history(spark, run)
-    keys = rows.select("account_locator", "query_id")
+    keys = load_jobs.read_priced_history(spark, run).select("account_locator", "query_id")
     assert keys.count() == keys.distinct().count() == 7
     audit = {r["request_id"]: r for r in load_jobs.read_audit(spark, run).collect()}
-    assert audit[1]["rows_loaded"] == 0 and audit[1]["lower_bound"] == ex.ts(1, 23, 30).replace(tzinfo=None)
-    assert audit[2]["rows_loaded"] == 3
+    assert (audit[1]["rows_loaded"], audit[2]["rows_loaded"], audit[3]["rows_loaded"]) == (4, 3, 0)
+
+
+def test_late_statements_are_loaded_once_on_request(spark, tmp_path):
+    """q2 arrives after the first load has passed its end."""
+    tables, target = ex.rows(), str(tmp_path / "load")
+    late = [r for r in tables["query_history"] if "q2" in r]
+    early = ex.write_tables(spark, str(tmp_path / "early"), tables | {"query_history": [r for r in tables["query_history"] if r not in late]})
+    whole = ex.write_tables(spark, str(tmp_path / "whole"), tables)
+    load = lambda folder, **how: sorted(
+        (r.query_id, r.compute_credits) for r in load_jobs.load_accounts(spark, folder, as_of=ex.AS_OF, target=target, **how).collect()
+    )
+    assert len(load(early)) == 6
+    assert load(whole) == []
+    # q2 ran 10 of the 40 minutes executed from 10:00 (4 credits) and all of those from 11:00 (2 credits).
+    assert load(whole, catch_up=True) == [("q2", pytest.approx(3.0))]
+    assert load(whole, catch_up=True) == []
