@@ -9,6 +9,7 @@
 * ``enrich``      the 87-column priced history and unit conversions
 * ``reports``     chargeback rollups of the priced history
 * ``occupancy``   peak concurrency of warehouses and other suspension times
+* ``trends``      balance forecasts and slowdowns after releases
 * ``approx``      sketch-based percentiles and distinct counts
 * ``quality``     validation and quarantine of raw rows
 * ``loads``       account resolution and the incremental load with its audit

@@ -8,7 +8,7 @@ group has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditshare.functions import month_of, normalize_statement, utc_date
@@ -55,3 +55,48 @@ def approx_distinct_statements(history: DataFrame, rsd: float = DISTINCT_RSD) ->
     return history.groupBy("account_locator", month_of(utc_date("start_time")).alias("month")).agg(
         F.approx_count_distinct(normalize_statement("query_text"), rsd).alias("distinct_statements")
     )
+
+
+#: Size parameters of the stored sketches: distinct counts within about 1%, quantile ranks within about 0.5%.
+DISTINCT_SKETCH_SIZE = 14
+QUANTILE_SKETCH_SIZE = 800
+
+
+def daily_usage_summaries(history: DataFrame) -> DataFrame:
+    """One mergeable summary per account and day: statements, and sketches of users, statements and run times.
+
+    Statement texts are hashed before any shuffle.
+    """
+    narrow = history.select(
+        "account_locator", "query_id", utc_date("start_time").alias("date"), "user_name",
+        F.xxhash64(normalize_statement("query_text")).alias("_statement"),
+        F.when(F.col("warehouse_size").isNotNull(), F.col("execution_time")).alias("_run_ms"),
+    )
+    return narrow.dropDuplicates(["account_locator", "query_id"]).groupBy("account_locator", "date").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.count("_run_ms").alias("runs"),
+        F.hll_sketch_agg("user_name", DISTINCT_SKETCH_SIZE).alias("users"),
+        F.hll_sketch_agg("_statement", DISTINCT_SKETCH_SIZE).alias("statements"),
+        F.kll_sketch_agg_bigint("_run_ms", QUANTILE_SKETCH_SIZE).alias("run_ms"),
+    )
+
+
+def trailing_usage_profile(summaries: DataFrame, window_days: int = 28) -> DataFrame:
+    """Users, statements and run times of each account over the ``window_days`` days up to each day with statements.
+
+    Merges the days' summaries, so a user or statement of several days counts once,
+    and never reads the history.
+    """
+    recent = Window.partitionBy("account_locator").orderBy(F.unix_date("date")).rangeBetween(1 - window_days, 0)
+    merged = summaries.select(
+        "account_locator", "date",
+        F.sum("queries").over(recent).alias("queries"),
+        F.sum("runs").over(recent).alias("_runs"),
+        F.hll_sketch_estimate(F.hll_union_agg("users").over(recent)).alias("distinct_users"),
+        F.hll_sketch_estimate(F.hll_union_agg("statements").over(recent)).alias("distinct_statements"),
+        F.kll_merge_agg_bigint("run_ms").over(recent).alias("_run_ms"),
+    )
+    at = lambda rank: F.when(F.col("_runs") > 0, F.kll_sketch_get_quantile_bigint("_run_ms", F.lit(rank)))
+    return merged.select(
+        "account_locator", "date", "queries", "distinct_users", "distinct_statements", at(0.5).alias("p50_ms"), at(0.95).alias("p95_ms")
+    )

@@ -122,7 +122,7 @@ def read_priced_history(spark: SparkSession, tables: LoadTables, run_id: str | N
 
     Only the folders that the audit names are listed and read.
     """
-    audit = _read_audit_table(spark, tables)
+    audit = read_audit_table(spark, tables)
     if audit is None:
         return None
     published = audit.where(F.col(ATTEMPT_COLUMN).isNotNull())
@@ -140,13 +140,13 @@ def appended_rows(spark: SparkSession, tables: LoadTables) -> DataFrame:
 
 def read_audit(spark: SparkSession, tables: LoadTables) -> DataFrame:
     """The audit rows that the load run of ``tables`` wrote, in audit column order."""
-    audit = _read_audit_table(spark, tables)
+    audit = read_audit_table(spark, tables)
     if audit is None:
         audit = spark.createDataFrame([], AUDIT_SCHEMA)
     return audit.where(F.col(RUN_COLUMN) == tables.run_id).select(*loads.AUDIT_COLUMNS)
 
 
-def _read_audit_table(spark: SparkSession, tables: LoadTables) -> DataFrame | None:
+def read_audit_table(spark: SparkSession, tables: LoadTables) -> DataFrame | None:
     try:
         return spark.read.schema(AUDIT_SCHEMA).parquet(tables.audit)
     except AnalysisException as err:  # the table does not exist yet
@@ -160,7 +160,7 @@ def _watermarks_before(
 ) -> dict[str, dt.datetime]:
     """Each account's watermark (latest loaded end time), collected before writing."""
     marks = {a: config.EPOCH for a in accounts}
-    audit = _read_audit_table(spark, tables)
+    audit = read_audit_table(spark, tables)
     if audit is not None:
         latest = (
             audit.where((F.col("status") == "loaded") & F.col("account_locator").isin(accounts))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditshare import config
-from creditshare.operators import allocation, approx, history, occupancy, reports
+from creditshare.operators import allocation, approx, history, occupancy, reports, trends
 from creditshare.plans.pricing_jobs import cost_model
 from creditshare.plans.session import materialize, prepare_session, run_folder
 from creditshare.sources import Tables
@@ -209,6 +209,21 @@ def dropped_query_report(
     return spark.read.schema(dropped.schema).parquet(target).select("account_locator", "query_id", "ran_on_warehouse", "reason")
 
 
+def balance_run_out_forecast(spark: SparkSession, tables_dir: str, lookback_days: int = 28) -> DataFrame:
+    """When each contract's balance runs out at its recent pace, day by day, with a range."""
+    prepare_session(spark)
+    return trends.balance_run_out_forecast(Tables(spark, tables_dir).remaining_balance_daily, lookback_days)
+
+
+def release_slowdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurring statements' median run times before and after the latest platform release."""
+    prepare_session(spark)
+    raw = Tables(spark, tables_dir).query_history.select(
+        "account_locator", "query_id", "query_text", "warehouse_size", "release_version", "execution_status", "execution_time", "start_time"
+    )
+    return trends.release_slowdowns(history.dedupe_queries(raw))
+
+
 # Sketches -----------------------------------------------------------------------
 
 def approx_query_cost_percentiles(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -235,3 +250,17 @@ def approx_distinct_statements(spark: SparkSession, tables_dir: str) -> DataFram
     """Estimated distinct statements per account and month, ignoring case and white space."""
     prepare_session(spark)
     return approx.approx_distinct_statements(Tables(spark, tables_dir).query_history)
+
+
+def trailing_usage_profile(spark: SparkSession, tables_dir: str, window_days: int = 28, target: str | None = None) -> DataFrame:
+    """Approximate users, statements and run times of each account over the four weeks up to each day.
+
+    One summary per account and day is stored in ``target`` (a folder that must not
+    exist yet, by default a new one under the checkpoint folder); every window is
+    answered from these summaries.
+    """
+    prepare_session(spark)
+    target = target or run_folder(spark, "usage_summaries")
+    summaries = approx.daily_usage_summaries(Tables(spark, tables_dir).query_history)
+    summaries.write.mode("errorifexists").parquet(target)
+    return approx.trailing_usage_profile(spark.read.schema(summaries.schema).parquet(target), window_days)

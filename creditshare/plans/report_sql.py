@@ -284,3 +284,49 @@ based AS (SELECT a.account_locator, a.currency, a.date, a.day_cost, count(*) AS
 SELECT account_locator, currency, date, day_cost, baseline_mean, baseline_stddev,
   abs(day_cost - baseline_mean) > 3 * baseline_stddev + 1e-9 * greatest(abs(day_cost), abs(baseline_mean)) AS is_anomaly
 FROM based WHERE days = 28"""
+
+BALANCE_RUN_OUT_FORECAST_SQL = """
+WITH b AS (
+  SELECT organization_name, contract_number, date,
+    free_usage_balance + capacity_balance + on_demand_consumption_balance + rollover_balance AS balance
+  FROM remaining_balance_daily WHERE contract_number IS NOT NULL),
+known AS (SELECT DISTINCT * FROM b WHERE balance IS NOT NULL),
+pairs AS (
+  SELECT a.organization_name, a.contract_number, a.date, a.balance, p.date - a.date AS x, p.balance AS y
+  FROM known a JOIN known p ON p.organization_name = a.organization_name AND p.contract_number = a.contract_number
+    AND p.date BETWEEN a.date - 27 AND a.date),
+fit AS (
+  SELECT organization_name, contract_number, date, balance, count(*) AS points, avg(x) AS mx, avg(y) AS my,
+    regr_slope(y, x) AS slope, regr_sxx(y, x) AS sxx
+  FROM pairs GROUP BY ALL),
+off_line AS (
+  SELECT organization_name, contract_number, date, sum((y - my - slope * (x - mx)) ^ 2) AS squares
+  FROM fit JOIN pairs USING (organization_name, contract_number, date) GROUP BY ALL),
+ranged AS (
+  SELECT *, CASE WHEN points > 1 THEN slope END AS daily_change,
+    CASE WHEN points > 2 THEN 1.96 * sqrt(squares / (points - 2) / sxx) END AS off
+  FROM fit JOIN off_line USING (organization_name, contract_number, date)),
+forecast AS (
+  SELECT *, daily_change - off AS change_low, daily_change + off AS change_high FROM ranged)
+SELECT organization_name, contract_number, date, balance, points, daily_change, change_low, change_high,
+  CASE WHEN daily_change < 0 AND balance >= 0 THEN balance / -daily_change END AS days_left,
+  CASE WHEN change_low < 0 AND balance >= 0 THEN balance / -change_low END AS days_left_min,
+  CASE WHEN change_high < 0 AND balance >= 0 THEN balance / -change_high END AS days_left_max,
+  CASE WHEN daily_change < 0 AND balance >= 0 THEN date + CAST(ceil(balance / -daily_change * (1 - 1e-12)) AS INTEGER) END AS run_out_date
+FROM forecast"""
+
+RELEASE_SLOWDOWNS_SQL = _with(CLEAN_INPUTS_CTES) + f""",
+runs AS (
+  SELECT account_locator, warehouse_size, release_version, execution_time, start_time,
+    regexp_replace(regexp_replace({_STATEMENT}, '[0-9]+', '?', 'g'), '\\?([, ]*\\?)+', '?', 'g') AS statement
+  FROM h WHERE execution_status = 'SUCCESS' AND warehouse_size IS NOT NULL AND release_version IS NOT NULL AND execution_time IS NOT NULL),
+releases AS (
+  SELECT account_locator, list(release_version ORDER BY since DESC, release_version DESC) AS r
+  FROM (SELECT account_locator, release_version, min(start_time) AS since FROM runs GROUP BY ALL) GROUP BY account_locator)
+SELECT account_locator, warehouse_size, statement, r[2] AS old_release, r[1] AS new_release,
+  count(*) FILTER (WHERE release_version = r[2]) AS old_runs, count(*) FILTER (WHERE release_version = r[1]) AS new_runs,
+  quantile_cont(execution_time, 0.5) FILTER (WHERE release_version = r[2]) AS old_median_ms,
+  quantile_cont(execution_time, 0.5) FILTER (WHERE release_version = r[1]) AS new_median_ms,
+  CASE WHEN old_median_ms <> 0 THEN new_median_ms / old_median_ms END AS slowdown
+FROM runs JOIN releases USING (account_locator)
+GROUP BY account_locator, warehouse_size, statement, r HAVING old_runs > 0 AND new_runs > 0"""

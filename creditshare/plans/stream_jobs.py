@@ -12,6 +12,7 @@ arrives; that state is kept in RocksDB.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from creditshare import config
 from creditshare.functions import utc_date
 from creditshare.operators import history, hours, loads, metering
-from creditshare.operators.history import as_date
+from creditshare.operators.history import as_date, midnight_utc
 from creditshare.plans import load_jobs
-from creditshare.plans.session import prepare_session, run_folder
+from creditshare.plans.session import materialize, prepare_session, run_folder
 from creditshare.sources import Tables
-from creditshare.streaming.restate import COST_OUTPUT, KEY, CostRestatement, LandedTables, land
-from creditshare.streaming.sinks import latest_versions, write_version
+from creditshare.streaming.restate import KEY, CostRestatement, LandedTables, land
+from creditshare.streaming.sinks import VersionedTable, latest_versions, write_version
 from creditshare.streaming.sources import stream_table, use_rocksdb_state
 
 DAILY_CREDITS_SCHEMA = StructType(
@@ -48,14 +49,6 @@ HOUR_USAGE_SCHEMA = StructType(
     ]
 )
 
-COST_SCHEMA = StructType(
-    [
-        StructField(c, StringType() if c in ("account_locator", "query_id", "currency") else DoubleType())
-        for c in COST_OUTPUT
-    ]
-)
-
-
 def _start(spark: SparkSession, root: str):
     prepare_session(spark)
     use_rocksdb_state(spark)
@@ -134,6 +127,17 @@ def stream_warehouse_hour_usage(
     return latest_versions(spark, f"{root}/usage", HOUR_USAGE_SCHEMA, hours.WAREHOUSE_HOUR)
 
 
+def _restate_costs(
+    spark: SparkSession, tables_dir: str, root: str, max_files_per_trigger: int | None, as_of: dt.date | str
+) -> VersionedTable:
+    """Reads the history feed to its end and returns the table of statement costs it leaves."""
+    checkpoint = _start(spark, root)
+    feed = stream_table(spark, tables_dir, "query_history", max_files_per_trigger)
+    handler = CostRestatement(spark, Tables(spark, tables_dir), root, as_date(as_of))
+    _run(feed.dropDuplicates(KEY), handler, checkpoint, output_mode="append")
+    return handler.costs
+
+
 def stream_query_cost(
     spark: SparkSession,
     tables_dir: str,
@@ -147,12 +151,36 @@ def stream_query_cost(
     ``as_of`` over the whole history, whatever order or lateness the rows
     arrived with.
     """
-    root = target or run_folder(spark, "stream_query_cost")
-    checkpoint = _start(spark, root)
-    feed = stream_table(spark, tables_dir, "query_history", max_files_per_trigger)
-    handler = CostRestatement(spark, Tables(spark, tables_dir), root, as_date(as_of))
-    _run(feed.dropDuplicates(KEY), handler, checkpoint, output_mode="append")
-    return latest_versions(spark, handler.costs, COST_SCHEMA, KEY)
+    return _restate_costs(spark, tables_dir, target or run_folder(spark, "stream_query_cost"), max_files_per_trigger, as_of).read()
+
+
+def compact_streamed_costs(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    max_files_per_trigger: int | None = None,
+    as_of: dt.date | str = config.DEFAULT_AS_OF,
+) -> DataFrame:
+    """The table of :func:`stream_query_cost` with its restated versions folded into one row per statement.
+
+    First reads what the feed has brought since the last run.  Versions that this
+    run wrote are deleted once folded; readers skip older ones without reading them.
+    """
+    costs = _restate_costs(spark, tables_dir, target or run_folder(spark, "compact_costs"), max_files_per_trigger, as_of)
+    costs.compact()
+    costs.remove_replaced()
+    return costs.read()
+
+
+def first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """When each statement first reached the loader."""
+    return arrivals.groupBy("query_id").agg(F.min("arrived_at").alias("arrived_at"))
+
+
+def load_days(first: dt.date, last: dt.date, every_days: int) -> list[dt.date]:
+    """The days on which a load runs: each ``every_days`` days after ``first``, and ``last``."""
+    between = range(every_days, (last - first).days, every_days)
+    return [first + dt.timedelta(days=n) for n in between] + [last]
 
 
 def stream_incremental_cost_load(
@@ -161,6 +189,7 @@ def stream_incremental_cost_load(
     target: str | None = None,
     max_files_per_trigger: int | None = None,
     as_of: dt.date | str = config.DEFAULT_AS_OF,
+    load_every_days: int | None = None,
 ) -> DataFrame:
     """The watermark load of every history account, run on each micro-batch of the history feed.
 
@@ -169,6 +198,11 @@ def stream_incremental_cost_load(
     ``as_of`` (one load request per micro-batch, audited like a requested
     load).  As with requested loads, a statement that arrives after its
     account's watermark has passed its end time is not priced.
+
+    With ``load_every_days``, statements come at their first arrival in
+    ``history_arrivals`` (or never, without one), and a micro-batch is loaded as it
+    would have been while it arrived: every so many days, with what had arrived by
+    then.  Request ids are then the load days, as days since 1970.
     """
     root = (target or run_folder(spark, "stream_cost_load")).rstrip("/")
     checkpoint = _start(spark, root)
@@ -176,15 +210,109 @@ def stream_incremental_cost_load(
     accounts = sorted(r[0] for r in loads.history_account_codes(t.database_catalog).collect())
     landed = LandedTables(spark, tables_dir, landing=f"{root}/landed")
     out = load_jobs.LoadTables.under(root)
-    day = as_date(as_of)
+    last_day = as_date(as_of)
 
     def load(new: DataFrame, batch_id: int) -> None:
         land(new, landed.landing, batch_id)
-        load_jobs.run_load_request(spark, landed, out, batch_id, day, accounts, [])
+        if load_every_days is None:
+            load_jobs.run_load_request(spark, landed, out, batch_id, last_day, accounts, [])
+            return
+        first, last = new.agg(F.min(utc_date("arrived_at")), F.max(utc_date("arrived_at"))).first()
+        if first is None:
+            return
+        for day in load_days(first, min(last + dt.timedelta(days=1), last_day), load_every_days):
+            arrived = replace(landed, until=None if day == last_day else midnight_utc(day))
+            load_jobs.run_load_request(spark, arrived, out, (day - config.EPOCH.date()).days, day, accounts, [])
 
-    feed = stream_table(spark, tables_dir, "query_history", max_files_per_trigger)
-    _run(feed.dropDuplicates(KEY), load, checkpoint, output_mode="append")
-    priced = load_jobs.read_priced_history(spark, out)
-    if priced is None:
-        priced = spark.createDataFrame([], load_jobs.priced_history_schema())
-    return priced.select(*load_jobs.enrich.ENRICHED_COLUMNS, load_jobs.REQUEST_COLUMN)
+    feed = stream_table(spark, tables_dir, "query_history", max_files_per_trigger).dropDuplicates(KEY)
+    if load_every_days is not None:
+        feed = feed.join(first_arrivals(t.history_arrivals), "query_id")
+    _run(feed, load, checkpoint, output_mode="append")
+    return load_jobs.appended_rows(spark, out).select(*load_jobs.enrich.ENRICHED_COLUMNS, load_jobs.REQUEST_COLUMN)
+
+
+#: A time by which every hour's wait has ended.
+END_OF_FEED = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
+TICK_SCHEMA = StructType([StructField("hour_end", TimestampType())])
+CLOSED_HOUR_SCHEMA = StructType(
+    [
+        StructField("account_locator", StringType()),
+        StructField("warehouse_id", LongType()),
+        StructField("hour_start", TimestampType()),
+        StructField("closed_at", TimestampType()),
+        StructField("queries", LongType()),
+        StructField("total_slice_ms", LongType()),
+        StructField("metered_credits", DoubleType()),
+    ]
+)
+
+
+def stream_closed_warehouse_hours(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    max_files_per_trigger: int | None = None,
+    wait_hours: int = 24,
+    feed_ended: bool = True,
+) -> DataFrame:
+    """Emits each warehouse-hour's usage and credits once, when late statements are no longer waited for.
+
+    A statement comes at its first arrival in ``history_arrivals``.  An hour closes
+    ``wait_hours`` after it ends, if the account was metered to its end.  Slices that
+    come later go to the side table ``late`` in ``target``.
+
+    Slices and metered hours are summed per hour in streaming state.  The watermark
+    follows the newest hour that both feeds have brought, ``wait_hours`` and one
+    behind; as it passes an hour, Spark emits that hour and forgets it.  Files must
+    come in the order in which their statements arrived.  ``feed_ended`` closes the
+    last hours too, which no later statement would; leave it off for a feed that goes on.
+    """
+    root = (target or run_folder(spark, "closed_hours")).rstrip("/")
+    checkpoint = _start(spark, root)
+    t = Tables(spark, tables_dir)
+    horizon = materialize(metering.metering_horizon(t.warehouse_metering))
+    arrivals = materialize(first_arrivals(t.history_arrivals))
+    wait = F.expr(f"INTERVAL {int(wait_hours)} HOURS")
+
+    def tick(at: dt.datetime) -> None:
+        spark.createDataFrame([(at,)], TICK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/clock")
+
+    def clocked(hours_: DataFrame) -> DataFrame:
+        """Hours of a feed that will close, and the clock's ticks, which move the watermark on where the feed doesn't."""
+        known = hours_.join(horizon, "account_locator").where(F.col("hour_end") <= F.col("horizon"))
+        ticks = spark.readStream.schema(TICK_SCHEMA).parquet(f"{root}/clock")
+        rows = known.select(*hours.WAREHOUSE_HOUR, "hour_end", "slice_ms", "credits")
+        return rows.unionByName(ticks, allowMissingColumns=True).withWatermark("hour_end", f"{int(wait_hours) + 1} hours")
+
+    def slices() -> DataFrame:
+        feed = stream_table(spark, tables_dir, "query_history", max_files_per_trigger)
+        statements = history.with_execution_start(feed.select(*history.COST_COLUMNS).dropDuplicates(KEY).join(arrivals, "query_id"))
+        return hours.split_into_hours(statements, carry=["arrived_at"]).withColumn("closed_at", F.col("hour_end") + wait)
+
+    def close(closed: DataFrame, batch_id: int) -> None:
+        write_version(closed.where(F.col("account_locator").isNotNull()), f"{root}/closed", batch_id)
+
+    def set_aside(late: DataFrame, batch_id: int) -> None:
+        write_version(late, f"{root}/late", batch_id)
+
+    def run() -> None:
+        in_time = slices().where(F.col("arrived_at") < F.col("closed_at")).withColumn("credits", F.lit(None).cast("double"))
+        metered = stream_table(spark, tables_dir, "warehouse_metering", max_files_per_trigger).select(
+            "account_locator", "warehouse_id", F.col("start_time").alias("hour_start"), F.col("end_time").alias("hour_end"),
+            F.lit(None).cast("bigint").alias("slice_ms"), F.col("credits_used_compute").alias("credits"),
+        )
+        closed = clocked(in_time).unionByName(clocked(metered)).groupBy(*hours.WAREHOUSE_HOUR, "hour_end").agg(
+            F.count("slice_ms").alias("queries"),
+            F.coalesce(F.sum("slice_ms"), F.lit(0)).alias("total_slice_ms"),
+            F.max("credits").alias("metered_credits"),  # repeated rows of an hour are equal
+        )
+        _run(closed.withColumn("closed_at", F.col("hour_end") + wait).drop("hour_end"), close, checkpoint, output_mode="append")
+
+    tick(config.EPOCH)
+    run()
+    late = slices().where(F.col("arrived_at") >= F.col("closed_at"))
+    _run(late.select("query_id", *hours.WAREHOUSE_HOUR, "slice_ms", "arrived_at", "closed_at"), set_aside, f"{checkpoint}_late", "append")
+    if feed_ended:
+        tick(END_OF_FEED)
+        run()
+    return spark.read.schema(CLOSED_HOUR_SCHEMA).parquet(f"{root}/closed").select(*CLOSED_HOUR_SCHEMA.names)

@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from creditshare import config
 from creditshare.functions import utc_date
@@ -32,7 +32,7 @@ from creditshare.operators import history, hours
 from creditshare.plans.costing import CostModel
 from creditshare.sources import Tables
 from creditshare.sources.schemas import QUERY_HISTORY
-from creditshare.streaming.sinks import BATCH_COLUMN, write_version
+from creditshare.streaming.sinks import BATCH_COLUMN, VersionedTable, write_version
 
 KEY = ["account_locator", "query_id"]
 HOUR_KEY = ["account_locator", "warehouse_id", "hour_start"]
@@ -66,6 +66,13 @@ COST_OUTPUT = [
     "currency",
 ]
 
+COST_SCHEMA = StructType(
+    [
+        StructField(c, StringType() if c in ("account_locator", "query_id", "currency") else DoubleType())
+        for c in COST_OUTPUT
+    ]
+)
+
 
 def _read(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
@@ -93,12 +100,12 @@ class CostRestatement:
     lookback_days: int = config.HOUR_LOOKBACK_DAYS
     statements: str = field(init=False)
     slices: str = field(init=False)
-    costs: str = field(init=False)
+    costs: VersionedTable = field(init=False)
 
     def __post_init__(self) -> None:
         self.statements = f"{self.root}/statements"
         self.slices = f"{self.root}/slices"
-        self.costs = f"{self.root}/costs"
+        self.costs = VersionedTable(self.spark, f"{self.root}/costs", COST_SCHEMA, KEY)
 
     def __call__(self, new: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -140,12 +147,16 @@ class CostRestatement:
         model = CostModel(self.tables, self.as_of, history_rows=statements.select(*QUERY_HISTORY.fieldNames()),
                           lookback_days=self.lookback_days)
         changed = model.costs.join(affected.select(*KEY), KEY, "left_semi").select(*COST_OUTPUT)
-        write_version(changed, self.costs, batch_id)
+        self.costs.write(changed, batch_id)
+
+
+ARRIVED_COLUMN = "arrived_at"
 
 
 def land(new: DataFrame, landing: str, batch_id: int) -> None:
     """Stores a micro-batch of statements in end-date folders, so loads read only recent dates."""
-    rows = new.select(*QUERY_HISTORY.fieldNames()).withColumn(config.HISTORY_END_DATE_COLUMN, utc_date("end_time"))
+    arrived = F.col(ARRIVED_COLUMN) if ARRIVED_COLUMN in new.columns else F.lit(None).cast("timestamp").alias(ARRIVED_COLUMN)
+    rows = new.select(*QUERY_HISTORY.fieldNames(), arrived).withColumn(config.HISTORY_END_DATE_COLUMN, utc_date("end_time"))
     write_version(rows, landing, batch_id, (config.HISTORY_END_DATE_COLUMN,))
 
 
@@ -154,17 +165,20 @@ class LandedTables(Tables):
     """Input tables whose query history is the statements a stream has landed.
 
     The history keeps its end-date column, so a load window prunes the
-    landing folders to the dates it can load.
+    landing folders to the dates it can load.  With ``until``, only statements
+    that arrived before it are there.
     """
 
     landing: str = ""
+    until: dt.datetime | None = None
 
     @property
     def query_history(self) -> DataFrame:
         schema = StructType(
-            [*QUERY_HISTORY.fields, StructField(BATCH_COLUMN, LongType()),
+            [*QUERY_HISTORY.fields, StructField(ARRIVED_COLUMN, TimestampType()), StructField(BATCH_COLUMN, LongType()),
              StructField(config.HISTORY_END_DATE_COLUMN, DateType())]
         )
-        return self.spark.read.schema(schema).parquet(self.landing).select(
-            *QUERY_HISTORY.fieldNames(), config.HISTORY_END_DATE_COLUMN
-        )
+        landed = self.spark.read.schema(schema).parquet(self.landing)
+        if self.until is not None:
+            landed = landed.where(F.col(ARRIVED_COLUMN) < F.lit(self.until))
+        return landed.select(*QUERY_HISTORY.fieldNames(), config.HISTORY_END_DATE_COLUMN)

@@ -15,6 +15,7 @@ TABLE_NAMES = (
     "remaining_balance_daily",
     "database_catalog",
     "load_requests",
+    "history_arrivals",
 )
 
 

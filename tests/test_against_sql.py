@@ -82,6 +82,8 @@ CASES = {
     "full_chargeback_by_user_monthly": (report_jobs.full_chargeback_by_user_monthly,
                                         report_sql.FULL_CHARGEBACK_BY_USER_MONTHLY_SQL),
     "daily_spend_anomalies": (report_jobs.daily_spend_anomalies, report_sql.DAILY_SPEND_ANOMALIES_SQL),
+    "balance_run_out_forecast": (report_jobs.balance_run_out_forecast, report_sql.BALANCE_RUN_OUT_FORECAST_SQL),
+    "release_slowdowns": (report_jobs.release_slowdowns, report_sql.RELEASE_SLOWDOWNS_SQL),
     "dropped_query_report": (report_jobs.dropped_query_report, report_sql.DROPPED_QUERY_REPORT_SQL),
     "quarantine_history_rows": (quality_jobs.quarantine_history_rows, quality_sql.QUARANTINE_HISTORY_ROWS_SQL),
     "quarantine_metering_rows": (quality_jobs.quarantine_metering_rows, quality_sql.QUARANTINE_METERING_ROWS_SQL),
@@ -91,6 +93,8 @@ CASES = {
     "stream_daily_metered_credits": (stream_jobs.stream_daily_metered_credits, core_sql.DAILY_BILLABLE_CREDITS_SQL),
     "stream_warehouse_hour_usage": (stream_jobs.stream_warehouse_hour_usage,
                                     stream_sql.STREAM_WAREHOUSE_HOUR_USAGE_SQL),
+    "stream_closed_warehouse_hours": (stream_jobs.stream_closed_warehouse_hours, stream_sql.STREAM_CLOSED_WAREHOUSE_HOURS_SQL),
+    "compact_streamed_costs": (stream_jobs.compact_streamed_costs, stream_sql.STREAM_QUERY_COST_SQL),
     "stream_query_cost": (stream_jobs.stream_query_cost, stream_sql.STREAM_QUERY_COST_SQL),
 }
 

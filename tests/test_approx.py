@@ -81,3 +81,19 @@ def test_distinct_statements(spark, tables_dir):
     got = report_jobs.approx_distinct_statements(spark, tables_dir).collect()
     assert len(got) == len(exact)
     assert all(_close_count(r["distinct_statements"], exact[(r["account_locator"], r["month"])]) for r in got)
+
+
+def test_trailing_profile_from_daily_summaries(spark, tables_dir, tmp_path):
+    raw = spark.read.parquet(f"{tables_dir}/query_history.parquet").dropDuplicates(["query_id"]).toPandas()
+    raw["date"] = pd.to_datetime(raw["start_time"], utc=True).dt.date
+    raw["statement"] = [" ".join(text.split()).lower() for text in raw["query_text"]]
+    got = report_jobs.trailing_usage_profile(spark, tables_dir, target=str(tmp_path / "summaries")).toPandas()
+    assert len(got) == raw.groupby(["account_locator", "date"]).ngroups
+    for r in got.itertuples():
+        covered = raw[(raw["account_locator"] == r.account_locator) & (raw["date"] <= r.date) & (raw["date"] > r.date - pd.Timedelta(days=28))]
+        assert r.queries == len(covered)
+        for estimate, exact in ((r.distinct_users, covered["user_name"].nunique()), (r.distinct_statements, covered["statement"].nunique())):
+            assert abs(estimate - exact) <= max(1, 0.05 * exact)
+        runs = covered.loc[covered["warehouse_size"].notna(), "execution_time"].tolist()
+        for found, q in ((r.p50_ms, 0.5), (r.p95_ms, 0.95)):
+            assert _within_rank(runs, found, q) if runs else pd.isna(found)

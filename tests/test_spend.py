@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from creditshare.operators.reports import daily_spend_anomalies
+from creditshare.operators.trends import balance_run_out_forecast
 from creditshare.plans import report_jobs
 from tests import worked_example as ex
 
@@ -55,3 +56,19 @@ def test_every_metered_credit_is_charged_to_somebody(spark, tmp_path):
     assert got[7, "V"].idle_credits / got[7, "U"].idle_credits == pytest.approx(got[7, "V"].executed_ms / got[7, "U"].executed_ms)
     nobody = got[8, None]
     assert (nobody.executed_ms, nobody.own_credits, nobody.total_credits, nobody.total_cost) == (0, 0.0, 4.0, 8.0)
+
+
+def test_forecast_of_a_steady_balance(spark):
+    """80 credits, 2 less each day, day 5 missing; a second contract has one balance only."""
+    row = lambda contract, day, balance: ("O", contract, FIRST + dt.timedelta(days=day), "USD", balance, 0.0, 0.0, 0.0)
+    rows = [row(1, day, 80.0 - 2 * day) for day in range(45) if day != 5] + [row(2, 0, 5.0), row(None, 0, 5.0)]
+    rows.append(row(1, 50, None))
+    table = spark.createDataFrame(rows, ex.SCHEMAS["remaining_balance_daily"])
+    got = {(r.contract_number, (r.date - FIRST).days): r for r in balance_run_out_forecast(table).collect()}
+    assert len(got) == 45
+    steady = got[1, 30]
+    assert (steady.points, steady.daily_change, steady.days_left) == (27, pytest.approx(-2.0), pytest.approx(10.0))
+    assert steady.change_low == pytest.approx(-2.0) == steady.change_high and steady.run_out_date == FIRST + dt.timedelta(days=40)
+    assert got[1, 44].days_left is None  # used up
+    assert (got[2, 0].points, got[2, 0].daily_change, got[2, 0].days_left) == (1, None, None)
+    assert got[1, 1].daily_change is not None and got[1, 1].change_low is None

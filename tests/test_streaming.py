@@ -74,3 +74,25 @@ def test_incremental_load_on_micro_batches_prices_each_statement_once(spark, fee
     keys = loaded.select("account_locator", "query_id")
     assert keys.count() == keys.distinct().count() > 0
     assert loaded.select("load_request_id").distinct().count() > 1
+
+
+def test_hours_close_once_over_micro_batches_and_a_restart(spark, feed, tmp_path):
+    """Statements are delivered in order of arrival; the feed ends with the last files."""
+    src, dst, chunks = feed
+    arrived = pq.read_table(f"{src}/history_arrivals.parquet").group_by("query_id").aggregate([("arrived_at", "min")])
+    history = pq.read_table(f"{src}/query_history.parquet").join(arrived, "query_id").sort_by("arrived_at_min").drop(["arrived_at_min"])
+    folder, n = str(tmp_path / "tables"), history.num_rows
+    _feed_folder(src, folder, 1)
+    parts = {"query_history": [history.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3) for i in range(3)],
+             "warehouse_metering": [pq.read_table(f"{src}/warehouse_metering.parquet")] * 3}
+    target = str(tmp_path / "hours")
+    read = lambda ended: spark_rows(stream_jobs.stream_closed_warehouse_hours(spark, folder, target, 1, feed_ended=ended))
+    _deliver(folder, parts, range(0, 2))
+    _, before = read(False)
+    assert before
+    _deliver(folder, parts, range(2, 3))
+    columns, after = read(True)
+    assert set(before) < set(after)
+    assert_same_rows((columns, after), duckdb_rows(src, stream_sql.STREAM_CLOSED_WAREHOUSE_HOURS_SQL))
+    late = spark.read.parquet(f"{target}/late")
+    assert late.where("arrived_at < closed_at").count() == 0 < late.count()
