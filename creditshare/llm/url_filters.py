@@ -42,8 +42,9 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
 
 def filter_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:
-    """``captures`` with ``blocked`` and the ``blocked_by`` domain."""
-    hosted = captures.withColumn("_host", host_of(F.col(url_col)))
+    """``captures`` with ``blocked`` and the ``blocked_by`` domain; repeated rows stay, each with its verdict."""
+    whole = F.struct(*[captures[c] for c in captures.columns]).alias("_capture")
+    hosted = captures.select(whole, host_of(captures[url_col]).alias("_host"), captures[time_col].alias("_at"))
     labels = F.split("_host", r"\.")
     levels = F.transform(
         F.sequence(F.lit(1), F.size(labels)),
@@ -56,9 +57,9 @@ def filter_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url
         .groupBy("_listed_host")
         .agg(F.array_sort(F.collect_list(F.struct((-F.length("domain")).alias("rank"), "domain", "valid_from", "valid_to"))).alias("_entries"))
     )
-    at = F.col(time_col)
+    at = F.col("_at")
     active = F.filter("_entries", lambda e: (e["valid_from"] <= at) & (e["valid_to"].isNull() | (at < e["valid_to"])))
     by = F.get(active, F.lit(0))["domain"]
-    return hosted.join(listed, hosted["_host"] == listed["_listed_host"], "left").select(
-        *[hosted[c] for c in captures.columns], by.isNotNull().alias("blocked"), by.alias("blocked_by")
+    return hosted.join(listed, hosted["_host"] == listed["_listed_host"], "left").select("_capture", by.alias("_by")).select(
+        "_capture.*", F.col("_by").isNotNull().alias("blocked"), F.col("_by").alias("blocked_by")
     )

@@ -31,3 +31,11 @@ def test_matches_brute_force(spark):
         names = [".".join(host.split(".")[k:]) for k in range(host.count(".") + 1)] if host and r.fetched_at is not None else []
         assert r.blocked_by == next((n for n in names if active(n, r.fetched_at)), None), r
         assert r.blocked == (r.blocked_by is not None)
+
+
+def test_clashing_columns_and_an_empty_table(spark):
+    captures = spark.createDataFrame([(1, "http://a.org/", 5, "x", "y", "z")] * 2, "page_id long, url string, fetched_at int, _entries string, _host string, _at string")
+    changes = spark.createDataFrame([("a.org", 1, True)], "domain string, changed_at int, listed boolean")
+    assert [tuple(r) for r in filter_captures(captures, changes).collect()] == [(1, "http://a.org/", 5, "x", "y", "z", True, "a.org")] * 2
+    assert filter_captures(captures.limit(0), changes).count() == 0
+    assert [r.blocked for r in filter_captures(captures, changes.limit(0)).collect()] == [False] * 2
