@@ -11,8 +11,8 @@ histogram, whose size doesn't depend on the corpus:
    longest length that still fits, whole groups of equal sequences at a time.
 
 Pieces of a length are then numbered, and the plan says where the n-th piece
-of a length goes.  Numbers are dealt per length and hash group, so that a
-common length is spread over many tasks.
+of a length goes.  Numbers are dealt per length and hash group.  A length has the
+more groups the more pieces it has, so a common one is spread over many tasks.
 
 Missing texts are empty documents: a single end token.  Rows that repeat a
 document are packed once each.
@@ -34,8 +34,8 @@ from creditshare.plans.session import materialize
 
 SEQUENCE_LENGTH = 1024
 END_TOKEN = 2
-#: Groups that share the numbering of one length, triples that are enumerated, and steps of the fit.
-HASH_GROUPS = 128
+#: Pieces that a group numbers, about; triples that are enumerated (more only fit a little better); steps of the fit.
+PIECES_IN_GROUP = 20_000
 PATTERNS = 3_000
 FIT_STEPS = 300
 
@@ -160,26 +160,34 @@ def pack_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks: str | None = None, longest: int = SEQUENCE_LENGTH
 ) -> DataFrame:
     """One row per piece: id, ``piece``, ``start``, ``length``, ``ids_crc32``, and its ``sequence_id`` and ``offset`` there."""
-    group = F.pmod(F.xxhash64("_id", "piece"), F.lit(HASH_GROUPS)).cast("int")
-    pieces = materialize(token_pieces(docs, id_col, text_col, ranks or rank_file(), longest).withColumn("_group", group))
-    held = np.zeros((longest + 1, HASH_GROUPS), np.int64)
-    for length, number, count in pieces.groupBy("length", "_group").count().toLocalIterator():
-        held[length, number] = count
-    slots = _slots(pack_lengths(held.sum(axis=1)))
-    before = held.cumsum(axis=1) - held
+    pieces = materialize(token_pieces(docs, id_col, text_col, ranks or rank_file(), longest))
+    counts = np.zeros(longest + 1, np.int64)
+    for length, count in pieces.groupBy("length").count().collect():
+        counts[length] = count
+    groups = 1 + counts // PIECES_IN_GROUP
+    first_group = np.cumsum(groups) - groups
+    of_length = lambda numbers: F.element_at(F.lit(numbers.tolist()), F.col("length").cast("int") + 1)
+    group = of_length(first_group) + F.pmod(F.xxhash64("_id", "piece"), of_length(groups))
+    grouped = pieces.withColumn("_group", group)
+    held = np.zeros(groups.sum(), np.int64)
+    for number, count in grouped.groupBy("_group").count().toLocalIterator():
+        held[number] = count
+    slots = _slots(pack_lengths(counts))
+    before = np.cumsum(held) - held
+    before -= np.repeat(before[first_group], groups)
     bits = 44
     keys = (slots[:, 0] << bits) + slots[:, 1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, number, position = (np.asarray(batch.column(c)) for c in ("length", "_group", "_position"))
-            rank = before[length, number] + position - 1
+            rank = before[number] + position - 1
             slot = slots[np.searchsorted(keys, (length << bits) + rank, side="right") - 1]
             found = [pa.array(slot[:, 2] + rank - slot[:, 1]), pa.array(slot[:, 3])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], *found], names=[*batch.schema.names[:5], "sequence_id", "offset"])
 
-    order = Window.partitionBy("length", "_group").orderBy("_id", "piece")
-    numbered = pieces.withColumn("_position", F.row_number().over(order).cast("long"))
+    order = Window.partitionBy("_group").orderBy("_id", "piece")
+    numbered = grouped.withColumn("_position", F.row_number().over(order).cast("long"))
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema.fields[:5])
     return numbered.mapInArrow(place, f"{kept}, sequence_id long, offset long").withColumnRenamed("_id", id_col)
 
