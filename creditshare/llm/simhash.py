@@ -7,7 +7,7 @@ in at most ``max_bits`` bits are linked, and linked documents form groups.
 The comparison is exact.  Distinct fingerprints are sorted by the population
 counts of their four quarters and cut into blocks; tasks compare pairs of
 blocks with numpy, tile by tile, and skip tiles whose counts differ by more
-than the radius.  A pair of blocks yields a spanning forest of its links (at
+than the radius.  Pairs of whole blocks that differ so much are never formed.  A pair of blocks yields a spanning forest of its links (at
 most one link per fingerprint), however many near copies a text has.  Exact
 copies share a fingerprint and are compared once.
 
@@ -132,8 +132,20 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = [np.asarray(batch.column("_print")).view(np.uint64) for batch in batches]
     prints = np.concatenate(parts) if parts else np.array([], np.uint64)
     if len(prints):
-        prints = prints[np.lexsort(_quarter_counts(prints).T[::-1])]
-        yield pa.RecordBatch.from_arrays([pa.array([prints.tobytes()], pa.binary())], names=["_block"])
+        counts = _quarter_counts(prints)
+        columns = [pa.array([prints[np.lexsort(counts.T[::-1])].tobytes()], pa.binary())]
+        columns += [pa.array([ends.tolist()], pa.list_(pa.int64())) for ends in (counts.min(axis=0), counts.max(axis=0))]
+        yield pa.RecordBatch.from_arrays(columns, names=["_block", "_low", "_high"])
+
+
+def _near_pairs(blocks: list, max_bits: int) -> list[tuple[int, int]]:
+    """Pairs of block numbers whose quarter counts don't rule out a link."""
+    low, high = (np.array([b[side] for b in blocks]) for side in ("_low", "_high"))
+    pairs = []
+    for k, block in enumerate(blocks):
+        gap = np.maximum(0, np.maximum(low[k] - high[k:], low[k:] - high[k])).sum(axis=1)
+        pairs += [(block["_number"], blocks[k + j]["_number"]) for j in np.flatnonzero(gap <= max_bits)]
+    return pairs
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -143,15 +155,16 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     quarters = [F.bit_count(F.shiftrightunsigned("_print", shift).bitwiseAND(F.lit(0xFFFF))) for shift in (0, 16, 32, 48)]
     packed = materialize(
         prints.repartitionByRange(blocks, *quarters, "_print")
-        .mapInArrow(_pack_blocks, "_block binary")
+        .mapInArrow(_pack_blocks, "_block binary, _low array<long>, _high array<long>")
         .withColumn("_number", F.spark_partition_id())
     )
-    last = packed.agg(F.max("_number")).first()[0] or 0
-    lefts = packed.select(
-        F.col("_block").alias("_left"), F.col("_number").alias("_of"),
-        F.explode(F.sequence(F.col("_number"), F.lit(last))).alias("_partner"),
+    near = _near_pairs(packed.select("_number", "_low", "_high").orderBy("_number").collect(), max_bits)
+    side = lambda number, block: packed.select(F.col("_number").alias(number), F.col("_block").alias(block))
+    pairs = (
+        prints.sparkSession.createDataFrame(near, "_of int, _partner int")
+        .join(side("_of", "_left"), "_of").join(side("_partner", "_right"), "_partner")
+        .select("_of", "_partner", "_left", "_right")
     )
-    pairs = lefts.join(packed, F.col("_partner") == F.col("_number")).select("_of", "_partner", "_left", F.col("_block").alias("_right"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +175,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 ends = [pa.array(end.view(np.int64)) for end in linked_forest(one, other, max_bits)]
                 yield pa.RecordBatch.from_arrays(ends, names=["a", "b"])
 
-    tasks = min((last + 1) * (last + 2) // 2, 1 + count * count // COMPARED_AT_ONCE)
+    tasks = min(max(1, len(near)), 1 + count * count // COMPARED_AT_ONCE)
     return pairs.repartition(tasks, "_of", "_partner").mapInArrow(compare, "a long, b long")
 
 
