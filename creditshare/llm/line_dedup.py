@@ -51,7 +51,11 @@ def drop_common_lines(
     shortest: int = SHORTEST_KEY,
     fewest_documents: int = FEWEST_DOCUMENTS,
 ) -> DataFrame:
-    """One row per document: id, ``n_lines`` before, ``n_dropped``, and the ``kept`` text."""
+    """One row per document: id, ``n_lines`` before, ``n_dropped``, and the ``kept`` text.
+
+    Different texts should have different ids; of those that share one, each loses
+    the line numbers found in any of them.
+    """
     texts = docs.select(F.col(id_col).alias("_id"), whole_text(F.col(text_col)).alias("_text"))
     lines = texts.select("_id", F.posexplode(F.split("_text", "\n")).alias("_position", "_line"))
     keys = lines.select("_id", "_position", F.btrim("_line", F.lit(WHITE_SPACE)).alias("_key")).filter(
@@ -69,10 +73,11 @@ def drop_common_lines(
         .groupBy(F.col("_id").alias("_of")).agg(F.array_sort(F.collect_set("_position")).alias("_dropped"))
     )
     split = F.split("_text", "\n")
-    kept = F.when(F.col("_dropped").isNull(), F.col("_text")).otherwise(F.array_join(_without_positions(split, F.col("_dropped")), "\n"))
+    here = F.filter("_dropped", lambda position: position < F.size(split))
+    kept = F.when(F.col("_dropped").isNull(), F.col("_text")).otherwise(F.array_join(_without_positions(split, here), "\n"))
     return texts.join(dropped, texts["_id"].eqNullSafe(dropped["_of"]), "left").select(
         F.col("_id").alias(id_col),
         F.size(split).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size(here), F.lit(0)).cast("long").alias("n_dropped"),
         kept.alias("kept"),
     )

@@ -84,7 +84,7 @@ def mix_sources(
     most_passes: int = MOST_PASSES,
     seed: int = SEED,
 ) -> DataFrame:
-    """One row per document: id, ``size`` in words, its source's ``source_size`` and ``target``, ``copies`` and ``taken`` words."""
+    """One row per document: id, ``source``, ``size`` in words, its source's ``source_size`` and ``target``, ``copies`` and ``taken`` words."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col("_id"), F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(2**53))
     rows = materialize(
         docs.select(
@@ -116,6 +116,7 @@ def mix_sources(
     copies = (passes + F.when(middle <= rest, 1).otherwise(0)).cast("int")
     return placed.select(
         F.col("_id").alias(id_col),
+        "source",
         "size",
         "source_size",
         "target",
@@ -125,11 +126,21 @@ def mix_sources(
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``docs`` as the mix takes them: documents left out are gone, repeated ones have a row for each pass."""
+    """``docs`` as the mix takes them: documents left out are gone, repeated ones have a row for each pass.
+
+    Rows that agree in id, source and number of words are taken equally often.
+    """
+    key = ["_id", "_source", "_size"]
     shares = mix_sources(docs, id_col, text_col, source_col).filter("copies > 0")
-    copies = shares.groupBy(F.col(id_col).alias("_taken_id")).agg(F.max("copies").alias("_copies"))
+    taken = shares.groupBy(F.col(id_col).alias("_taken_id"), F.col("source").alias("_taken_source"), F.col("size").alias("_taken_size"))
+    copies = taken.agg(F.max("copies").alias("_copies"))
+    rows = docs.select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("_doc"),
+        *[c.alias(name) for name, c in zip(key, (docs[id_col], docs[source_col], count_words(docs[text_col])))],
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_taken{k}")) for k in key]
     return (
-        docs.join(copies, docs[id_col].eqNullSafe(copies["_taken_id"]))
-        .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        rows.join(copies, same[0] & same[1] & same[2])
+        .select("_doc", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select("_doc.*")
     )

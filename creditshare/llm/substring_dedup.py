@@ -68,6 +68,7 @@ def anchor_starts(n_words: int, anchor: int) -> np.ndarray:
 
 def _covered(n: int, starts: np.ndarray, before: int, after: int) -> np.ndarray:
     """Which of ``n`` positions lie from ``before`` ahead of a start to ``after`` behind it."""
+    starts = starts[starts - before < n]  # others belong to a longer text of the same id
     edges = np.zeros(n + 1, np.int64)
     np.add.at(edges, np.maximum(starts - before, 0), 1)
     np.add.at(edges, np.minimum(starts + after + 1, n), -1)
@@ -111,7 +112,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """One row per document: id, ``n_words``, ``n_removed``, and the ``kept`` words joined by blanks.
 
-    ``window`` must be at least ``PERIOD`` words.
+    ``window`` must be at least ``PERIOD`` words.  Different texts should have different
+    ids; of those that share one, each loses the places found in any of them.
     """
     anchor = window - PERIOD + 1
     texts = docs.select(F.col(id_col).alias("_id"), whole_text(F.col(text_col)).cast("binary").alias("_text"))

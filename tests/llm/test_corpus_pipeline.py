@@ -25,3 +25,8 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert counts[2] == len(set(_groups([_fingerprint(t) for t in clean + texts[-20:]])))
     packed = corpus_pipeline.run(spark, scratch_dir)
     assert packed.select("doc_id").distinct().count() == counts[3]
+
+
+def test_empty_table(spark, scratch_dir):
+    odd_documents(spark, ["a"]).limit(0).write.parquet(f"{scratch_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0

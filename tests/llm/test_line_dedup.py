@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from creditshare.llm.line_dedup import drop_common_lines
 from tests.llm.samples import ODD_TEXTS, odd_documents
 
@@ -40,3 +42,10 @@ def test_repeated_rows_are_one_document_and_an_empty_table_is_fine(spark):
     docs = odd_documents(spark, ["the same line in both documents"] * 2)
     assert {r.n_dropped for r in drop_common_lines(docs.union(docs)).collect()} == {0}
     assert drop_common_lines(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id(spark):
+    shared = "a line that all of these documents hold"
+    docs = odd_documents(spark, ["x\n" * 5 + shared, "short", shared, shared, shared])
+    one_id = docs.withColumn("doc_id", F.when(F.col("doc_id") < 2, 0).otherwise(F.col("doc_id")))
+    assert sorted((r.n_lines, r.n_dropped) for r in drop_common_lines(one_id).collect()) == [(1, 0), (1, 0), (1, 1), (1, 1), (6, 1)]

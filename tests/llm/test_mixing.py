@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditshare.llm.mixing import mix_sources, take_mix
 from tests.llm.samples import ODD_TEXTS, odd_documents, prose, words
@@ -72,3 +73,11 @@ def test_mix_repeats_rows(spark):
 
 def test_empty_table(spark):
     assert mix_sources(odd_documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_clashing_columns_and_different_texts_of_one_id(spark):
+    _, docs = _documents(spark)
+    clash = docs.withColumns({c: F.lit(c) for c in ("_copies", "_pass", "_doc", "_taken_id")})
+    assert take_mix(clash).columns == clash.columns and take_mix(clash).count() == take_mix(docs).count()
+    one_id = docs.withColumn("doc_id", F.lit(7))
+    assert take_mix(one_id).count() < 2 * docs.count()

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from creditshare.llm.substring_dedup import COVER, PERIOD, remove_repeated_passages
 from tests.llm.samples import ODD_TEXTS, odd_documents, prose, words
 
@@ -44,3 +46,10 @@ def test_repeated_rows_repeat_their_passages(spark):
     assert {r.n_removed for r in remove_repeated_passages(docs).collect()} == {0}
     assert {(r.doc_id, r.n_removed) for r in remove_repeated_passages(docs.union(docs)).collect()} == {(0, 60), (1, 0)}
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id(spark):
+    passage = prose(random.Random(16), 60, 9000)
+    texts = [prose(random.Random(17), 200, 9000) + passage, "short", passage]
+    docs = odd_documents(spark, texts).withColumn("doc_id", F.lit(1))
+    assert sorted(r.n_words for r in remove_repeated_passages(docs).collect()) == [1, 60, 260]
