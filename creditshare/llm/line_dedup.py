@@ -73,7 +73,7 @@ def drop_common_lines(
         .groupBy(F.col("_id").alias("_of")).agg(F.array_sort(F.collect_set("_position")).alias("_dropped"))
     )
     split = F.split("_text", "\n")
-    here = F.filter("_dropped", lambda position: position < F.size(split))
+    here = F.array_intersect("_dropped", F.sequence(F.lit(0), F.size(split) - 1))
     kept = F.when(F.col("_dropped").isNull(), F.col("_text")).otherwise(F.array_join(_without_positions(split, here), "\n"))
     return texts.join(dropped, texts["_id"].eqNullSafe(dropped["_of"]), "left").select(
         F.col("_id").alias(id_col),
