@@ -34,8 +34,9 @@ from creditshare.plans.session import materialize
 
 SEQUENCE_LENGTH = 1024
 END_TOKEN = 2
-#: Pieces that a group numbers, about; triples that are enumerated (more only fit a little better); steps of the fit.
-PIECES_IN_GROUP = 20_000
+#: Pieces that a group numbers, at least, and groups there are at most, about.
+PIECES_IN_GROUP, GROUPS = 500, 1 << 20
+#: Triples that are enumerated (more only fit a little better), and steps of the fit.
 PATTERNS = 3_000
 FIT_STEPS = 300
 
@@ -164,7 +165,7 @@ def pack_documents(
     counts = np.zeros(longest + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         counts[length] = count
-    groups = 1 + counts // PIECES_IN_GROUP
+    groups = 1 + counts // max(PIECES_IN_GROUP, int(counts.sum()) // GROUPS)
     first_group = np.cumsum(groups) - groups
     of_length = lambda numbers: F.element_at(F.lit(numbers.tolist()), F.col("length").cast("int") + 1)
     group = of_length(first_group) + F.pmod(F.xxhash64("_id", "piece"), of_length(groups))
