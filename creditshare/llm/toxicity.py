@@ -14,6 +14,9 @@
 4. *Classifier.*  A linear classifier on the single terms, their number and
    the text's length learns these probabilities from a bounded sample and
    scores every document.
+5. *Calibration.*  The classifier inherits the label model's caution about texts
+   with a single term.  Its scores are therefore mapped, in rising steps, to the
+   share of toxic documents among the labelled ones of step 1 with such scores.
 
 Scores use nothing but the text.  Missing and empty texts have no terms and
 get the score of a text without any.
@@ -48,6 +51,8 @@ LEXICONS = 10
 DISTINCT_VOTES = (2, 3)
 DENSITY_VOTES = (4, 10)
 THRESHOLD = 0.7
+#: With so many labelled toxic documents, calibration moves scores halfway.
+SURE_LABELS = 20
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -168,6 +173,32 @@ def fit_classifier(table: np.ndarray, target: np.ndarray, steps: int = 400, pena
     return weights
 
 
+def rising_means(values: np.ndarray) -> np.ndarray:
+    """The closest never falling sequence: neighbours that fall are replaced by their mean."""
+    means, sizes = [], []
+    for value in values.tolist():
+        means.append(value)
+        sizes.append(1)
+        while len(means) > 1 and means[-2] >= means[-1]:
+            mean, size = means.pop(), sizes.pop()
+            means[-1] = (means[-1] * sizes[-1] + mean * size) / (sizes[-1] + size)
+            sizes[-1] += size
+    return np.repeat(means, sizes) if means else np.array([])
+
+
+def fit_calibration(scores: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores from 0 to 1 and what they are mapped to; values between them are interpolated.
+
+    With few toxic documents among the labelled ones, scores stay near what they were.
+    """
+    order = np.argsort(scores, kind="stable")
+    shares, first, count = np.unique(rising_means(toxic[order].astype(float)), return_index=True, return_counts=True)
+    ends = scores[order][np.column_stack([first, first + count - 1]).ravel()]  # of each step
+    trust = toxic.sum() / (toxic.sum() + SURE_LABELS)
+    at = np.r_[0.0, ends, 1.0]
+    return at, trust * np.r_[0.0, np.repeat(shares, 2), 1.0] + (1 - trust) * at
+
+
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> DataFrame:
@@ -194,13 +225,17 @@ def score_toxicity(
     table = features(list(chosen["found"]), chosen["n_words"].to_numpy(np.float64), len(terms))
     weights = fit_classifier(table, posterior[np.searchsorted(masks, chosen["votes"].to_numpy(np.int64))])
 
+    def classify(found: list, n_words: np.ndarray) -> np.ndarray:
+        parts = [slice(k, k + 2000) for k in range(0, len(found), 2000)]
+        odds = [features(found[part], n_words[part], len(terms)) @ weights for part in parts]
+        return 1 / (1 + np.exp(-np.clip(np.concatenate([*odds, np.zeros(0)]), -30, 30)))
+
+    proven = judged.select("found", "n_words", "_toxic").toPandas()
+    at, mapped = fit_calibration(classify(list(proven["found"]), proven["n_words"].to_numpy(np.float64)), proven["_toxic"].to_numpy() > 0)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for k in range(0, batch.num_rows, 2000):
-                part = batch.slice(k, 2000)
-                held = features(part.column("found").to_pylist(), np.asarray(part.column("n_words"), np.float64), len(terms))
-                scores[k : k + 2000] = 1 / (1 + np.exp(-np.clip(held @ weights, -30, 30)))
+            scores = np.interp(classify(batch.column("found").to_pylist(), np.asarray(batch.column("n_words"), np.float64)), at, mapped)
             yield pa.RecordBatch.from_arrays([batch.column("_id"), pa.array(scores)], names=["_id", "score"])
 
     scored = rows.select("_id", "found", "n_words").mapInArrow(score, f"_id {rows.schema['_id'].dataType.simpleString()}, score double")

@@ -3,8 +3,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
-from creditshare.llm.toxicity import fit_label_model, score_toxicity
+from creditshare.llm.toxicity import fit_calibration, fit_label_model, rising_means, score_toxicity
 from tests.llm.samples import ODD_TEXTS, odd_documents, prose
 
 # Harmless made-up words stand for the insults of a language without a word list.
@@ -52,3 +53,13 @@ def test_empty_table_and_no_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic long")
     assert score_toxicity(docs, labels).count() == 2
     assert score_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_calibration_rises_and_needs_labels():
+    assert rising_means(np.array([0.0, 1, 0, 0, 1, 1])).tolist() == pytest.approx([0, 1 / 3, 1 / 3, 1 / 3, 1, 1])
+    scores = np.linspace(0.01, 0.99, 400)
+    at, mapped = fit_calibration(scores, scores > 0.4)
+    assert (np.diff(mapped) >= 0).all() and (np.interp([0.3, 0.5], at, mapped) > 0.7).tolist() == [False, True]
+    for none in (np.zeros(0), np.array([0.2, 0.9])):
+        at, mapped = fit_calibration(none, np.zeros(len(none), bool))
+        assert np.interp([0.0, 0.35, 1.0], at, mapped).tolist() == pytest.approx([0.0, 0.35, 1.0])
