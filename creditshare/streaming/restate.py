@@ -36,6 +36,7 @@ from creditshare.streaming.sinks import BATCH_COLUMN, VersionedTable, write_vers
 
 KEY = ["account_locator", "query_id"]
 HOUR_KEY = ["account_locator", "warehouse_id", "hour_start"]
+FIRST_BATCH = 0
 
 SLICE_SCHEMA = StructType(
     [
@@ -120,6 +121,10 @@ class CostRestatement:
             *HOUR_KEY, "query_id", first.alias("first_date"), "end_date", utc_date("hour_start").alias("hour_date")
         )
         write_version(new_slices, self.slices, batch_id, ("hour_date",))
+        if batch_id == FIRST_BATCH:
+            # Nothing was delivered before, so these are all statements, and all of them are new.
+            self._price(arrived, None, batch_id)
+            return
         all_slices = _read(spark, SLICE_SCHEMA, self.slices)
 
         def dates(df: DataFrame, low: str, high: str):
@@ -143,11 +148,11 @@ class CostRestatement:
         rows = stored.where(F.col("end_date").between(lo, hi)).join(needed.select(*KEY), KEY, "left_semi")
         self._price(rows, affected, batch_id)
 
-    def _price(self, statements: DataFrame, affected: DataFrame, batch_id: int) -> None:
+    def _price(self, statements: DataFrame, affected: DataFrame | None, batch_id: int) -> None:
         model = CostModel(self.tables, self.as_of, history_rows=statements.select(*QUERY_HISTORY.fieldNames()),
                           lookback_days=self.lookback_days)
-        changed = model.costs.join(affected.select(*KEY), KEY, "left_semi").select(*COST_OUTPUT)
-        self.costs.write(changed, batch_id)
+        changed = model.costs if affected is None else model.costs.join(affected.select(*KEY), KEY, "left_semi")
+        self.costs.write(changed.select(*COST_OUTPUT), batch_id)
 
 
 ARRIVED_COLUMN = "arrived_at"
