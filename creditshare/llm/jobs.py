@@ -1,7 +1,8 @@
-"""The text operators applied to the tables of a folder.
+"""The text and embedding operators applied to the tables of a folder.
 
-Each job takes the session and the folder and returns one row per document of
-``documents`` (id, text, language, source), or per packed piece.
+Each job takes the session and the folder.  Jobs on ``documents`` (id, text,
+language, source) return one row per document or packed piece, those on
+``embeddings`` one per neighbour or component.
 """
 
 from __future__ import annotations
