@@ -172,7 +172,7 @@ FROM (SELECT account_locator, CAST(start_time AS DATE) AS date, sum(compute_cred
         sum(compute_cost) AS charged_compute_cost FROM costs GROUP BY ALL) c
 JOIN daily_rates r ON r.account_locator = c.account_locator AND r.date = c.date
   AND r.service_type = 'WAREHOUSE_METERING' AND r.usage_type = 'compute' AND r.is_overage_rate
-LEFT JOIN grid_p g ON g.account_locator = c.account_locator AND g.date = c.date
+LEFT JOIN grid g ON g.account_locator = c.account_locator AND g.date = c.date
   AND g.service_type = 'WAREHOUSE_METERING' AND g.usage_type = 'compute'"""
 
 DROPPED_QUERY_REPORT_SQL = _ALL + """

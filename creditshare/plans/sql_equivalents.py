@@ -3,8 +3,7 @@
 These statements are an independent formulation of what the jobs compute,
 written from the cost formulas rather than from the Spark code: the hour
 slices come from an inequality join against an hour spine, gaps in the rate
-sheet are filled with ``lag``/``lead ... IGNORE NULLS``, and shares use window
-sums.  The tests run them in DuckDB over the same Parquet tables (registered
+sheet are filled by as-of joins, and shares use window sums.  The tests run them in DuckDB over the same Parquet tables (registered
 as views under the table names) and compare with the Spark jobs, at the
 default load day.  Timestamps are compared as naive UTC values.
 """
@@ -30,56 +29,56 @@ h AS (SELECT DISTINCT * REPLACE ({_utc('start_time')}, {_utc('end_time')}) FROM
 m AS (SELECT DISTINCT * REPLACE ({_utc('start_time')}, {_utc('end_time')}) FROM warehouse_metering)
 """
 
-# Daily balance state, filled rate grid and daily rates.
+# Prices by day.  A rate series is one usage and service type of an account; a day without a
+# price takes the one in force, found by an as-of join, and days before the first take the first.
 DAILY_RATES_CTES = f"""
-bal AS (
-  SELECT * FROM remaining_balance_daily
-  QUALIFY row_number() OVER (PARTITION BY date ORDER BY contract_number DESC NULLS FIRST) = 1),
+deciding AS (
+  SELECT date, CASE WHEN bool_and(contract_number IS NOT NULL) THEN max(contract_number) END AS contract_number
+  FROM remaining_balance_daily GROUP BY date),
 bstate AS (
-  SELECT date, contract_number,
-    free_usage_balance + capacity_balance + on_demand_consumption_balance + rollover_balance AS remaining_balance,
-    (free_usage_balance + capacity_balance + on_demand_consumption_balance + rollover_balance) < 0 AS is_account_in_overage,
-    date = (SELECT max(date) FROM remaining_balance_daily) AS is_latest
-  FROM bal),
+  SELECT DISTINCT d.date, d.contract_number,
+    b.free_usage_balance + b.capacity_balance + b.on_demand_consumption_balance + b.rollover_balance AS remaining_balance,
+    remaining_balance < 0 AS is_account_in_overage, d.date = (SELECT max(date) FROM deciding) AS is_latest
+  FROM deciding d JOIN remaining_balance_daily b
+    ON b.date = d.date AND b.contract_number IS NOT DISTINCT FROM d.contract_number),
 ranges AS (
-  SELECT account_locator,
-    greatest(min(date), (SELECT min(date) FROM remaining_balance_daily)) AS start_date,
-    DATE '{AS_OF}' AS end_date
+  SELECT account_locator, greatest(min(date), (SELECT min(date) FROM deciding)) AS start_date, DATE '{AS_OF}' AS end_date
   FROM rate_sheet_daily GROUP BY account_locator),
-clipped AS (
-  SELECT r.account_locator, r.date, r.usage_type, r.service_type, r.effective_rate, r.currency
-  FROM rate_sheet_daily r JOIN ranges g
-    ON r.account_locator = g.account_locator AND r.date BETWEEN g.start_date AND g.end_date),
-cal AS (
-  SELECT CAST(unnest(generate_series((SELECT min(start_date) FROM ranges), DATE '{AS_OF}', INTERVAL 1 DAY)) AS DATE) AS date),
-grid_base AS (
-  SELECT s.account_locator, s.usage_type, s.service_type, cal.date
-  FROM (SELECT DISTINCT account_locator, usage_type, service_type FROM clipped) s
-  JOIN ranges g ON s.account_locator = g.account_locator
-  JOIN cal ON cal.date BETWEEN g.start_date AND g.end_date),
+series AS (
+  SELECT account_locator, usage_type, service_type, start_date,
+    arg_min(effective_rate, date) FILTER (effective_rate IS NOT NULL) AS first_rate,
+    arg_min(currency, date) FILTER (currency IS NOT NULL) AS first_currency
+  FROM rate_sheet_daily JOIN ranges USING (account_locator)
+  WHERE date BETWEEN start_date AND end_date GROUP BY ALL),
+series_days AS (
+  SELECT *, CAST(unnest(generate_series(start_date, DATE '{AS_OF}', INTERVAL 1 DAY)) AS DATE) AS date FROM series),
+rates_in_force AS (
+  SELECT r.* FROM rate_sheet_daily r JOIN ranges g ON g.account_locator = r.account_locator AND r.date >= g.start_date
+  WHERE r.effective_rate IS NOT NULL),
+currencies_in_force AS (
+  SELECT r.* FROM rate_sheet_daily r JOIN ranges g ON g.account_locator = r.account_locator AND r.date >= g.start_date
+  WHERE r.currency IS NOT NULL),
 grid AS (
-  SELECT b.account_locator, b.date, b.usage_type, b.service_type,
-    coalesce(c.effective_rate, lag(c.effective_rate IGNORE NULLS) OVER w, lead(c.effective_rate IGNORE NULLS) OVER w) AS effective_rate,
-    coalesce(c.currency, lag(c.currency IGNORE NULLS) OVER w, lead(c.currency IGNORE NULLS) OVER w) AS currency,
-    starts_with(b.usage_type, '{config.OVERAGE_PREFIX}') AS is_overage_rate,
-    replace(b.usage_type, '{config.OVERAGE_PREFIX}', '') AS base_usage_type,
-    coalesce(bs.is_account_in_overage, (SELECT is_account_in_overage FROM bstate WHERE is_latest), false) AS in_overage,
-    c.effective_rate IS NOT NULL AS stated
-  FROM grid_base b
-  LEFT JOIN clipped c ON c.account_locator = b.account_locator AND c.date = b.date
-    AND c.usage_type = b.usage_type AND c.service_type = b.service_type
-  LEFT JOIN bstate bs ON bs.date = b.date
-  WINDOW w AS (PARTITION BY b.account_locator, b.usage_type, b.service_type ORDER BY b.date)),
-grid_p AS (
-  SELECT *, CAST(CASE WHEN in_overage = is_overage_rate THEN 1 ELSE 0 END AS BIGINT) AS rate_priority FROM grid),
-picked AS (
-  SELECT * FROM grid_p
-  QUALIFY row_number() OVER (PARTITION BY account_locator, date, service_type, base_usage_type
-                             ORDER BY rate_priority DESC, usage_type) = 1),
+  SELECT s.account_locator, s.date, s.usage_type, s.service_type,
+    coalesce(r.effective_rate, s.first_rate) AS effective_rate, coalesce(c.currency, s.first_currency) AS currency,
+    s.usage_type LIKE '{config.OVERAGE_PREFIX}%' AS is_overage_rate,
+    replace(s.usage_type, '{config.OVERAGE_PREFIX}', '') AS base_usage_type,
+    coalesce(b.is_account_in_overage, newest.is_account_in_overage, false) AS in_overage,
+    CAST(in_overage = is_overage_rate AS BIGINT) AS rate_priority, coalesce(r.date = s.date, false) AS stated
+  FROM series_days s
+  ASOF LEFT JOIN rates_in_force r ON r.account_locator = s.account_locator AND r.usage_type = s.usage_type
+    AND r.service_type = s.service_type AND r.date <= s.date
+  ASOF LEFT JOIN currencies_in_force c ON c.account_locator = s.account_locator AND c.usage_type = s.usage_type
+    AND c.service_type = s.service_type AND c.date <= s.date
+  LEFT JOIN bstate b ON b.date = s.date
+  LEFT JOIN bstate newest ON newest.is_latest),
+fitting AS (SELECT account_locator, date, service_type, base_usage_type FROM grid WHERE rate_priority = 1),
 daily_rates AS (
   SELECT account_locator, date, base_usage_type AS usage_type, service_type, effective_rate, currency, is_overage_rate,
-    date = max(date) OVER (PARTITION BY account_locator, service_type, base_usage_type) AS is_latest_rate
-  FROM picked)
+    date = DATE '{AS_OF}' AS is_latest_rate
+  FROM (FROM grid WHERE rate_priority = 1
+        UNION ALL
+        FROM grid ANTI JOIN fitting USING (account_locator, date, service_type, base_usage_type)))
 """
 
 # The load batch at the default day, its slices, shares and costs.
@@ -170,7 +169,7 @@ RATE_DATE_RANGES_SQL = _RATES + "SELECT account_locator, start_date, end_date FR
 
 FILLED_RATE_GRID_SQL = _RATES + """
 SELECT account_locator, date, usage_type, service_type, effective_rate, currency, is_overage_rate,
-  base_usage_type, in_overage, rate_priority FROM grid_p"""
+  base_usage_type, in_overage, rate_priority FROM grid"""
 
 DAILY_RATES_SQL = _RATES + """
 SELECT account_locator, date, usage_type, service_type, effective_rate, currency, is_overage_rate, is_latest_rate

@@ -104,10 +104,7 @@ def test_failed_repeated_and_spilling_statements(spark, tmp_path):
         "q6": {"execution_status": "FAIL", "error_code": "E1"}, "q1": {"query_text": "Select  1"}, "q2": {"query_text": "select 1 "},
         "q4": {"bytes_spilled_to_remote_storage": 3 * 1024**3, "bytes_spilled_to_local_storage": 1024**3},
     }
-    names, tables = ex.SCHEMAS["query_history"].fieldNames(), ex.rows()
-    rows = [dict(zip(names, row)) for row in tables["query_history"]]
-    tables["query_history"] = [tuple((row | changes.get(row["query_id"], {})).values()) for row in rows]
-    folder = ex.write_tables(spark, str(tmp_path), tables)
+    folder = ex.write_tables(spark, str(tmp_path), ex.rows_with(changes))
     (failed,) = report_jobs.failed_query_cost(spark, folder, ex.AS_OF).collect()
     assert (failed.date, failed.error_code, failed.failed_queries, failed.query_credits, failed.query_cost) == (SECOND, "E1", 1, 4.0, 12.0)
     (repeated,) = report_jobs.repeated_statement_cost(spark, folder, ex.AS_OF).collect()
@@ -116,3 +113,18 @@ def test_failed_repeated_and_spilling_statements(spark, tmp_path):
     (spilt,) = report_jobs.spill_heavy_queries(spark, folder, ex.AS_OF).collect()
     assert (spilt.query_id, spilt.data_spilled_to_remote_storage_gb, spilt.data_spilled_to_local_storage_gb) == ("q4", 3.0, 1.0)
     assert spilt.query_cost == pytest.approx(3.0 / 2 * 2 + 0.3)
+
+
+def test_queue_waits(spark, tmp_path):
+    """q1 waits in a queue for 90 seconds, q2 for a warehouse to start and be repaired; q4's waits are unknown, q3 has no warehouse."""
+    changes = {
+        "q1": {"queued_overload_time": 90_000}, "q2": {"queued_provisioning_time": 2_000, "queued_repair_time": 500},
+        "q3": {"queued_overload_time": 7_000},
+        "q4": {"queued_overload_time": None, "queued_provisioning_time": None, "queued_repair_time": None},
+    }
+    folder = ex.write_tables(spark, str(tmp_path), ex.rows_with(changes))
+    got = report_jobs.warehouse_queue_waits_daily(spark, folder).orderBy("date", "warehouse_id")
+    columns = ["date", "warehouse_id", "queries", "queued_queries", "overload_s", "provisioning_s", "repair_s"]
+    assert [tuple(r) for r in got.select(*columns).collect()] == [
+        (FIRST, 7, 4, 2, 90.0, 2.0, 0.5), (SECOND, 7, 2, 0, 0.0, 0.0, 0.0), (THIRD, 7, 2, 0, 0.0, 0.0, 0.0),
+    ]

@@ -113,6 +113,14 @@ def rows(account: str = ACCOUNT) -> dict[str, list[tuple]]:
     }
 
 
+def rows_with(changes: dict[str, dict]) -> dict[str, list[tuple]]:
+    """The example with some columns of some statements, named by query id, changed."""
+    names, tables = SCHEMAS["query_history"].fieldNames(), rows()
+    statements = [dict(zip(names, row)) for row in tables["query_history"]]
+    tables["query_history"] = [tuple((row | changes.get(row["query_id"], {})).values()) for row in statements]
+    return tables
+
+
 def write_tables(spark: SparkSession, folder: str, tables: dict[str, list[tuple]] | None = None) -> str:
     """Writes the example (or ``tables``) as a tables folder and returns it."""
     for name, data in (tables or rows()).items():
