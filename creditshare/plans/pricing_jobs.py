@@ -20,6 +20,7 @@ from creditshare.operators import allocation, balances, enrich, history, meterin
 from creditshare.plans.costing import CostModel
 from creditshare.plans.session import materialize, prepare_session, run_folder
 from creditshare.sources import Tables
+from creditshare.sources.buckets import append_to_buckets, open_buckets
 
 
 def cost_model(spark: SparkSession, tables_dir: str, as_of: dt.date | str = config.DEFAULT_AS_OF, **kw) -> CostModel:
@@ -107,6 +108,24 @@ def enrich_query_history(spark: SparkSession, tables_dir: str, as_of=config.DEFA
     return cost_model(spark, tables_dir, as_of).enriched
 
 
+def enrich_bucketed_history(
+    spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF, table: str | None = None, buckets: int = 64
+) -> DataFrame:
+    """The priced history, its wide rows read from buckets of the statement key and never shuffled.
+
+    ``table`` names an open table of :mod:`creditshare.sources.buckets` that holds the
+    history.  Without it the history is first stored in a new one, which pays off
+    only when several loads read it.
+    """
+    prepare_session(spark)
+    if table is None:
+        folder = run_folder(spark, "query_history")
+        table = folder.rsplit("/", 1)[1].replace("-", "_")
+        open_buckets(spark, table, folder, buckets)
+        append_to_buckets(Tables(spark, tables_dir).query_history, table, buckets)
+    return cost_model(spark, tables_dir, as_of, history_rows=spark.table(table)).enriched
+
+
 def unallocated_warehouse_credits(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Metered warehouse-hours no statement of the batch ran in: credits charged to nobody."""
     return cost_model(spark, tables_dir, as_of).unallocated

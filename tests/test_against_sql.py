@@ -37,6 +37,7 @@ CASES = {
                                       core_sql.CLOUD_SERVICES_COST_PER_QUERY_SQL),
     "cost_per_query": (pricing_jobs.cost_per_query, core_sql.COST_PER_QUERY_SQL),
     "enrich_query_history": (pricing_jobs.enrich_query_history, core_sql.ENRICH_QUERY_HISTORY_SQL),
+    "enrich_bucketed_history": (pricing_jobs.enrich_bucketed_history, core_sql.ENRICH_QUERY_HISTORY_SQL),
     "unallocated_warehouse_credits": (pricing_jobs.unallocated_warehouse_credits,
                                       report_sql.UNALLOCATED_WAREHOUSE_CREDITS_SQL),
     "metering_horizon": (pricing_jobs.metering_horizon, core_sql.METERING_HORIZON_SQL),
