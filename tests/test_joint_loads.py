@@ -41,3 +41,8 @@ def _both_ways(spark, tables_dir, folder, monkeypatch, job, *left_out):
 def test_watermarks(spark, tables_dir, scratch_dir, monkeypatch):
     together, singly = _both_ways(spark, tables_dir, scratch_dir, monkeypatch, load_jobs.account_watermarks)
     assert together == singly and len(together) == 1
+
+
+def test_priced_rows(spark, tables_dir, scratch_dir, monkeypatch):
+    together, singly = _both_ways(spark, tables_dir, scratch_dir, monkeypatch, load_jobs.incremental_cost_load)
+    assert together == singly and len(together) > 5
