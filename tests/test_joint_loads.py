@@ -46,3 +46,8 @@ def test_watermarks(spark, tables_dir, scratch_dir, monkeypatch):
 def test_priced_rows(spark, tables_dir, scratch_dir, monkeypatch):
     together, singly = _both_ways(spark, tables_dir, scratch_dir, monkeypatch, load_jobs.incremental_cost_load)
     assert together == singly and len(together) > 5
+
+
+def test_audit_rows(spark, tables_dir, scratch_dir, monkeypatch):
+    together, singly = _both_ways(spark, tables_dir, scratch_dir, monkeypatch, load_jobs.load_audit, "logged_at")
+    assert together == singly and len(together) == 9
