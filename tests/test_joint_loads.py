@@ -51,3 +51,8 @@ def test_priced_rows(spark, tables_dir, scratch_dir, monkeypatch):
 def test_audit_rows(spark, tables_dir, scratch_dir, monkeypatch):
     together, singly = _both_ways(spark, tables_dir, scratch_dir, monkeypatch, load_jobs.load_audit, "logged_at")
     assert together == singly and len(together) == 9
+
+
+def test_run_summary(spark, tables_dir, scratch_dir, monkeypatch):
+    together, singly = _both_ways(spark, tables_dir, scratch_dir, monkeypatch, load_jobs.load_run_summary)
+    assert together == singly and len(together) == len(DAYS)
