@@ -9,7 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from creditshare.plans import sql_equivalents, stream_jobs, stream_sql
+from creditshare.operators import history
+from creditshare.plans import pricing_jobs, sql_equivalents, stream_jobs, stream_sql
+from tests import worked_example
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 
@@ -96,3 +98,13 @@ def test_hours_close_once_over_micro_batches_and_a_restart(spark, feed, tmp_path
     assert_same_rows((columns, after), duckdb_rows(src, stream_sql.STREAM_CLOSED_WAREHOUSE_HOURS_SQL))
     late = spark.read.parquet(f"{target}/late")
     assert late.where("arrived_at < closed_at").count() == 0 < late.count()
+
+
+def test_cost_stream_keeps_only_what_costs_depend_on(spark, tmp_path):
+    """The statement text and other wide columns are neither shuffled nor stored."""
+    tables_dir, target = worked_example.write_tables(spark, str(tmp_path / "tables")), str(tmp_path / "costs")
+    costs = stream_jobs.stream_query_cost(spark, tables_dir, target=target, as_of=worked_example.AS_OF)
+    due = pricing_jobs.cost_per_query(spark, tables_dir, worked_example.AS_OF).select(*costs.columns)
+    assert_same_rows(spark_rows(costs), spark_rows(due))
+    assert costs.count() > 5
+    assert set(spark.read.parquet(f"{target}/statements").columns) == {*history.COST_COLUMNS, "batch_id", "end_date"}
