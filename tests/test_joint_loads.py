@@ -7,6 +7,7 @@ import os
 import pytest
 
 from creditshare.plans import load_jobs
+from creditshare.sources import table_path
 from tests import worked_example as ex
 
 # Load days that repeat, go back and name nobody; made up for the test.
@@ -56,3 +57,26 @@ def test_audit_rows(spark, tables_dir, scratch_dir, monkeypatch):
 def test_run_summary(spark, tables_dir, scratch_dir, monkeypatch):
     together, singly = _both_ways(spark, tables_dir, scratch_dir, monkeypatch, load_jobs.load_run_summary)
     assert together == singly and len(together) == len(DAYS)
+
+
+@pytest.mark.parametrize("job", [
+    load_jobs.incremental_cost_load, lambda spark, folder, target: load_jobs.load_accounts(spark, folder, as_of=ex.AS_OF, target=target),
+], ids=["together", "directly"])
+def test_copies_of_a_statement_are_left_out_without_grouping_wide_rows(spark, tables_dir, scratch_dir, monkeypatch, job):
+    """The history holds every statement twice in one file and once more in another."""
+    for name in os.listdir(tables_dir):
+        if name != "query_history.parquet":
+            os.symlink(f"{tables_dir}/{name}", f"{scratch_dir}/{name}")
+    history = spark.read.parquet(table_path(tables_dir, "query_history")).coalesce(1)
+    history.unionByName(history).coalesce(1).write.parquet(table_path(scratch_dir, "query_history"))
+    history.write.mode("append").parquet(table_path(scratch_dir, "query_history"))
+    plans, write = [], load_jobs._write_priced
+
+    def noted(priced, tables):
+        plans.append(priced._sc._jvm.PythonSQLUtils.explainString(priced._jdf.queryExecution(), "simple"))
+        return write(priced, tables)
+
+    once = sorted(map(repr, job(spark, tables_dir, f"{scratch_dir}/once").collect()))
+    monkeypatch.setattr(load_jobs, "_write_priced", noted)
+    assert sorted(map(repr, job(spark, scratch_dir, f"{scratch_dir}/copies").collect())) == once and len(once) > 5
+    assert plans and not [line for plan in plans for line in plan.splitlines() if "Aggregate(" in line and "query_text" in line]
