@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from creditshare.plans import load_jobs, pricing_jobs
+from creditshare.plans import load_jobs, pricing_jobs, stream_jobs
 from creditshare.plans.settlement_jobs import late_query_catch_up, load_charge_corrections
 
 KEY = ["account_locator", "query_id"]
@@ -53,3 +53,17 @@ def test_catching_up_again_appends_nothing(spark, settled):
     before = load_jobs.read_priced_history(spark, tables).count()
     assert late_query_catch_up(spark, tables_dir, target=target).count() == 0
     assert load_jobs.read_priced_history(spark, tables).count() == before
+
+
+def test_a_micro_batch_is_computed_once(spark, data_root, tmp_path, monkeypatch):
+    """Once landed, a micro-batch is read from where it landed."""
+    landing = stream_jobs.land
+
+    def land(new, *where):
+        landing(new, *where)
+        for action in ("agg", "select", "where", "count", "collect"):
+            monkeypatch.setattr(new, action, None)
+
+    monkeypatch.setattr(stream_jobs, "land", land)
+    loaded = stream_jobs.stream_incremental_cost_load(spark, f"{data_root}/sf0.001", str(tmp_path), load_every_days=60)
+    assert loaded.count() > 0
