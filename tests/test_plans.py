@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+from creditshare.operators import history
 from creditshare.plans import pricing_jobs, report_jobs
+from creditshare.plans.session import prepare_session
+from creditshare.sources import Tables
 
 
 def _plan(df) -> str:
@@ -53,3 +56,9 @@ def test_raw_slices_are_not_dealt_out_by_hour_before_they_are_summed(spark, data
     assert "REPARTITION_BY" not in plan
     # Hour totals, metered hours, and the slices once, to meet both.
     assert plan.count("Exchange hashpartitioning(account_locator, _wh, _wh_null, hour_start") <= 3
+
+
+def test_only_narrow_history_rows_are_read_by_one_compiled_method(spark, data_root):
+    rows = Tables(prepare_session(spark), f"{data_root}/sf0.001").stored_history
+    assert "*(" in _plan(rows.select(*history.COST_COLUMNS))
+    assert "*(" not in _plan(rows)
