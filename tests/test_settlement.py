@@ -67,3 +67,12 @@ def test_a_micro_batch_is_computed_once(spark, data_root, tmp_path, monkeypatch)
     monkeypatch.setattr(stream_jobs, "land", land)
     loaded = stream_jobs.stream_incremental_cost_load(spark, f"{data_root}/sf0.001", str(tmp_path), load_every_days=60)
     assert loaded.count() > 0
+
+
+def test_a_micro_batch_holds_only_the_columns_that_costs_need(spark, data_root, tmp_path, monkeypatch):
+    """The others are read where the history lies, once the costs are known."""
+    landing, columns = stream_jobs.land, []
+    monkeypatch.setattr(stream_jobs, "land", lambda new, *where: (columns.extend(new.columns), landing(new, *where)))
+    loaded = stream_jobs.stream_incremental_cost_load(spark, f"{data_root}/sf0.001", str(tmp_path))
+    assert "end_time" in columns and "query_text" not in columns
+    assert loaded.count() == loaded.where("query_text IS NOT NULL").count() > 0
