@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from creditshare.plans import load_jobs
@@ -59,6 +61,14 @@ def test_run_summary(spark, tables_dir, scratch_dir, monkeypatch):
     assert together == singly and len(together) == len(DAYS)
 
 
+def test_stored_times_are_numbers_and_distinct_values_have_no_dictionary(spark, tables_dir, scratch_dir):
+    load_jobs.load_run_summary(spark, tables_dir, scratch_dir)
+    group = pq.ParquetFile(glob.glob(f"{scratch_dir}/priced_history/*/*.parquet")[0]).metadata.row_group(0)
+    columns = {c.path_in_schema: c for c in map(group.column, range(group.num_columns))}
+    assert columns["start_time"].physical_type == "INT64" and columns["start_time"].statistics.has_min_max
+    assert columns["query_type"].has_dictionary_page and not columns["query_id"].has_dictionary_page
+
+
 @pytest.mark.parametrize("job", [
     load_jobs.incremental_cost_load, lambda spark, folder, target: load_jobs.load_accounts(spark, folder, as_of=ex.AS_OF, target=target),
 ], ids=["together", "directly"])

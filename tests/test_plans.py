@@ -5,9 +5,9 @@ from __future__ import annotations
 import re
 
 from creditshare.operators import history
-from creditshare.plans import pricing_jobs, report_jobs
+from creditshare.plans import costing, pricing_jobs, report_jobs
 from creditshare.plans.session import prepare_session
-from creditshare.sources import Tables
+from creditshare.sources import STORED_ROW, Tables
 
 
 def _plan(df) -> str:
@@ -62,3 +62,9 @@ def test_only_narrow_history_rows_are_read_by_one_compiled_method(spark, data_ro
     rows = Tables(prepare_session(spark), f"{data_root}/sf0.001").stored_history
     assert "*(" in _plan(rows.select(*history.COST_COLUMNS))
     assert "*(" not in _plan(rows)
+
+
+def test_copies_in_a_batch_are_found_without_sorting(spark, data_root, monkeypatch):
+    monkeypatch.setattr(costing, "materialize", lambda df: df)
+    plan = _plan(costing.CostModel(Tables(spark, f"{data_root}/sf0.001"), carry=(STORED_ROW,)).stored_batch)
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
