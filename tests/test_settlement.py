@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from creditshare.plans import load_jobs, pricing_jobs, stream_jobs
@@ -76,3 +78,25 @@ def test_a_micro_batch_holds_only_the_columns_that_costs_need(spark, data_root,
     loaded = stream_jobs.stream_incremental_cost_load(spark, f"{data_root}/sf0.001", str(tmp_path))
     assert "end_time" in columns and "query_text" not in columns
     assert loaded.count() == loaded.where("query_text IS NOT NULL").count() > 0
+
+
+def test_all_days_of_a_running_load_are_appended_at_once(spark, data_root, tmp_path, monkeypatch):
+    """With the rows and the audit that they have when loaded one after another."""
+    found = []
+    for name in ("together", "singly"):
+        root = f"{tmp_path}/{name}"
+        loaded = stream_jobs.stream_incremental_cost_load(spark, f"{data_root}/sf0.001", root, load_every_days=28)
+        audit = load_jobs.read_audit_table(spark, load_jobs.LoadTables.under(root)).drop("logged_at", "load_run_id", "load_attempt")
+        # Sums of an hour's milliseconds don't depend on their order, but sums of credits may in their last digits.
+        costs = {tuple(r[:3]): r[3] for r in loaded.select(*KEY, "load_request_id", "query_cost").collect()}
+        found.append((costs, sorted(map(repr, audit.collect()))))
+        writes = len([f for f in os.listdir(f"{root}/priced_history") if not f.startswith((".", "_"))])
+        assert (writes == 1) == (name == "together")
+
+        def fail(*_):
+            raise ValueError("not together")
+
+        monkeypatch.setattr(load_jobs, "_load_days", fail, raising=False)
+    (together, audit), (singly, audit_singly) = found
+    assert together == pytest.approx(singly) and len({request for *_, request in together}) > 1
+    assert audit == audit_singly
