@@ -63,7 +63,8 @@ def test_run_summary(spark, tables_dir, scratch_dir, monkeypatch):
 
 def test_stored_times_are_numbers_and_distinct_values_have_no_dictionary(spark, tables_dir, scratch_dir):
     load_jobs.load_run_summary(spark, tables_dir, scratch_dir)
-    group = pq.ParquetFile(glob.glob(f"{scratch_dir}/priced_history/*/*.parquet")[0]).metadata.row_group(0)
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{scratch_dir}/priced_history/*/*.parquet")]
+    group = next(f for f in files if f.num_row_groups).row_group(0)
     columns = {c.path_in_schema: c for c in map(group.column, range(group.num_columns))}
     assert columns["start_time"].physical_type == "INT64" and columns["start_time"].statistics.has_min_max
     assert columns["query_type"].has_dictionary_page and not columns["query_id"].has_dictionary_page
